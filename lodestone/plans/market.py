@@ -152,3 +152,116 @@ def missing_symbol_report(spark: SparkSession, base_dir: str) -> DataFrame:
     missing = listed.join(stored, "symbol", "left_anti")
     return (missing.groupBy("symbol")
             .agg(F.array_sort(F.collect_set("source")).alias("sources")))
+
+
+# ---- reference SQL ----------------------------------------------------------
+# Plain SQL statements of what the jobs above return, over the landed tables
+# registered as views under their own names.  The tests run them in DuckDB and
+# compare results with the Spark jobs.
+
+STORED_BARS_SQL = """
+WITH valid AS (
+  SELECT upper(trim(ticker)) AS symbol, date, open, high, low, close, adjclose, volume, loaded_at
+  FROM vendor_bars
+  WHERE ticker IS NOT NULL AND upper(trim(ticker)) <> '' AND date IS NOT NULL
+    AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high)
+    AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL AND NOT isnan(close)
+    AND adjclose IS NOT NULL AND NOT isnan(adjclose) AND volume IS NOT NULL AND NOT isnan(volume)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY loaded_at, adjclose, close, open, high, low, volume) AS rn
+  FROM valid
+)
+SELECT md5(symbol || strftime(date, '%Y-%m-%d') || 'T00:00:00') AS id, date, symbol,
+       open AS price_open, low AS price_low, high AS price_high, close AS price_close,
+       adjclose AS price_adjclose, volume, loaded_at AS _ts
+FROM ranked WHERE rn = 1
+"""
+
+BAR_REJECTS_SQL = """
+SELECT date, ticker, loaded_at, reason FROM (
+  SELECT date, ticker, loaded_at,
+    CASE WHEN ticker IS NULL OR trim(ticker) = '' THEN 'blank_symbol'
+         WHEN date IS NULL OR open IS NULL OR isnan(open) OR high IS NULL OR isnan(high)
+           OR low IS NULL OR isnan(low) OR close IS NULL OR isnan(close)
+           OR adjclose IS NULL OR isnan(adjclose) OR volume IS NULL OR isnan(volume)
+         THEN 'missing_value' END AS reason
+  FROM vendor_bars) WHERE reason IS NOT NULL
+"""
+
+NORMALIZED_BARS_SQL = """
+SELECT md5(ticker || strftime(date, '%Y-%m-%d') || 'T00:00:00') AS id, date, ticker AS symbol,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS price_open,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS price_low,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS price_high,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS price_close,
+       CASE WHEN isnan(adjclose) THEN NULL ELSE adjclose END AS price_adjclose,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       loaded_at AS _ts
+FROM vendor_bars
+"""
+
+FIRST_DELIVERY_SQL = f"""
+SELECT id, date, symbol, price_open, price_low, price_high, price_close, price_adjclose, volume, _ts
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ts, price_adjclose NULLS LAST,
+        price_close NULLS LAST, price_open NULLS LAST, price_high NULLS LAST,
+        price_low NULLS LAST, volume NULLS LAST) AS rn
+      FROM ({NORMALIZED_BARS_SQL}) WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+DAILY_CLOSES_SQL = f"""
+SELECT symbol, date, price_close AS close FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01'
+"""
+
+MONTHLY_BARS_SQL = f"""
+SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month,
+       arg_min(price_open, date) AS open, max(price_high) AS high, min(price_low) AS low,
+       arg_max(price_close, date) AS close, arg_max(price_adjclose, date) AS adjclose,
+       sum(volume) AS volume, count(*) AS bars
+FROM ({STORED_BARS_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_MEAN_CLOSE_SQL = f"""
+SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, avg(price_close) AS mean_close
+FROM ({STORED_BARS_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_HISTORY_SQL = f"""
+SELECT strftime(date, '%Y-%m') AS month, id, symbol, price_open, price_close FROM ({STORED_BARS_SQL})
+"""
+
+CROSS_SECTION_MEAN_SQL = f"""
+SELECT date, avg(price_open) AS price_open, avg(price_low) AS price_low, avg(price_high) AS price_high,
+       avg(price_close) AS price_close, avg(price_adjclose) AS price_adjclose, avg(volume) AS volume,
+       count(*) AS symbols
+FROM ({STORED_BARS_SQL}) GROUP BY date
+"""
+
+PERCENT_RETURNS_SQL = f"""
+SELECT symbol, date,
+       (price_close / nullif(lag(price_close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1) * 100
+         AS returns_percentage
+FROM ({STORED_BARS_SQL})
+"""
+
+LISTED_SYMBOLS_SQL = """
+SELECT upper(trim(symbol)) AS symbol, source FROM ticker_lists WHERE upper(trim(symbol)) <> ''
+"""
+
+PRICE_WINDOW_SQL = f"""
+SELECT symbol, date, price_open, price_low, price_high, price_close, price_adjclose, volume
+FROM ({STORED_BARS_SQL})
+WHERE date >= DATE '2025-01-01' - INTERVAL 1095 DAY AND date < DATE '2025-01-01'
+  AND symbol IN (SELECT symbol FROM ({LISTED_SYMBOLS_SQL}))
+"""
+
+DISTINCT_SYMBOLS_SQL = f"SELECT DISTINCT symbol FROM ({LISTED_SYMBOLS_SQL})"
+
+MISSING_SYMBOLS_SQL = f"""
+SELECT symbol, list_sort(list(DISTINCT source)) AS sources FROM ({LISTED_SYMBOLS_SQL})
+WHERE symbol NOT IN (SELECT symbol FROM ({STORED_BARS_SQL}))
+GROUP BY symbol
+"""
+
+SYMBOL_LISTS_SQL = "SELECT symbol, source, listed_at AS _ts FROM ticker_lists"
