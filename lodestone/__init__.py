@@ -10,3 +10,10 @@ function from DataFrames to DataFrames, so Spark plans and runs all of it.
 """
 
 __all__ = ["session"]
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (pandas UDFs, grouped fits,
+# archive and page parsers) are shipped inside the task closures by value, so
+# executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(__import__(__name__))
