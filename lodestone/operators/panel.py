@@ -71,9 +71,10 @@ def returns_panel(closes: DataFrame) -> DataFrame:
     """The gap-filled panel of every request, with drop decisions.
 
     Input ``(request_id, symbol, date, close)``.  Output, one row per request,
-    symbol and calendar date: ``filled`` (carried-forward close), ``ret`` (the
-    fractional change from the previous calendar date, NULL on the first),
-    ``is_first``, ``kept`` and, for dropped symbols, ``reason``.
+    symbol and calendar date: ``close`` (NULL on a gap), ``filled`` (the
+    carried-forward close), ``ret`` (the fractional change from the previous
+    calendar date, NULL on the first), ``is_first``, ``kept`` and, for dropped
+    symbols, ``reason``.
     """
     calendar = closes.select("request_id", "date").distinct()
     members = closes.select("request_id", "symbol").distinct()
@@ -94,8 +95,8 @@ def returns_panel(closes: DataFrame) -> DataFrame:
              .withColumn("kept", (F.col("_late") == 0) & (F.col("_broken") == 0))
              .withColumn("reason", F.when(F.col("_late") == 1, F.lit("late_start"))
                          .when(F.col("_broken") == 1, F.lit("zero_price"))))
-    return panel.select("request_id", "symbol", "date", "filled", "ret", "is_first", "kept",
-                        "reason")
+    return panel.select("request_id", "symbol", "date", "close", "filled", "ret", "is_first",
+                        "kept", "reason")
 
 
 def kept_returns(panel: DataFrame) -> DataFrame:
