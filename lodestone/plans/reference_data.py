@@ -1,0 +1,106 @@
+"""Jobs over broker contract replies, broker price histories and index pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodestone.operators import reference_data as ref
+from lodestone.operators.prices import month_end_closes
+from lodestone.plans.market import stored_bars
+from lodestone.sources.html_tables import table_cells
+from lodestone.sources.landed import BROKER_BARS, CONTRACT_REPLIES, INDEX_PAGES, read_landed
+from lodestone.sources.store import TableStore
+
+CONTRACT_TABLE = "contracts"
+MEMBER_TABLE = "index_members"
+
+
+def contract_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ref.parse_replies(read_landed(spark, base_dir, CONTRACT_REPLIES))
+
+
+def flatten_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listed contract of every reply, unkeyed and not deduplicated."""
+    flat = ref.flatten_contracts(contract_replies(spark, base_dir))
+    return flat.select("reply_id", "symbol", "name", "chinese_name", "asset_class", "conid",
+                       "exchange", "is_us")
+
+
+def stored_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed contracts table as a load builds it from every landed reply."""
+    return ref.contract_rows(ref.flatten_contracts(contract_replies(spark, base_dir)))
+
+
+def unparsable_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ref.unparsable_replies(contract_replies(spark, base_dir))
+
+
+def load_contracts(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the landed replies into the contracts table (new ids only) and return it."""
+    store = store or TableStore.fresh(spark, "contracts")
+    store.append_new(CONTRACT_TABLE, stored_contracts(spark, base_dir), "id")
+    return store.read(CONTRACT_TABLE)
+
+
+def us_contract_ids(spark: SparkSession, base_dir: str, symbols=None) -> DataFrame:
+    return ref.us_contract_ids(stored_contracts(spark, base_dir), symbols)
+
+
+def flatten_broker_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ref.flatten_broker_bars(read_landed(spark, base_dir, BROKER_BARS))
+
+
+def index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_landed(spark, base_dir, INDEX_PAGES)
+
+
+def extract_index_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-labelled cells of every page's first table, one row per cell."""
+    return table_cells(index_pages(spark, base_dir)).select(
+        "page_id", "row_no", "column_no", "header", "cell")
+
+
+def stored_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed index-member table as a load builds it from every landed page."""
+    pages = index_pages(spark, base_dir)
+    return ref.member_rows(ref.member_candidates(table_cells(pages), pages))
+
+
+def load_index_members(spark: SparkSession, base_dir: str,
+                       store: TableStore | None = None) -> DataFrame:
+    """Load member rows of the landed pages (new ids only) and return the table."""
+    store = store or TableStore.fresh(spark, "index-members")
+    store.append_new(MEMBER_TABLE, stored_index_members(spark, base_dir), "id")
+    return store.read(MEMBER_TABLE).select(*ref.MEMBER_COLUMNS)
+
+
+def quarantined_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages = index_pages(spark, base_dir)
+    return ref.broken_pages(table_cells(pages), pages)
+
+
+def index_member_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ref.member_history(stored_bars(spark, base_dir), stored_index_members(spark, base_dir))
+
+
+def index_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ref.snapshot_changes(stored_index_members(spark, base_dir))
+
+
+def sector_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    sectors = ref.latest_sectors(stored_index_members(spark, base_dir))
+    return ref.sector_returns(sectors, month_end_closes(stored_bars(spark, base_dir)))
+
+
+# ---- reference SQL ----------------------------------------------------------
+# Plain SQL statement of the broker-bar flattening over the landed table, run
+# in DuckDB by the tests.
+
+BROKER_BARS_SQL = """
+SELECT md5(CAST(conid AS VARCHAR) || strftime(epoch_ms(b.t), '%Y-%m-%dT%H:%M:%S')) AS id,
+       conid, symbol, text, epoch_ms(b.t) AS datetime, b.o AS price_open, b.c AS price_close,
+       b.h AS price_high, b.l AS price_low, b.v AS volume, priceFactor, volumeFactor, serverId,
+       timePeriod, barLength, points
+FROM (SELECT *, unnest(data) AS b FROM broker_bars)
+"""
