@@ -65,18 +65,29 @@ def flatten_contracts(parsed: DataFrame) -> DataFrame:
         F.col("c.exchange").alias("exchange"), F.col("c.isUS").alias("is_us"))
 
 
+def contract_candidates(flat: DataFrame) -> DataFrame:
+    """Listed contracts keyed by the MD5 of the conid's decimal text, symbol cleaned."""
+    return (flat.where(F.col("conid").isNotNull())
+            .withColumn("symbol", clean_symbol("symbol"))
+            .withColumn("id", hashed_id(F.col("conid").cast("string"))))
+
+
+def earliest_listing() -> F.Column:
+    """``min`` over (reply time, reply id, position in body, fields): the earliest listing."""
+    return F.min(F.struct("requested_at", "reply_id", "key_pos", "entry_pos", "contract_pos",
+                          "conid", "symbol", "name", "chinese_name", "asset_class", "exchange",
+                          "is_us")).alias("b")
+
+
+def listing_columns(best: DataFrame) -> DataFrame:
+    return best.select("id", "b.conid", "b.symbol", "b.name", "b.chinese_name", "b.asset_class",
+                       "b.exchange", "b.is_us", F.col("b.requested_at").alias("_ts"))
+
+
 def contract_rows(flat: DataFrame) -> DataFrame:
     """One keyed row per contract: the earliest reply wins, ties to the lowest
     reply id and then the first position in the body."""
-    candidates = (flat.where(F.col("conid").isNotNull())
-                  .withColumn("symbol", clean_symbol("symbol"))
-                  .withColumn("id", hashed_id(F.col("conid").cast("string"))))
-    best = F.min(F.struct("requested_at", "reply_id", "key_pos", "entry_pos", "contract_pos",
-                          "conid", "symbol", "name", "chinese_name", "asset_class", "exchange",
-                          "is_us")).alias("b")
-    return (candidates.groupBy("id").agg(best)
-            .select("id", "b.conid", "b.symbol", "b.name", "b.chinese_name", "b.asset_class",
-                    "b.exchange", "b.is_us", F.col("b.requested_at").alias("_ts")))
+    return listing_columns(contract_candidates(flat).groupBy("id").agg(earliest_listing()))
 
 
 def us_contract_ids(contracts: DataFrame, symbols=None) -> DataFrame:

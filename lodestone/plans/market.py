@@ -154,6 +154,18 @@ def missing_symbol_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.array_sort(F.collect_set("source")).alias("sources")))
 
 
+def price_csv_roundtrip(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the wide daily close panel from 2018 as a headed CSV (only when it
+    has rows), read it back with dates parsed, and return it in long form."""
+    from lodestone.sources.csv_panel import read_close_panel, write_close_panel
+    from lodestone.session import fresh_location
+    folder = folder or fresh_location(spark, "close-panel")
+    closes = prices.close_prices(stored_bars(spark, base_dir), "1d")
+    if not write_close_panel(closes, folder):
+        return spark.createDataFrame([], "symbol string, date date, close double")
+    return read_close_panel(spark, folder)
+
+
 # ---- reference SQL ----------------------------------------------------------
 # Plain SQL statements of what the jobs above return, over the landed tables
 # registered as views under their own names.  The tests run them in DuckDB and
@@ -265,3 +277,7 @@ GROUP BY symbol
 """
 
 SYMBOL_LISTS_SQL = "SELECT symbol, source, listed_at AS _ts FROM ticker_lists"
+
+CLOSE_ROUNDTRIP_SQL = f"""
+SELECT symbol, date, price_close AS close FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01'
+"""
