@@ -24,7 +24,7 @@ TRADING_DAYS = 252
 DEFAULT_CANDIDATES = 10_000
 DEFAULT_RISK_FREE = 0.018
 # Candidates generated by one task before the work is spread over the cluster.
-CANDIDATE_CHUNK = 4096
+CANDIDATE_CHUNK = 1024
 
 
 def mean_returns(kept: DataFrame) -> DataFrame:
@@ -102,6 +102,16 @@ def _quadratic_form(w: Column, cov: Column, k: Column) -> Column:
             lambda acc2, j: acc2 + F.element_at(w, j + 1) * F.element_at(cov, i * k + j + 1)))
 
 
+def spread_partitions(df: DataFrame) -> int:
+    """Partition count for spreading generated work over every core.
+
+    The rows that seed generated work (one per request or chunk) are tiny, so
+    adaptive execution would coalesce a plain repartition of them into one
+    partition; an explicit count keeps the expansion spread out.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1) * 2
+
+
 def candidates(moment_rows: DataFrame, chunk: int = CANDIDATE_CHUNK) -> DataFrame:
     """Every candidate id of every request, spread evenly over the cluster.
 
@@ -112,7 +122,7 @@ def candidates(moment_rows: DataFrame, chunk: int = CANDIDATE_CHUNK) -> DataFram
     n_chunks = F.ceil(F.col("num_portfolios") / F.lit(chunk)).cast("int")
     chunked = (moment_rows.where(F.col("num_portfolios") > 0)
                .withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-               .repartition("request_id", "_chunk"))
+               .repartition(spread_partitions(moment_rows), "request_id", "_chunk"))
     first = F.col("_chunk").cast("bigint") * F.lit(chunk)
     last = F.least(first + F.lit(chunk), F.col("num_portfolios")) - 1
     return (chunked.withColumn("portfolio_id", F.explode(F.sequence(first, last)))
