@@ -15,7 +15,7 @@ candidate's weights are re-derived from its id instead of being joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions import round_half_even, unit_uniform
@@ -32,32 +32,42 @@ def mean_returns(kept: DataFrame) -> DataFrame:
     return kept.groupBy("request_id", "symbol").agg(F.avg("ret").alias("mean_return"))
 
 
-def covariance_matrix(kept: DataFrame) -> DataFrame:
-    """Sample covariance (n - 1) of every ordered pair of a request's kept symbols.
+def pair_moments(kept: DataFrame) -> DataFrame:
+    """Per request and ordered pair of kept symbols: the sample covariance (n - 1)
+    of their returns and the mean return of the first symbol.
 
-    The self join on (request, date) feeds the pair products straight into a
-    partial ``covar_samp`` aggregation, so only one running co-moment per pair
-    and partition crosses the shuffle.  A single observation gives NULL.
+    The returns of one date are gathered with a window over (request, date) and
+    paired by ``inline``, on the partitioning the panel already has; the pair
+    products go straight into a partial ``covar_samp`` aggregation, so only one
+    running co-moment per pair and partition crosses the shuffle.  A single
+    observation gives NULL.
     """
-    a = kept.select("request_id", "date", F.col("symbol").alias("symbol_a"),
-                    F.col("ret").alias("ret_a"))
-    b = kept.select("request_id", "date", F.col("symbol").alias("symbol_b"),
-                    F.col("ret").alias("ret_b"))
-    return (a.join(b, ["request_id", "date"])
-            .groupBy("request_id", "symbol_a", "symbol_b")
-            .agg(F.covar_samp("ret_a", "ret_b").alias("covariance")))
+    same_day = Window.partitionBy("request_id", "date")
+    day = F.collect_list(F.struct(F.col("symbol").alias("symbol_b"),
+                                  F.col("ret").alias("ret_b"))).over(same_day)
+    pairs = (kept.select("request_id", F.col("symbol").alias("symbol_a"),
+                         F.col("ret").alias("ret_a"), day.alias("_day"))
+             .select("request_id", "symbol_a", "ret_a", F.inline("_day")))
+    return (pairs.groupBy("request_id", "symbol_a", "symbol_b")
+            .agg(F.covar_samp("ret_a", "ret_b").alias("covariance"),
+                 F.avg("ret_a").alias("mean_a")))
+
+
+def covariance_matrix(kept: DataFrame) -> DataFrame:
+    """Sample covariance of every ordered pair of a request's kept symbols."""
+    return pair_moments(kept).select("request_id", "symbol_a", "symbol_b", "covariance")
 
 
 def moments(kept: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request with kept symbols: parameters, ``symbols``, ``mu``, ``cov``, ``k``.
 
+    Built from one pass over the pair moments (the diagonal carries the means).
     Arrays are bounded by the request's symbol count (``k`` and ``k*k``).
     """
-    mu = (mean_returns(kept).groupBy("request_id")
-          .agg(F.array_sort(F.collect_list(F.struct("symbol", "mean_return"))).alias("_mu")))
-    cov = (covariance_matrix(kept).groupBy("request_id")
-           .agg(F.array_sort(F.collect_list(F.struct("symbol_a", "symbol_b", "covariance")))
-                .alias("_cov")))
+    pairs = (pair_moments(kept).groupBy("request_id")
+             .agg(F.array_sort(F.collect_list(F.struct("symbol_a", "symbol_b", "covariance",
+                                                       "mean_a"))).alias("_p")))
+    diagonal = F.filter("_p", lambda x: x["symbol_a"] == x["symbol_b"])
     params = requests.select(
         "request_id",
         F.coalesce(F.col("seed"), F.lit(0)).cast("bigint").alias("seed"),
@@ -65,12 +75,12 @@ def moments(kept: DataFrame, requests: DataFrame) -> DataFrame:
         .alias("num_portfolios"),
         F.coalesce(F.col("risk_free_rate"), F.lit(DEFAULT_RISK_FREE)).cast("double")
         .alias("risk_free_rate"))
-    return (params.join(mu, "request_id").join(cov, "request_id")
+    return (params.join(pairs, "request_id")
             .select("request_id", "seed", "num_portfolios", "risk_free_rate",
-                    F.transform("_mu", lambda x: x["symbol"]).alias("symbols"),
-                    F.transform("_mu", lambda x: x["mean_return"]).alias("mu"),
-                    F.transform("_cov", lambda x: x["covariance"]).alias("cov"),
-                    F.size("_mu").alias("k")))
+                    F.transform(diagonal, lambda x: x["symbol_a"]).alias("symbols"),
+                    F.transform(diagonal, lambda x: x["mean_a"]).alias("mu"),
+                    F.transform("_p", lambda x: x["covariance"]).alias("cov"),
+                    F.size(diagonal).alias("k")))
 
 
 def with_candidate_weights(rows: DataFrame, out: str = "weights") -> DataFrame:

@@ -8,9 +8,17 @@ gap gives a zero return rather than a hole, and a symbol that has no close on
 the first calendar date (or a zero previous close) cannot produce a return
 everywhere and is dropped from the panel, with the reason reported.
 
-Everything is keyed by ``request_id``: one job builds the panels of all
-requests at once, and each window runs over one (request, symbol) series,
-whose length is bounded by the calendar, not by the data volume.
+The closes are shuffled once, by request, and everything after that runs on
+those partitions: the calendar is a ``dense_rank`` of the dates within the
+request, the rows of a symbol's gaps are generated from its last close up to
+its next one (``sequence`` + ``explode``), and the dates of generated rows are
+filled in by a window over the calendar index.  No self join is needed, and
+every window runs over one request (or one request and symbol), whose size is
+bounded by its calendar and symbol count, not by the data volume.
+
+A panel can hold several independent groups per request (``role``): each group
+has its own calendar.  The portfolio-analysis jobs use this to compute the
+basket and its benchmark in one pass.
 """
 
 from __future__ import annotations
@@ -19,11 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions import clean_symbol
-from lodestone.operators.prices import ANALYSIS_START, month_end_closes
+from lodestone.operators.prices import ANALYSIS_START
 
 PORTFOLIO_PAGE = "portfolio_analysis"
 FRONTIER_PAGE = "efficient_frontier"
 DEFAULT_BENCHMARK = "VQX"
+MEMBER = "member"
+BENCHMARK = "benchmark"
 
 
 def requests_on_page(requests: DataFrame, page: str | None) -> DataFrame:
@@ -39,80 +49,107 @@ def request_symbols(requests: DataFrame) -> DataFrame:
             .distinct())
 
 
-def interval_closes(bars: DataFrame, start: str = ANALYSIS_START) -> DataFrame:
-    """Closes at both supported intervals, tagged: ``(symbol, interval, date, close)``.
+def member_wanted(requests: DataFrame) -> DataFrame:
+    """``(request_id, role, symbol, interval)`` for each request's basket."""
+    return (request_symbols(requests)
+            .join(requests.select("request_id", "interval"), "request_id")
+            .select("request_id", F.lit(MEMBER).alias("role"), "symbol", "interval"))
 
-    '1d' is every stored close from ``start``; '1mo' is the month's latest
-    close dated the first of the month.
-    """
-    daily = (bars.where(F.col("date") >= F.lit(start).cast("date"))
-             .select("symbol", F.lit("1d").alias("interval"), "date",
-                     F.col("price_close").alias("close")))
-    monthly = (month_end_closes(bars, start)
-               .select("symbol", F.lit("1mo").alias("interval"), "date", "close"))
-    return daily.unionByName(monthly)
 
+def benchmark_wanted(requests: DataFrame) -> DataFrame:
+    """``(request_id, role, symbol, interval)`` for each request's benchmark
+    (cleaned, the default fund when absent)."""
+    symbol = F.coalesce(clean_symbol("benchmark"), F.lit(DEFAULT_BENCHMARK))
+    return requests.select("request_id", F.lit(BENCHMARK).alias("role"), symbol.alias("symbol"),
+                           "interval")
 
-def request_closes(bars: DataFrame, requests: DataFrame, start: str = ANALYSIS_START) -> DataFrame:
-    """Closes of each request's symbols at the request's interval:
-    ``(request_id, symbol, date, close)``.
-
-    The (request, symbol, interval) side is small next to the bars; Spark's
-    adaptive execution turns this join into a broadcast once it has measured
-    that side, and otherwise splits the partitions of hot symbols.
-    """
-    wanted = (request_symbols(requests)
-              .join(requests.select("request_id", "interval"), "request_id"))
-    return (wanted.join(interval_closes(bars, start), ["symbol", "interval"])
-            .select("request_id", "symbol", "date", "close"))
 
+def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START) -> DataFrame:
+    """Closes of the wanted symbols at each request's interval, partitioned by
+    request: ``(request_id, role, symbol, date, close)``.
 
-def returns_panel(closes: DataFrame) -> DataFrame:
-    """The gap-filled panel of every request, with drop decisions.
-
-    Input ``(request_id, symbol, date, close)``.  Output, one row per request,
-    symbol and calendar date: ``close`` (NULL on a gap), ``filled`` (the
-    carried-forward close), ``ret`` (the fractional change from the previous
-    calendar date, NULL on the first), ``is_first``, ``kept`` and, for dropped
-    symbols, ``reason``.
+    '1d' keeps every stored close from ``start``; '1mo' keeps the month's latest
+    close, dated the first of the month.  Both come from one pass: the rows are
+    bucketed by day or month and the latest row of each bucket is kept.  The
+    wanted side is small next to the bars, so adaptive execution broadcasts it
+    once measured.
+    """
+    daily = (bars.where(F.col("date") >= F.lit(start).cast("date"))
+             .select("symbol", "date", F.col("price_close").alias("close")))
+    bucket = (F.when(F.col("interval") == "1mo", F.trunc("date", "month"))
+              .when(F.col("interval") == "1d", F.col("date")))
+    rows = (wanted.join(daily, "symbol").withColumn("_bucket", bucket)
+            .where(F.col("_bucket").isNotNull())
+            .repartition("request_id"))
+    latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))
+    return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+            .select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close"))
+
+
+def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
+    """The gap-filled panel of every group, with drop decisions.
+
+    Input ``(*group, symbol, date, close)``, best partitioned by the first group
+    column.  Output, one row per group, symbol and calendar date: ``close``
+    (NULL on a gap), ``filled`` (the carried-forward close), ``ret`` (the
+    fractional change from the previous calendar date, NULL on the first),
+    ``is_first``, ``kept`` and, for dropped symbols, ``reason``.
     """
-    calendar = closes.select("request_id", "date").distinct()
-    members = closes.select("request_id", "symbol").distinct()
-    grid = (calendar.join(members, "request_id")
-            .join(closes, ["request_id", "symbol", "date"], "left"))
-    series = Window.partitionBy("request_id", "symbol").orderBy("date")
-    upto = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("request_id", "symbol")
-    panel = (grid
-             .withColumn("filled", F.last("close", ignorenulls=True).over(upto))
-             .withColumn("is_first", F.row_number().over(series) == 1)
-             .withColumn("prev", F.lag("filled").over(series)))
-    ret = F.when(~F.col("is_first"), F.try_divide(F.col("filled"), F.col("prev")) - F.lit(1.0))
-    panel = panel.withColumn("ret", ret)
-    late = F.max(F.when(F.col("is_first") & F.col("filled").isNull(), 1).otherwise(0)).over(whole)
-    broken = F.max(F.when(~F.col("is_first") & F.col("ret").isNull(), 1).otherwise(0)).over(whole)
-    panel = (panel.withColumn("_late", late).withColumn("_broken", broken)
-             .withColumn("kept", (F.col("_late") == 0) & (F.col("_broken") == 0))
-             .withColumn("reason", F.when(F.col("_late") == 1, F.lit("late_start"))
-                         .when(F.col("_broken") == 1, F.lit("zero_price"))))
-    return panel.select("request_id", "symbol", "date", "close", "filled", "ret", "is_first",
-                        "kept", "reason")
-
-
-def kept_returns(panel: DataFrame) -> DataFrame:
-    """Returns of kept symbols on every calendar date but the first."""
-    return (panel.where(F.col("kept") & ~F.col("is_first"))
+    g = list(group)
+    whole_group = Window.partitionBy(*g)
+    calendar = Window.partitionBy(*g).orderBy("date")
+    own = Window.partitionBy(*g, "symbol").orderBy("date")
+    x = (closes
+         .withColumn("_idx", F.dense_rank().over(calendar))
+         .withColumn("_ncal", F.max("_idx").over(whole_group))
+         .withColumn("_next", F.lead("_idx").over(own))
+         .withColumn("_prev_close", F.lag("close").over(own))
+         .withColumn("_own_first", F.row_number().over(own) == 1))
+    # Each close covers its own calendar index up to the one before the
+    # symbol's next close; the first close also covers the indices before it.
+    first_j = F.when(F.col("_own_first"), F.lit(1)).otherwise(F.col("_idx"))
+    last_j = F.coalesce(F.col("_next") - 1, F.col("_ncal"))
+    x = x.withColumn("_j", F.explode(F.sequence(first_j, last_j)))
+    real = F.col("_j") == F.col("_idx")
+    filled = F.when(F.col("_j") >= F.col("_idx"), F.col("close"))
+    prev_filled = (F.when(F.col("_j") > F.col("_idx"), F.col("close"))
+                   .when(real, F.col("_prev_close")))
+    is_first = F.col("_j") == 1
+    ret = F.when(~is_first, F.try_divide(filled, prev_filled) - F.lit(1.0))
+    x = x.select(*g, "symbol", "_j", F.when(real, F.col("date")).alias("_date"),
+                 F.when(real, F.col("close")).alias("close"), filled.alias("filled"),
+                 ret.alias("ret"), is_first.alias("is_first"))
+    day = Window.partitionBy(*g, "_j")
+    series = Window.partitionBy(*g, "symbol")
+    late = F.max(F.when(F.col("is_first") & F.col("filled").isNull(), 1).otherwise(0)).over(series)
+    broken = F.max(F.when(~F.col("is_first") & F.col("ret").isNull(), 1).otherwise(0)).over(series)
+    x = (x.withColumn("date", F.max("_date").over(day))
+         .withColumn("_late", late).withColumn("_broken", broken))
+    return x.select(
+        *g, "symbol", "date", "close", "filled", "ret", "is_first",
+        ((F.col("_late") == 0) & (F.col("_broken") == 0)).alias("kept"),
+        F.when(F.col("_late") == 1, F.lit("late_start"))
+        .when(F.col("_broken") == 1, F.lit("zero_price")).alias("reason"))
+
+
+def kept_returns(panel: DataFrame, role: str = MEMBER) -> DataFrame:
+    """Returns of the kept symbols of one role on every calendar date but the first."""
+    return (panel.where((F.col("role") == role) & F.col("kept") & ~F.col("is_first"))
             .select("request_id", "symbol", "date", "ret"))
 
 
 def dropped_symbols(panel: DataFrame) -> DataFrame:
-    """One row per dropped (request, symbol) with the reason."""
-    return (panel.where(~F.col("kept"))
+    """One row per dropped (request, symbol) of the baskets, with the reason."""
+    return (panel.where((F.col("role") == MEMBER) & ~F.col("kept"))
             .select("request_id", "symbol", "reason").distinct())
 
 
 def request_panel(bars: DataFrame, requests: DataFrame, page: str | None = None,
-                  start: str = ANALYSIS_START) -> DataFrame:
-    """Stored bars to the panel of every request on ``page`` (all pages when None)."""
+                  with_benchmark: bool = False, start: str = ANALYSIS_START) -> DataFrame:
+    """Stored bars to the panel of every request on ``page`` (all pages when None);
+    with ``with_benchmark`` each request's benchmark is a second group."""
     reqs = requests_on_page(requests, page)
-    return returns_panel(request_closes(bars, reqs, start))
+    wanted = member_wanted(reqs)
+    if with_benchmark:
+        wanted = wanted.unionByName(benchmark_wanted(reqs))
+    return returns_panel(request_series(bars, wanted, start))

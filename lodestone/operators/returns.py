@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestone.functions import clean_symbol, round_half_even, shortest_decimal_text
-from lodestone.operators.panel import DEFAULT_BENCHMARK, interval_closes
+from lodestone.functions import round_half_even, shortest_decimal_text
+from lodestone.operators.panel import BENCHMARK, MEMBER
 from lodestone.operators.prices import ANALYSIS_START
 
 
@@ -29,47 +29,54 @@ def cumulative_returns(kept: DataFrame, scale: float = 1.0) -> DataFrame:
     return kept.select("request_id", "symbol", "date", compound("ret", scale, run).alias("cum"))
 
 
-def portfolio_curve(cumulative: DataFrame) -> DataFrame:
-    """Equal-weight mean of the kept symbols' compounded returns per date
-    (compound first, then average): ``(request_id, date, portfolio)``."""
-    return (cumulative.groupBy("request_id", "date")
-            .agg(F.avg("cum").alias("portfolio")))
+def compounded_panel(panel: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Kept rows of every group compounded: ``(request_id, role, symbol, date, cum)``.
+
+    The running product runs over one (request, role, symbol) series, on the
+    partitioning the panel already has.
+    """
+    run = (Window.partitionBy("request_id", "role", "symbol").orderBy("date")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = panel.where(F.col("kept") & ~F.col("is_first"))
+    return kept.select("request_id", "role", "symbol", "date",
+                       compound("ret", scale, run).alias("cum"))
 
 
-def benchmark_curve(bars: DataFrame, requests: DataFrame, scale: float = 1.0,
-                    start: str = ANALYSIS_START) -> DataFrame:
-    """The benchmark's compounded return on its own calendar, per request.
+def curves(panel: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Per request and date: ``portfolio`` (the equal-weight mean of the kept
+    basket symbols' compounded returns: compound first, then average) and
+    ``benchmark`` (the benchmark's compounded return on its own calendar).
 
-    The benchmark is the request's, cleaned, or the default fund when absent.
-    A request whose benchmark has a zero previous close gets no curve, as the
-    dropped symbols of a panel do.  ``(request_id, date, benchmark)``.
+    One aggregation over the compounded panel gives both sides on every date
+    either has; a side without the date is NULL.
     """
-    wanted = requests.select(
-        "request_id", "interval",
-        F.coalesce(clean_symbol("benchmark"), F.lit(DEFAULT_BENCHMARK)).alias("symbol"))
-    closes = wanted.join(interval_closes(bars, start), ["symbol", "interval"])
-    series = Window.partitionBy("request_id").orderBy("date")
-    run = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("request_id")
-    rets = (closes
-            .withColumn("is_first", F.row_number().over(series) == 1)
-            .withColumn("ret", F.try_divide(F.col("close"), F.lag("close").over(series))
-                        - F.lit(1.0)))
-    rets = (rets.withColumn("_broken", F.max(F.when(~F.col("is_first") & F.col("ret").isNull(), 1)
-                                             .otherwise(0)).over(whole))
-            .where((F.col("_broken") == 0) & ~F.col("is_first")))
-    return rets.select("request_id", "date", compound("ret", scale, run).alias("benchmark"))
-
-
-def curves_side_by_side(portfolio: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Portfolio and benchmark on every date either has (full outer join)."""
-    return (portfolio.join(benchmark, ["request_id", "date"], "full_outer")
-            .select("request_id", "date", "portfolio", "benchmark"))
+    c = compounded_panel(panel, scale)
+    return (c.groupBy("request_id", "date")
+            .agg(F.avg(F.when(F.col("role") == MEMBER, F.col("cum"))).alias("portfolio"),
+                 F.max(F.when(F.col("role") == BENCHMARK, F.col("cum"))).alias("benchmark")))
+
+
+def portfolio_curve(panel: DataFrame, scale: float = 1.0) -> DataFrame:
+    """``(request_id, date, portfolio)`` from a panel's basket rows."""
+    c = compounded_panel(panel.where(F.col("role") == MEMBER), scale)
+    return c.groupBy("request_id", "date").agg(F.avg("cum").alias("portfolio"))
+
+
+def benchmark_curve(panel: DataFrame, scale: float = 1.0) -> DataFrame:
+    """``(request_id, date, benchmark)`` from a panel's benchmark rows.  A
+    benchmark with a zero previous close is dropped like a basket symbol."""
+    c = compounded_panel(panel.where(F.col("role") == BENCHMARK), scale)
+    return c.select("request_id", "date", F.col("cum").alias("benchmark"))
+
+
+def curves_side_by_side(panel: DataFrame) -> DataFrame:
+    """Portfolio and benchmark on every date either has."""
+    return curves(panel).select("request_id", "date", "portfolio", "benchmark")
 
 
-def attach_benchmark(portfolio: DataFrame, benchmark: DataFrame) -> DataFrame:
+def attach_benchmark(panel: DataFrame) -> DataFrame:
     """Every portfolio date, with the benchmark value where it has that date."""
-    return (portfolio.join(benchmark, ["request_id", "date"], "left")
+    return (curves(panel).where(F.col("portfolio").isNotNull())
             .select("request_id", "date", "portfolio", "benchmark"))
 
 

@@ -23,9 +23,10 @@ def analysis_requests(spark: SparkSession, base_dir: str, page: str | None = Non
     return panels.requests_on_page(reqs, page)
 
 
-def request_panel(spark: SparkSession, base_dir: str, page: str | None = None) -> DataFrame:
-    return panels.request_panel(stored_bars(spark, base_dir),
-                                analysis_requests(spark, base_dir), page)
+def request_panel(spark: SparkSession, base_dir: str, page: str | None = None,
+                  with_benchmark: bool = False) -> DataFrame:
+    return panels.request_panel(stored_bars(spark, base_dir), analysis_requests(spark, base_dir),
+                                page, with_benchmark)
 
 
 def simple_returns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,30 +45,24 @@ def cumulative_returns(spark: SparkSession, base_dir: str, scale: float = 1.0) -
 
 
 def portfolio_curve(spark: SparkSession, base_dir: str, scale: float = 1.0) -> DataFrame:
-    return returns.portfolio_curve(cumulative_returns(spark, base_dir, scale))
+    return returns.portfolio_curve(request_panel(spark, base_dir, PORTFOLIO), scale)
 
 
 def benchmark_curve(spark: SparkSession, base_dir: str, scale: float = 1.0) -> DataFrame:
-    return returns.benchmark_curve(stored_bars(spark, base_dir),
-                                   analysis_requests(spark, base_dir, PORTFOLIO), scale)
+    reqs = analysis_requests(spark, base_dir, PORTFOLIO)
+    series = panels.request_series(stored_bars(spark, base_dir), panels.benchmark_wanted(reqs))
+    return returns.benchmark_curve(panels.returns_panel(series), scale)
 
 
 def portfolio_benchmark_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard job: every request's portfolio and benchmark curves on all dates
-    either has.  The dropped symbols come from :func:`drop_incomplete_symbols`."""
-    bars = stored_bars(spark, base_dir)
-    reqs = analysis_requests(spark, base_dir, PORTFOLIO)
-    kept = panels.kept_returns(panels.request_panel(bars, reqs))
-    curve = returns.portfolio_curve(returns.cumulative_returns(kept))
-    return returns.curves_side_by_side(curve, returns.benchmark_curve(bars, reqs))
+    either has, from one panel holding both.  The dropped symbols come from
+    :func:`drop_incomplete_symbols`."""
+    return returns.curves_side_by_side(request_panel(spark, base_dir, PORTFOLIO, True))
 
 
 def attach_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
-    bars = stored_bars(spark, base_dir)
-    reqs = analysis_requests(spark, base_dir, PORTFOLIO)
-    kept = panels.kept_returns(panels.request_panel(bars, reqs))
-    curve = returns.portfolio_curve(returns.cumulative_returns(kept))
-    return returns.attach_benchmark(curve, returns.benchmark_curve(bars, reqs))
+    return returns.attach_benchmark(request_panel(spark, base_dir, PORTFOLIO, True))
 
 
 def geometric_mean_return(spark: SparkSession, base_dir: str) -> DataFrame:

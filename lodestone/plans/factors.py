@@ -79,8 +79,7 @@ def cumulative_factors(spark: SparkSession, base_dir: str,
 def _monthly_portfolio_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = analysis_requests(spark, base_dir, panels.PORTFOLIO_PAGE).where(
         F.col("interval") == "1mo")
-    kept = panels.kept_returns(panels.request_panel(stored_bars(spark, base_dir), reqs))
-    return returns.portfolio_curve(returns.cumulative_returns(kept))
+    return returns.portfolio_curve(panels.request_panel(stored_bars(spark, base_dir), reqs))
 
 
 def join_factors(spark: SparkSession, base_dir: str) -> DataFrame:

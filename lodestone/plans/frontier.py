@@ -15,18 +15,30 @@ from lodestone.operators import allocation, scenarios
 from lodestone.operators import panel as panels
 from lodestone.plans.analysis import SIMPLE_RETURNS_SQL, analysis_requests
 from lodestone.plans.market import stored_bars
+from lodestone.session import materialize
 
 FRONTIER = panels.FRONTIER_PAGE
 
 
 class FrontierInputs:
-    """The frontier requests, their kept returns and their moments rows."""
+    """The frontier requests, their kept returns and their moments rows.
+
+    The moments (one small row per request) are checkpointed the first time
+    they are needed, so scoring, the best-candidate pick and the scenarios of
+    one job all read them without recomputing the returns panel.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.requests = analysis_requests(spark, base_dir, FRONTIER)
         self.panel = panels.request_panel(stored_bars(spark, base_dir), self.requests)
         self.kept = panels.kept_returns(self.panel)
-        self.moments = allocation.moments(self.kept, self.requests)
+        self._moments = None
+
+    @property
+    def moments(self) -> DataFrame:
+        if self._moments is None:
+            self._moments = materialize(allocation.moments(self.kept, self.requests))
+        return self._moments
 
     def scored(self) -> DataFrame:
         return allocation.scored_candidates(self.moments)

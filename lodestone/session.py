@@ -61,6 +61,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write a small intermediate result to the checkpoint folder and cut its lineage.
+
+    Used where several parts of one job read the same expensive result (for
+    example the per-request moments feed candidate scoring, the best-candidate
+    pick and the scenario paths); the reliable checkpoint also means a lost
+    executor does not force the whole upstream to be recomputed.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -36,7 +36,9 @@ def _worked_closes(spark):
             (1, "AAA", d[3], 118.8), (1, "BBB", d[0], 50.0), (1, "BBB", d[2], 55.0),
             (1, "BBB", d[3], 44.0), (1, "CCC", d[1], 20.0), (1, "CCC", d[2], 22.0),
             (1, "CCC", d[3], 11.0)]
-    return spark.createDataFrame(rows, "request_id long, symbol string, date date, close double")
+    rows = [(r, "member", s, d, c) for r, s, d, c in rows]
+    return spark.createDataFrame(rows, "request_id long, role string, symbol string, date date, "
+                                 "close double")
 
 
 def test_worked_panel(spark):
@@ -49,9 +51,9 @@ def test_worked_panel(spark):
     cum = returns.cumulative_returns(panel.kept_returns(p))
     aaa = sorted((r["date"], r["cum"]) for r in cum.collect() if r["symbol"] == "AAA")
     assert [round(v, 7) for _, v in aaa] == [0.1, -0.0001, 0.1998998]
-    curve = sorted(returns.portfolio_curve(cum).collect(), key=lambda r: r["date"])
+    curve = sorted(returns.portfolio_curve(p).collect(), key=lambda r: r["date"])
     assert [round(r["portfolio"], 7) for r in curve] == [0.05, 0.04995, 0.0498499]
-    geo = returns.geometric_mean_return(returns.portfolio_curve(cum)).first()
+    geo = returns.geometric_mean_return(returns.portfolio_curve(p)).first()
     assert math.isclose(geo["value"], 0.049933261, rel_tol=1e-8)
     assert geo["label"] == "Mean returns for portfolio: 0.05%"
     hundred = returns.cumulative_returns(panel.kept_returns(p), scale=100)
@@ -73,9 +75,13 @@ def test_geometric_mean_edges(spark, levels, value, label):
 
 
 def test_attach_and_side_by_side_row_counts(spark):
-    p = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1.0), (1, dt.date(2020, 2, 1), 2.0)],
-                              "request_id long, date date, portfolio double")
-    b = spark.createDataFrame([(1, dt.date(2020, 2, 1), 3.0), (1, dt.date(2020, 3, 1), 4.0)],
-                              "request_id long, date date, benchmark double")
-    assert returns.curves_side_by_side(p, b).count() == 3
-    assert returns.attach_benchmark(p, b).count() == 2
+    """Basket priced in months 1-3 (curve in months 2-3), benchmark in 2-4 (curve in 3-4)."""
+    m = [dt.date(2020, i, 1) for i in (1, 2, 3, 4)]
+    rows = [(1, "member", "AAA", m[0], 1.0), (1, "member", "AAA", m[1], 2.0),
+            (1, "member", "AAA", m[2], 3.0), (1, "benchmark", "VQX", m[1], 1.0),
+            (1, "benchmark", "VQX", m[2], 2.0), (1, "benchmark", "VQX", m[3], 3.0)]
+    closes = spark.createDataFrame(rows, "request_id long, role string, symbol string, "
+                                   "date date, close double")
+    p = panel.returns_panel(closes)
+    assert returns.curves_side_by_side(p).count() == 3
+    assert returns.attach_benchmark(p).count() == 2
