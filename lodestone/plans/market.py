@@ -8,6 +8,8 @@ landed input and scales with it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def bar_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_load_restart(spark: SparkSession, base_dir: str, cut: str = "2021-01-01 00:00:00",
                        store: TableStore | None = None) -> DataFrame:
-    """A load stopped after the bars landed by ``cut``, then rerun over all bars.
+    """A load stopped after the bars landed by ``cut`` (UTC), then rerun over all bars.
 
     The earliest delivery of a bar is never later than any other delivery of
     it, so the first run already stored the final row for every bar it saw;
@@ -66,7 +68,7 @@ def price_load_restart(spark: SparkSession, base_dir: str, cut: str = "2021-01-0
     """
     store = store or TableStore.fresh(spark, "price-restart")
     vendor = vendor_bars(spark, base_dir)
-    cut_ts = F.lit(cut).cast("timestamp")
+    cut_ts = F.lit(dt.datetime.fromisoformat(cut).replace(tzinfo=dt.timezone.utc))
     load_price_bars_into(store, vendor.where(F.col("loaded_at") <= cut_ts))
     load_price_bars_into(store, vendor)
     return store.read(PRICE_TABLE)

@@ -25,7 +25,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    small_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, small_dir), duckdb_result(small_dir, sql), rel=1e-7, abs_tol=1e-9)
 
 
