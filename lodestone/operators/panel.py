@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions import clean_symbol
+from lodestone.operators.joins import spread_join
 from lodestone.operators.prices import ANALYSIS_START
 
 PORTFOLIO_PAGE = "portfolio_analysis"
@@ -70,15 +71,16 @@ def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_STA
 
     '1d' keeps every stored close from ``start``; '1mo' keeps the month's latest
     close, dated the first of the month.  Both come from one pass: the rows are
-    bucketed by day or month and the latest row of each bucket is kept.  The
-    wanted side is small next to the bars, so adaptive execution broadcasts it
-    once measured.
+    bucketed by day or month and the latest row of each bucket is kept.
+    Symbols wanted by many requests (the default benchmark is in every
+    portfolio request) are salted so that their requests spread over many
+    tasks; see :func:`lodestone.operators.joins.spread_join`.
     """
     daily = (bars.where(F.col("date") >= F.lit(start).cast("date"))
              .select("symbol", "date", F.col("price_close").alias("close")))
     bucket = (F.when(F.col("interval") == "1mo", F.trunc("date", "month"))
               .when(F.col("interval") == "1d", F.col("date")))
-    rows = (wanted.join(daily, "symbol").withColumn("_bucket", bucket)
+    rows = (spread_join(wanted, daily, "symbol", "request_id").withColumn("_bucket", bucket)
             .where(F.col("_bucket").isNotNull())
             .repartition("request_id"))
     latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions import round_half_even, shortest_decimal_text
+from lodestone.operators.joins import spread_join
 from lodestone.operators.panel import BENCHMARK, MEMBER
 from lodestone.operators.prices import ANALYSIS_START
 
@@ -103,7 +104,7 @@ def basket_returns(bars: DataFrame, request_syms: DataFrame, start: str = ANALYS
     its symbols that have a bar that date), on the union of their daily dates."""
     daily = bars.where(F.col("date") >= F.lit(start).cast("date")).select(
         "symbol", "date", "price_close")
-    means = (request_syms.join(daily, "symbol")
+    means = (spread_join(request_syms, daily, "symbol", "request_id")
              .groupBy("request_id", "date").agg(F.avg("price_close").alias("mean_close")))
     series = Window.partitionBy("request_id").orderBy("date")
     change = (F.try_divide(F.col("mean_close"), F.lag("mean_close").over(series)) - F.lit(1.0)) \

@@ -119,8 +119,8 @@ def scenario_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scenario_values(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = FrontierInputs(spark, base_dir)
-    grid = scenarios.scenario_grid(scenarios.factored(inputs.moments))
-    return scenarios.scenario_values(grid, inputs.best_weights())
+    rows = scenarios.with_weights(scenarios.factored(inputs.moments), inputs.best_weights())
+    return scenarios.scenario_values(scenarios.scenario_grid(rows))
 
 
 def historical_scenario_values(spark: SparkSession, base_dir: str) -> DataFrame:

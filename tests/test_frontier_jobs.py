@@ -102,12 +102,10 @@ def test_allocation_rounds_in_doubles(spark):
 
 def test_zero_shocks_compound_the_mean(spark):
     grid = spark.createDataFrame(
-        [(1, 0, t, ["A", "B"], [0.01, 0.03]) for t in range(1, 4)],
-        "request_id long, scenario_id int, step int, symbols array<string>, rets array<double>")
-    weights = spark.createDataFrame([(1, 0, ["A", "B"], [0.5, 0.5])],
-                                    "request_id long, portfolio_id long, symbols array<string>, "
-                                    "weights array<double>")
-    vals = sorted(scenarios.scenario_values(grid, weights).collect(), key=lambda r: r["step"])
+        [(1, 0, t, ["A", "B"], [0.01, 0.03], [0.5, 0.5]) for t in range(1, 4)],
+        "request_id long, scenario_id int, step int, symbols array<string>, rets array<double>, "
+        "w array<double>")
+    vals = sorted(scenarios.scenario_values(grid).collect(), key=lambda r: r["step"])
     assert [round(r["value"], 6) for r in vals] == [round(10000 * 1.02 ** t, 6) for t in (1, 2, 3)]
 
 
@@ -124,11 +122,12 @@ def test_historical_values_worked_case(spark):
 def test_scenarios_factor_and_quantiles(spark, small_dir):
     inputs = frontier.FrontierInputs(spark, small_dir)
     f = scenarios.factored(inputs.moments)
-    grid = scenarios.scenario_grid(f, scenarios=20, steps=5)
+    grid = scenarios.scenario_grid(scenarios.with_weights(f, inputs.best_weights()),
+                                   scenarios=20, steps=5)
     long = scenarios.scenario_returns(grid)
     per_request = f.where(F.col("chol").isNotNull()).select("request_id", "k").collect()
     assert long.count() == sum(20 * 5 * r["k"] for r in per_request)
-    values = scenarios.scenario_values(grid, inputs.best_weights())
+    values = scenarios.scenario_values(grid)
     q = scenarios.final_value_quantiles(values, steps=5).collect()
     finals = {}
     for r in values.where(F.col("step") == 5).collect():
