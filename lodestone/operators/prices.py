@@ -160,6 +160,19 @@ def monthly_mean_close(bars: DataFrame) -> DataFrame:
             .agg(F.avg("price_close").alias("mean_close")))
 
 
+def monthly_mean_close_wide(bars: DataFrame, symbols=None) -> DataFrame:
+    """The month x symbol table of mean closes, one column per symbol.
+
+    Meant for display; the long form (:func:`monthly_mean_close`) is what jobs
+    consume.  Passing ``symbols`` fixes the columns and spares Spark a pass to
+    find them.
+    """
+    long = monthly_mean_close(bars)
+    pivot = (long.groupBy("month").pivot("symbol", list(symbols) if symbols else None)
+             .agg(F.first("mean_close")))
+    return pivot.orderBy("month")
+
+
 def monthly_history(bars: DataFrame, symbols=None) -> DataFrame:
     """Stored rows relabelled by month (``yyyy-MM``) for the given symbols.
 

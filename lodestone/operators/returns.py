@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions import round_half_even, shortest_decimal_text
 from lodestone.operators.joins import spread_join
+from lodestone.operators import panel as panels
 from lodestone.operators.panel import BENCHMARK, MEMBER
 from lodestone.operators.prices import ANALYSIS_START
 
@@ -110,3 +111,33 @@ def basket_returns(bars: DataFrame, request_syms: DataFrame, start: str = ANALYS
     change = (F.try_divide(F.col("mean_close"), F.lag("mean_close").over(series)) - F.lit(1.0)) \
         * F.lit(100.0)
     return means.select("request_id", "date", "mean_close", change.alias("returns_percentage"))
+
+
+RETURN_FORMATS = ("absolute", "percentage", "cumulative_percentage")
+
+
+def symbol_returns(bars: DataFrame, symbols, interval: str = "1d",
+                   return_format: str = "absolute", start: str = ANALYSIS_START) -> DataFrame:
+    """Closes of a symbol list from ``start`` in one of three formats, long form.
+
+    'absolute' gives the closes, 'percentage' the fractional period returns of
+    the shared-calendar panel (incomplete symbols dropped), and
+    'cumulative_percentage' those returns compounded as percents.  Symbols are
+    upper-cased and matched with an ``isin`` predicate.
+    """
+    if return_format not in RETURN_FORMATS:
+        raise ValueError(f"return_format must be one of {RETURN_FORMATS}, not {return_format!r}")
+    if interval not in ("1d", "1mo"):
+        raise ValueError(f"interval must be '1d' or '1mo', not {interval!r}")
+    wanted_symbols = sorted({s.strip().upper() for s in symbols if s and s.strip()})
+    chosen = bars.where(F.col("symbol").isin(wanted_symbols))
+    wanted = (chosen.select("symbol").distinct()
+              .select(F.lit(0).cast("bigint").alias("request_id"), F.lit(MEMBER).alias("role"),
+                      "symbol", F.lit(interval).alias("interval")))
+    series = panels.request_series(chosen, wanted, start)
+    if return_format == "absolute":
+        return series.select("symbol", "date", "close")
+    kept = panels.kept_returns(panels.returns_panel(series))
+    if return_format == "percentage":
+        return kept.select("symbol", "date", "ret")
+    return cumulative_returns(kept).select("symbol", "date", "cum")

@@ -18,6 +18,23 @@ from pyspark.sql import functions as F
 from lodestone.session import fresh_location
 
 
+# Layouts of the stored tables, as Spark DDL.
+STORED_TABLE_DDL = {
+    "price_bars": "id STRING, date DATE, symbol STRING, price_open DOUBLE, price_low DOUBLE, "
+                  "price_high DOUBLE, price_close DOUBLE, price_adjclose DOUBLE, volume DOUBLE, "
+                  "_ts TIMESTAMP",
+    "contracts": "id STRING, conid BIGINT, symbol STRING, name STRING, chinese_name STRING, "
+                 "asset_class STRING, exchange STRING, is_us BOOLEAN, _ts TIMESTAMP",
+    "index_members": "id STRING, symbol STRING, security STRING, sec_filings STRING, "
+                     "gics_sector STRING, gics_sub_industry STRING, headquarters_location STRING, "
+                     "date_added STRING, date_first_added STRING, cik STRING, founded STRING, "
+                     "_ts TIMESTAMP",
+    "factors": "id STRING, date DATE, mkt_rf DOUBLE, smb DOUBLE, hml DOUBLE, rmw DOUBLE, "
+               "cma DOUBLE, rf DOUBLE, _ts TIMESTAMP",
+    "symbols": "symbol STRING, source STRING, _ts TIMESTAMP",
+}
+
+
 class TableStore:
     """A folder of stored tables, one Parquet folder per table."""
 
@@ -38,13 +55,17 @@ class TableStore:
         jsc = self.spark.sparkContext._jsc
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(jsc.hadoopConfiguration())
-        return fs.exists(p) and len(fs.globStatus(
-            jvm.org.apache.hadoop.fs.Path(self.path(name) + "/*.parquet"))) > 0
+        if not fs.exists(p):
+            return False
+        marker = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
+        files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/*.parquet"))
+        return fs.exists(marker) or len(files) > 0
 
     def read(self, name: str, schema=None) -> DataFrame:
         """The whole stored table; an absent table reads as empty with ``schema``."""
         if self.exists(name):
-            return self.spark.read.parquet(self.path(name))
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.parquet(self.path(name))
         if schema is None:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
@@ -54,11 +75,37 @@ class TableStore:
         df = self.read(name)
         return df.limit(limit) if limit else df
 
-    def append(self, name: str, rows: DataFrame, batch_ts=None) -> None:
-        """Append rows as they are; ``batch_ts`` stamps every row's ``_ts`` with one load time."""
+    def append(self, name: str, rows: DataFrame, batch_ts=None, mode: str = "append") -> None:
+        """Write rows to a table: ``mode`` is 'append' (default), 'replace' (the table
+        becomes exactly these rows) or 'fail' (error if the table exists).
+        ``batch_ts`` stamps every row's ``_ts`` with one load time."""
+        modes = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+        if mode not in modes:
+            raise ValueError(f"mode must be one of {sorted(modes)}, not {mode!r}")
         if batch_ts is not None:
             rows = rows.withColumn("_ts", F.lit(batch_ts).cast("timestamp"))
-        rows.write.mode("append").parquet(self.path(name))
+        rows.write.mode(modes[mode]).parquet(self.path(name))
+
+    def create_tables(self, schemas: dict | None = None) -> list[str]:
+        """Create each named table (by default every stored table), empty with its
+        schema, unless it exists; returns the names created."""
+        schemas = schemas or STORED_TABLE_DDL
+        created = []
+        for name, schema in schemas.items():
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+                created.append(name)
+        return created
+
+    def list_tables(self) -> list[str]:
+        """Names of the stored tables under the root."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(root)
+                      if st.isDirectory() and self.exists(st.getPath().getName()))
 
     def append_new(self, name: str, rows: DataFrame, key) -> None:
         """Append only rows whose ``key`` is not stored yet.
