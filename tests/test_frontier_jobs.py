@@ -145,3 +145,10 @@ def test_non_positive_definite_is_reported(spark):
                               "request_id long, cov array<double>, k int")
     bad = [r["request_id"] for r in scenarios.not_positive_definite(scenarios.factored(m)).collect()]
     assert bad == [1]
+
+
+def test_single_observation_covariance_is_null(spark):
+    kept = spark.createDataFrame([(1, "A", dt.date(2020, 1, 2), 0.1), (1, "B", dt.date(2020, 1, 2), 0.2)],
+                                 "request_id long, symbol string, date date, ret double")
+    got = allocation.covariance_matrix(kept).collect()
+    assert len(got) == 4 and all(r["covariance"] is None for r in got)
