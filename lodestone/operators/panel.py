@@ -134,6 +134,40 @@ def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
         .when(F.col("_broken") == 1, F.lit("zero_price")).alias("reason"))
 
 
+def single_calendar_panel(closes: DataFrame) -> DataFrame:
+    """The gap-filled panel of one group of many symbols: ``(symbol, date, close,
+    filled, ret, is_first)``.
+
+    With one group (a whole holdings book) the per-request layout would put
+    every symbol in one task.  Here the calendar, one row per distinct date and
+    so bounded by the length of the history, is indexed once and broadcast,
+    and every window runs per symbol: gap rows are generated from each close up
+    to the symbol's next one and get their dates back from the calendar index.
+    """
+    calendar = (closes.select("date").distinct()
+                .withColumn("_idx", F.row_number().over(Window.orderBy("date")))
+                .withColumn("_ncal", F.count(F.lit(1)).over(Window.partitionBy())))
+    own = Window.partitionBy("symbol").orderBy("date")
+    x = (closes.join(F.broadcast(calendar), "date")
+         .withColumn("_next", F.lead("_idx").over(own))
+         .withColumn("_prev_close", F.lag("close").over(own))
+         .withColumn("_own_first", F.row_number().over(own) == 1))
+    first_j = F.when(F.col("_own_first"), F.lit(1)).otherwise(F.col("_idx"))
+    last_j = F.coalesce(F.col("_next") - 1, F.col("_ncal"))
+    x = x.withColumn("_j", F.explode(F.sequence(first_j, last_j)))
+    real = F.col("_j") == F.col("_idx")
+    filled = F.when(F.col("_j") >= F.col("_idx"), F.col("close"))
+    prev_filled = (F.when(F.col("_j") > F.col("_idx"), F.col("close"))
+                   .when(real, F.col("_prev_close")))
+    is_first = F.col("_j") == 1
+    ret = F.when(~is_first, F.try_divide(filled, prev_filled) - F.lit(1.0))
+    rows = x.select("symbol", "_j", F.when(real, F.col("close")).alias("close"),
+                    filled.alias("filled"), ret.alias("ret"), is_first.alias("is_first"))
+    dates = calendar.select(F.col("_idx").alias("_j"), "date")
+    return (rows.join(F.broadcast(dates), "_j")
+            .select("symbol", "date", "close", "filled", "ret", "is_first"))
+
+
 def kept_returns(panel: DataFrame, role: str = MEMBER) -> DataFrame:
     """Returns of the kept symbols of one role on every calendar date but the first."""
     return (panel.where((F.col("role") == role) & F.col("kept") & ~F.col("is_first"))
