@@ -87,3 +87,30 @@ def test_attach_and_side_by_side_row_counts(spark):
     p = panel.returns_panel(closes)
     assert returns.curves_side_by_side(p).count() == 3
     assert returns.attach_benchmark(p).count() == 2
+
+
+def test_zero_price_and_empty_requests(spark):
+    """A zero close before the last date drops the symbol; one on the last date does not."""
+    from lodestone.operators import prices
+    d = [dt.date(2020, 1, i) for i in (2, 3, 6, 7)]
+    rows = [(1, "member", "AAA", d[0], 1.0), (1, "member", "AAA", d[1], 0.0),
+            (1, "member", "AAA", d[3], 2.0), (1, "member", "BBB", d[0], 1.0),
+            (1, "member", "BBB", d[1], 1.1), (1, "member", "BBB", d[2], 1.2),
+            (1, "member", "BBB", d[3], 0.0)]
+    closes = spark.createDataFrame(rows, "request_id long, role string, symbol string, "
+                                   "date date, close double")
+    p = panel.returns_panel(closes)
+    assert [tuple(r) for r in panel.dropped_symbols(p).collect()] == [(1, "AAA", "zero_price")]
+    kept = {(r["symbol"], r["date"]): r["ret"] for r in panel.kept_returns(p).collect()}
+    assert round(kept[("BBB", d[3])], 9) == -1.0
+    # Made-up requests: an empty list, unknown and padded lower-case symbols.
+    reqs = spark.createDataFrame(
+        [(7, "portfolio_analysis", [], None, "1d"), (8, "portfolio_analysis", [" bbb", "NOPE"], None, "1d")],
+        "request_id long, page string, symbols array<string>, benchmark string, interval string")
+    bars = prices.stored_bars(spark.createDataFrame(
+        [(d[0], 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, "BBB", dt.datetime(2020, 2, 1)),
+         (d[1], 1.0, 1.0, 1.0, 2.0, 2.0, 1.0, "BBB", dt.datetime(2020, 2, 1))],
+        "date date, open double, high double, low double, close double, adjclose double, "
+        "volume double, ticker string, loaded_at timestamp"))
+    got = panel.kept_returns(panel.request_panel(bars, reqs, start="2020-01-01")).collect()
+    assert [(r["request_id"], r["symbol"], r["ret"]) for r in got] == [(8, "BBB", 1.0)]
