@@ -74,6 +74,19 @@ def price_load_restart(spark: SparkSession, base_dir: str, cut: str = "2021-01-0
     return store.read(PRICE_TABLE)
 
 
+def symbol_universe(lists: dict, listed_at) -> DataFrame:
+    """Ticker lists landed one DataFrame per source (a ``symbol`` column each),
+    tagged with their source and one load time and stacked with ``UNION ALL``:
+    no deduplication, as the stored symbols table keeps every load."""
+    frames = [df.select("symbol", F.lit(source).alias("source"),
+                        F.lit(listed_at).cast("timestamp").alias("_ts"))
+              for source, df in lists.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def load_symbol_lists(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Append the landed ticker lists, as they are, to the symbols table and
     return the whole stored table (no deduplication, as the lists are kept)."""

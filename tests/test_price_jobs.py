@@ -100,3 +100,11 @@ def test_dedup_keeps_unique_keys_and_is_idempotent(spark, tiny_dir):
     assert once.count() == twice.count() == once.select("id").distinct().count()
     normalized = market.normalize_bars(spark, tiny_dir).where(F.col("id").isNotNull())
     assert once.count() == normalized.select("id").distinct().count()
+
+
+def test_symbol_universe_stacks_sources_without_dedup(spark):
+    lists = {"sp500": spark.createDataFrame([("AAA",), ("BBB",)], "symbol string"),
+             "dow": spark.createDataFrame([("AAA",)], "symbol string")}
+    got = market.symbol_universe(lists, dt.datetime(2020, 1, 1)).collect()
+    assert sorted((r["symbol"], r["source"]) for r in got) == [("AAA", "dow"), ("AAA", "sp500"),
+                                                               ("BBB", "sp500")]
