@@ -201,12 +201,12 @@ WITH valid AS (
 )
 SELECT md5(symbol || strftime(date, '%Y-%m-%d') || 'T00:00:00') AS id, date, symbol,
        open AS price_open, low AS price_low, high AS price_high, close AS price_close,
-       adjclose AS price_adjclose, volume, loaded_at AS _ts
+       adjclose AS price_adjclose, volume, timezone('UTC', loaded_at) AS _ts
 FROM ranked WHERE rn = 1
 """
 
 BAR_REJECTS_SQL = """
-SELECT date, ticker, loaded_at, reason FROM (
+SELECT date, ticker, timezone('UTC', loaded_at) AS loaded_at, reason FROM (
   SELECT date, ticker, loaded_at,
     CASE WHEN ticker IS NULL OR trim(ticker) = '' THEN 'blank_symbol'
          WHEN date IS NULL OR open IS NULL OR isnan(open) OR high IS NULL OR isnan(high)
@@ -224,7 +224,7 @@ SELECT md5(ticker || strftime(date, '%Y-%m-%d') || 'T00:00:00') AS id, date, tic
        CASE WHEN isnan(close) THEN NULL ELSE close END AS price_close,
        CASE WHEN isnan(adjclose) THEN NULL ELSE adjclose END AS price_adjclose,
        CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-       loaded_at AS _ts
+       timezone('UTC', loaded_at) AS _ts
 FROM vendor_bars
 """
 
@@ -291,7 +291,7 @@ WHERE symbol NOT IN (SELECT symbol FROM ({STORED_BARS_SQL}))
 GROUP BY symbol
 """
 
-SYMBOL_LISTS_SQL = "SELECT symbol, source, listed_at AS _ts FROM ticker_lists"
+SYMBOL_LISTS_SQL = "SELECT symbol, source, timezone('UTC', listed_at) AS _ts FROM ticker_lists"
 
 CLOSE_ROUNDTRIP_SQL = f"""
 SELECT symbol, date, price_close AS close FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01'
