@@ -74,7 +74,7 @@ def basket_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return returns.basket_returns(stored_bars(spark, base_dir), panels.request_symbols(reqs))
 
 
-# ---- reference SQL ----------------------------------------------------------
+# ---- equivalent SQL ----------------------------------------------------------
 # Plain SQL statements of what the jobs above return, over the landed tables
 # registered as views under their own names; the tests run them in DuckDB.
 

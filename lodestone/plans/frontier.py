@@ -132,7 +132,7 @@ def scenario_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.final_value_quantiles(scenario_values(spark, base_dir))
 
 
-# ---- reference SQL ----------------------------------------------------------
+# ---- equivalent SQL ----------------------------------------------------------
 # Brute-force statements of the same results over the landed tables (weights
 # in long form and the quadratic form as a join over symbol pairs), run in
 # DuckDB by the tests.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.operators import reference_data as ref
+from lodestone.operators import instruments as ref
 from lodestone.operators.prices import month_end_closes
 from lodestone.plans.market import stored_bars
 from lodestone.sources.html_tables import table_cells
@@ -93,7 +93,7 @@ def sector_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return ref.sector_returns(sectors, month_end_closes(stored_bars(spark, base_dir)))
 
 
-# ---- reference SQL ----------------------------------------------------------
+# ---- equivalent SQL ----------------------------------------------------------
 # Plain SQL statement of the broker-bar flattening over the landed table, run
 # in DuckDB by the tests.
 

@@ -181,7 +181,7 @@ def price_csv_roundtrip(spark: SparkSession, base_dir: str, folder: str | None =
     return read_close_panel(spark, folder)
 
 
-# ---- reference SQL ----------------------------------------------------------
+# ---- equivalent SQL ----------------------------------------------------------
 # Plain SQL statements of what the jobs above return, over the landed tables
 # registered as views under their own names.  The tests run them in DuckDB and
 # compare results with the Spark jobs.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.plans import factors, market, reference_data
+from lodestone.plans import factors, market, instruments
 from lodestone.sources.landed import TICKER_LISTS, read_landed
 
 DEFAULT_QUERY = """
@@ -28,8 +28,8 @@ def register_stored_tables(spark: SparkSession, base_dir: str) -> list[str]:
     """Register the stored tables derived from ``base_dir`` as temporary views."""
     views = {
         market.PRICE_TABLE: market.stored_bars(spark, base_dir),
-        reference_data.CONTRACT_TABLE: reference_data.stored_contracts(spark, base_dir),
-        reference_data.MEMBER_TABLE: reference_data.stored_index_members(spark, base_dir),
+        instruments.CONTRACT_TABLE: instruments.stored_contracts(spark, base_dir),
+        instruments.MEMBER_TABLE: instruments.stored_index_members(spark, base_dir),
         factors.FACTOR_TABLE: factors.stored_factors(spark, base_dir),
         market.SYMBOL_TABLE: read_landed(spark, base_dir, TICKER_LISTS).select(
             "symbol", "source", F.col("listed_at").alias("_ts")),

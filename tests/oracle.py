@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with a reference SQL statement run in DuckDB."""
+"""Compare a Spark job's result with a equivalent SQL statement run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Frontier jobs against brute-force reference SQL, worked cases and properties."""
+"""Frontier jobs against brute-force equivalent SQL, worked cases and properties."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     small_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, small_dir), duckdb_result(small_dir, sql), rel=1e-7, abs_tol=1e-10)
 

@@ -1,4 +1,4 @@
-"""Holdings jobs against reference SQL and the hand-worked edge cases."""
+"""Holdings jobs against equivalent SQL and the hand-worked edge cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same_rows(job(spark, base), duckdb_result(base, sql), rel=1e-9, abs_tol=1e-9)
 

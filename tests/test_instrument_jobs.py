@@ -1,4 +1,4 @@
-"""Contracts, broker bars and index pages: reference SQL, brute force and edge cases."""
+"""Contracts, broker bars and index pages: equivalent SQL, brute force and edge cases."""
 
 from __future__ import annotations
 
@@ -9,14 +9,14 @@ import json
 import duckdb
 import pytest
 
-from lodestone.operators import reference_data as ref
-from lodestone.plans import reference_data as jobs
+from lodestone.operators import instruments as ref
+from lodestone.plans import instruments as jobs
 from lodestone.sources.html_tables import first_table, table_cells
 from tests.oracle import assert_same_rows, duckdb_result
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_broker_bars_match_reference_sql(spark, data_root, folder):
+def test_broker_bars_match_equivalent_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     assert_same_rows(jobs.flatten_broker_bars(spark, base), duckdb_result(base, jobs.BROKER_BARS_SQL))
 

@@ -1,4 +1,4 @@
-"""Price-bar jobs against their reference SQL, plus hand-made edge cases."""
+"""Price-bar jobs against their equivalent SQL, plus hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     small_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, small_dir), duckdb_result(small_dir, sql))
 

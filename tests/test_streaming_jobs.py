@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodestone.operators import prices
-from lodestone.operators import reference_data as ref
-from lodestone.plans import market, reference_data
+from lodestone.operators import instruments as ref
+from lodestone.plans import market, instruments
 from lodestone.streaming.loads import ContractStream, PriceStream, read_stream
 
 
@@ -55,7 +55,7 @@ def test_contract_stream_equals_batch_load(spark, small_dir):
     load = ContractStream(tempfile.mkdtemp(prefix="contract-stream-"))
     load.run_available(read_stream(spark, landing, max_files_per_trigger=1))
     assert _same(load.stored_contracts(spark),
-                 reference_data.stored_contracts(spark, small_dir).select(*ref.CONTRACT_COLUMNS))
+                 instruments.stored_contracts(spark, small_dir).select(*ref.CONTRACT_COLUMNS))
 
 
 @pytest.mark.parametrize("job", ["stream_price_load", "stream_monthly_bars"])
