@@ -23,9 +23,10 @@ FRONTIER = panels.FRONTIER_PAGE
 class FrontierInputs:
     """The frontier requests, their kept returns and their moments rows.
 
-    The moments (one small row per request) are checkpointed the first time
-    they are needed, so scoring, the best-candidate pick and the scenarios of
-    one job all read them without recomputing the returns panel.
+    The moments and the best-Sharpe picks (one small row per request each) are
+    checkpointed the first time they are needed, so scoring, picks, allocation
+    tables and scenarios of one job read them without recomputing the returns
+    panel or rescoring the candidates.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -33,6 +34,7 @@ class FrontierInputs:
         self.panel = panels.request_panel(stored_bars(spark, base_dir), self.requests)
         self.kept = panels.kept_returns(self.panel)
         self._moments = None
+        self._best = None
 
     @property
     def moments(self) -> DataFrame:
@@ -44,7 +46,11 @@ class FrontierInputs:
         return allocation.scored_candidates(self.moments)
 
     def best(self) -> DataFrame:
-        return allocation.best_sharpe(self.scored())
+        """The best-Sharpe candidate of each request (one row per request),
+        checkpointed because allocation, metrics and scenarios all read it."""
+        if self._best is None:
+            self._best = materialize(allocation.best_sharpe(self.scored()))
+        return self._best
 
     def best_weights(self) -> DataFrame:
         return allocation.best_weights(self.best(), self.moments)
@@ -98,7 +104,7 @@ def efficient_frontier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs = FrontierInputs(spark, base_dir)
     best = inputs.best()
-    alloc = allocation.allocation_table(allocation.best_weights(best, inputs.moments))
+    alloc = allocation.allocation_table(inputs.best_weights())
     metrics = (allocation.metrics_table(best).groupBy("request_id").pivot(
         "metric", ["portfolio_return", "portfolio_std_dev", "sharpe_ratio"]).agg(F.first("value")))
     return alloc.join(metrics, "request_id").select(

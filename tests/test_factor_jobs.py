@@ -8,7 +8,6 @@ import math
 import zipfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lodestone.functions import student_t
