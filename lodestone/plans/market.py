@@ -41,15 +41,25 @@ def listed_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- loads -----------------------------------------------------------------
 
 def load_price_bars_into(store: TableStore, vendor: DataFrame) -> None:
-    """Validate, key and deduplicate landed bars, then append the new ids."""
-    store.append_new(PRICE_TABLE, prices.stored_bars(vendor), "id")
+    """Validate, key and deduplicate landed bars, then append the new ids.
+
+    The stored table is laid out by year of the bar date, so readers with a
+    date filter prune whole folders.
+    """
+    rows = prices.stored_bars(vendor).withColumn("year", F.year("date"))
+    store.append_new(PRICE_TABLE, rows, "id", partition_by=("year",))
+
+
+def read_price_table(store: TableStore) -> DataFrame:
+    """The stored price table in its column order (without the layout column)."""
+    return store.read(PRICE_TABLE).select(*prices.STORED_COLUMNS)
 
 
 def load_price_bars(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load every landed vendor bar into the price table and return the stored table."""
     store = store or TableStore.fresh(spark, "price-load")
     load_price_bars_into(store, vendor_bars(spark, base_dir))
-    return store.read(PRICE_TABLE)
+    return read_price_table(store)
 
 
 def bar_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +81,7 @@ def price_load_restart(spark: SparkSession, base_dir: str, cut: str = "2021-01-0
     cut_ts = F.lit(dt.datetime.fromisoformat(cut).replace(tzinfo=dt.timezone.utc))
     load_price_bars_into(store, vendor.where(F.col("loaded_at") <= cut_ts))
     load_price_bars_into(store, vendor)
-    return store.read(PRICE_TABLE)
+    return read_price_table(store)
 
 
 def symbol_universe(lists: dict, listed_at) -> DataFrame:

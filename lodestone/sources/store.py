@@ -51,18 +51,24 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table holds data: any Parquet file under its folder."""
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = p.getFileSystem(jsc.hadoopConfiguration())
         if not fs.exists(p):
             return False
-        marker = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/*.parquet"))
-        return fs.exists(marker) or len(files) > 0
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
 
     def read(self, name: str, schema=None) -> DataFrame:
-        """The whole stored table; an absent table reads as empty with ``schema``."""
+        """The whole stored table; an absent or empty table reads as empty with
+        ``schema`` (by default the table's declared layout)."""
+        if schema is None and not self.exists(name) and name in STORED_TABLE_DDL:
+            schema = STORED_TABLE_DDL[name]
         if self.exists(name):
             reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
             return reader.parquet(self.path(name))
@@ -107,15 +113,20 @@ class TableStore:
         return sorted(st.getPath().getName() for st in fs.listStatus(root)
                       if st.isDirectory() and self.exists(st.getPath().getName()))
 
-    def append_new(self, name: str, rows: DataFrame, key) -> None:
+    def append_new(self, name: str, rows: DataFrame, key, partition_by=None) -> None:
         """Append only rows whose ``key`` is not stored yet.
 
         ``rows`` must already hold one row per key.  The anti join against the
         stored keys is a shuffle on the key; both sides are partitioned by it,
         so it scales with the table rather than with any single task.
+        ``partition_by`` names columns to lay the table out by (for example a
+        year, so that readers filtering on dates skip whole folders).
         """
         keys = [key] if isinstance(key, str) else list(key)
         if self.exists(name):
             stored = self.spark.read.parquet(self.path(name)).select(*keys)
             rows = rows.join(stored, keys, "left_anti")
-        rows.write.mode("append").parquet(self.path(name))
+        writer = rows.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
