@@ -56,6 +56,15 @@ def bar_rejects(vendor_bars: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def reject_summary(vendor_bars: DataFrame) -> DataFrame:
+    """Rejected landed bars counted per cleaned symbol and reason, with the
+    date range they cover: the load's failure report per symbol."""
+    rejects = bar_rejects(vendor_bars).withColumn("symbol", clean_symbol("ticker"))
+    return (rejects.groupBy("symbol", "reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
+                 F.max("date").alias("last_date")))
+
+
 def valid_bars(vendor_bars: DataFrame) -> DataFrame:
     """Landed bars that pass validation, with the cleaned symbol."""
     return (vendor_bars

@@ -75,6 +75,12 @@ def load_index_members(spark: SparkSession, base_dir: str,
     return store.read(MEMBER_TABLE).select(*ref.MEMBER_COLUMNS)
 
 
+def quarantined_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member rows of complete pages that lack a symbol or a security."""
+    pages = index_pages(spark, base_dir)
+    return ref.rejected_members(ref.member_candidates(table_cells(pages), pages))
+
+
 def quarantined_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = index_pages(spark, base_dir)
     return ref.broken_pages(table_cells(pages), pages)

@@ -67,6 +67,11 @@ def bar_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.bar_rejects(vendor_bars(spark, base_dir))
 
 
+def bar_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected landed bars per symbol and reason, with counts and date range."""
+    return prices.reject_summary(vendor_bars(spark, base_dir))
+
+
 def price_load_restart(spark: SparkSession, base_dir: str, cut: str = "2021-01-01 00:00:00",
                        store: TableStore | None = None) -> DataFrame:
     """A load stopped after the bars landed by ``cut`` (UTC), then rerun over all bars.

@@ -73,3 +73,11 @@ def test_nested_values_survive_the_checked_read(spark, small_dir):
     assert acc.schema["parent"].dataType.simpleString().startswith("struct<mmc:array<string>")
     assert pos.where(F.size("conExchMap") >= 0).count() == pos.where(
         F.col("conExchMap").isNotNull()).count()
+
+
+def test_raw_values_when_not_normalized(spark):
+    pos = _positions(spark, [("U1", 1, "AAA", 100.0, "x"), ("U1", 2, "BBB", -100.0, "x")])
+    weights, errors = holdings.position_weights(
+        holdings.account_positions(pos, _accounts(spark, ["U1"])), normalize=False)
+    assert {r["ticker"]: r["weight"] for r in weights.collect()} == {"AAA": 100.0, "BBB": -100.0}
+    assert errors.count() == 0

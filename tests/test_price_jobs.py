@@ -108,3 +108,10 @@ def test_symbol_universe_stacks_sources_without_dedup(spark):
     got = market.symbol_universe(lists, dt.datetime(2020, 1, 1)).collect()
     assert sorted((r["symbol"], r["source"]) for r in got) == [("AAA", "dow"), ("AAA", "sp500"),
                                                                ("BBB", "sp500")]
+
+
+def test_reject_summary_counts_every_reject(spark, data_root):
+    base = f"{data_root}/odd"
+    summary = market.bar_reject_summary(spark, base)
+    total = summary.agg(F.sum("rows")).first()[0] or 0
+    assert total == market.bar_rejects(spark, base).count()
