@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.operators import panel as panels
 from lodestone.operators import returns
-from lodestone.plans.market import STORED_BARS_SQL, stored_bars
+from lodestone.plans.market import (
+    STORED_BARS_SQL,
+    load_price_bars_into,
+    read_price_table,
+    stored_bars,
+    vendor_bars,
+)
+from lodestone.sources.store import TableStore
 from lodestone.sources.landed import ANALYSIS_REQUESTS, read_landed
 
 PORTFOLIO = panels.PORTFOLIO_PAGE
@@ -54,11 +61,21 @@ def benchmark_curve(spark: SparkSession, base_dir: str, scale: float = 1.0) -> D
     return returns.benchmark_curve(panels.returns_panel(series), scale)
 
 
-def portfolio_benchmark_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+def portfolio_benchmark_curves(spark: SparkSession, base_dir: str,
+                               outputs: TableStore | None = None) -> DataFrame:
     """Dashboard job: every request's portfolio and benchmark curves on all dates
-    either has, from one panel holding both.  The dropped symbols come from
-    :func:`drop_incomplete_symbols`."""
-    return returns.curves_side_by_side(request_panel(spark, base_dir, PORTFOLIO, True))
+    either has, from one panel holding both.
+
+    The landed bars are loaded first (into the price table of ``outputs``) and
+    the analysis reads the stored table; the symbols each panel drops are
+    delivered beside the curves as ``dropped_symbols``.
+    """
+    outputs = outputs or TableStore.fresh(spark, "curves-report")
+    load_price_bars_into(outputs, vendor_bars(spark, base_dir))
+    bars = read_price_table(outputs)
+    panel = panels.request_panel(bars, analysis_requests(spark, base_dir), PORTFOLIO, True)
+    outputs.deliver("dropped_symbols", panels.dropped_symbols(panel))
+    return returns.curves_side_by_side(panel)
 
 
 def attach_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:

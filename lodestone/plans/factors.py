@@ -107,10 +107,18 @@ def significant_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression.significant_terms(factor_regression(spark, base_dir))
 
 
-def factor_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dashboard job: the regression table with significance flags.  The curves
-    and the mean-return label come from ``portfolio_benchmark_curves`` and
-    ``geometric_mean_return`` over the same requests."""
+def factor_regression_report(spark: SparkSession, base_dir: str,
+                             outputs: TableStore | None = None) -> DataFrame:
+    """Dashboard job: the regression table with significance flags.
+
+    Beside it, the job delivers to ``outputs`` each request's portfolio and
+    benchmark curves (``curves``) and its mean-return label (``labels``).
+    """
+    from lodestone.plans.analysis import geometric_mean_return, portfolio_benchmark_curves
+    outputs = outputs or TableStore.fresh(spark, "factor-report")
+    curves = outputs.deliver("curves", portfolio_benchmark_curves(spark, base_dir, outputs))
+    outputs.deliver("labels", returns.geometric_mean_return(
+        curves.where(F.col("portfolio").isNotNull()).select("request_id", "date", "portfolio")))
     return regression.with_significance(factor_regression(spark, base_dir))
 
 

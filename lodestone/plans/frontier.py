@@ -16,6 +16,7 @@ from lodestone.operators import panel as panels
 from lodestone.plans.analysis import SIMPLE_RETURNS_SQL, analysis_requests
 from lodestone.plans.market import stored_bars
 from lodestone.session import materialize
+from lodestone.sources.store import TableStore
 
 FRONTIER = panels.FRONTIER_PAGE
 
@@ -95,16 +96,22 @@ def optimal_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return allocation.metrics_table(FrontierInputs(spark, base_dir).best())
 
 
-def efficient_frontier_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def efficient_frontier_report(spark: SparkSession, base_dir: str,
+                              outputs: TableStore | None = None) -> DataFrame:
     """Dashboard job: the best-Sharpe allocation per asset with its rounded metrics.
 
-    The scored cloud, the extreme picks and the metrics table are available
-    from :func:`efficient_frontier`, :func:`frontier_extremes` and
-    :func:`optimal_metrics` over the same inputs.
+    Beside it, the job delivers to ``outputs`` the scored candidate cloud
+    (``cloud``), the highest-return and lowest-volatility picks (``extremes``)
+    and the metrics table (``metrics``).  The cloud is written once and the
+    picks are read from it, so candidates are scored a single time.
     """
     inputs = FrontierInputs(spark, base_dir)
-    best = inputs.best()
-    alloc = allocation.allocation_table(inputs.best_weights())
+    outputs = outputs or TableStore.fresh(spark, "frontier-report")
+    cloud = outputs.deliver("cloud", inputs.scored().select(*allocation.METRICS))
+    outputs.deliver("extremes", allocation.extremes(cloud))
+    best = materialize(allocation.best_sharpe(cloud))
+    outputs.deliver("metrics", allocation.metrics_table(best))
+    alloc = allocation.allocation_table(allocation.best_weights(best, inputs.moments))
     metrics = (allocation.metrics_table(best).groupBy("request_id").pivot(
         "metric", ["portfolio_return", "portfolio_std_dev", "sharpe_ratio"]).agg(F.first("value")))
     return alloc.join(metrics, "request_id").select(

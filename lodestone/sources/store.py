@@ -113,6 +113,12 @@ class TableStore:
         return sorted(st.getPath().getName() for st in fs.listStatus(root)
                       if st.isDirectory() and self.exists(st.getPath().getName()))
 
+    def deliver(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a job's side table (replacing an earlier one of the same name)
+        and return it as read back from storage."""
+        self.append(name, rows, mode="replace")
+        return self.spark.read.parquet(self.path(name))
+
     def append_new(self, name: str, rows: DataFrame, key, partition_by=None) -> None:
         """Append only rows whose ``key`` is not stored yet.
 

@@ -61,3 +61,20 @@ def test_wide_mean_close_pivot(spark, tiny_dir):
     long = prices.monthly_mean_close(bars).where(F.col("symbol") == "VQX")
     assert wide.columns == ["month", "VQX"]
     assert wide.where(F.col("VQX").isNotNull()).count() == long.count()
+
+
+def test_report_jobs_deliver_their_side_tables(spark, small_dir):
+    from lodestone.plans import analysis, factors, frontier, holdings as holding_jobs
+    out = TableStore.fresh(spark, "reports")
+    curves = analysis.portfolio_benchmark_curves(spark, small_dir, out)
+    assert curves.count() > 0 and "dropped_symbols" in out.list_tables()
+    assert "price_bars" in out.list_tables()
+    factors.factor_regression_report(spark, small_dir, out).count()
+    labels = out.read("labels")
+    assert labels.count() == curves.where("portfolio IS NOT NULL").select("request_id").distinct().count()
+    holding_jobs.holdings_report(spark, small_dir, outputs=out).count()
+    assert out.read("holdings_returns").count() > 0
+    report = frontier.efficient_frontier_report(spark, small_dir, out)
+    assert report.count() > 0
+    assert {"cloud", "extremes", "metrics"} <= set(out.list_tables())
+    assert out.read("extremes").count() == 2 * out.read("metrics").select("request_id").distinct().count()
