@@ -67,13 +67,15 @@ def portfolio_benchmark_curves(spark: SparkSession, base_dir: str,
     either has, from one panel holding both.
 
     The landed bars are loaded first (into the price table of ``outputs``) and
-    the analysis reads the stored table; the symbols each panel drops are
-    delivered beside the curves as ``dropped_symbols``.
+    the analysis reads the stored table.  The returns panel is written once
+    (``panel``) and both the curves and the symbols each panel drops
+    (``dropped_symbols``, delivered beside the curves) are read from it.
     """
     outputs = outputs or TableStore.fresh(spark, "curves-report")
     load_price_bars_into(outputs, vendor_bars(spark, base_dir))
     bars = read_price_table(outputs)
-    panel = panels.request_panel(bars, analysis_requests(spark, base_dir), PORTFOLIO, True)
+    panel = outputs.deliver(
+        "panel", panels.request_panel(bars, analysis_requests(spark, base_dir), PORTFOLIO, True))
     outputs.deliver("dropped_symbols", panels.dropped_symbols(panel))
     return returns.curves_side_by_side(panel)
 

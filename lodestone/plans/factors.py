@@ -76,17 +76,20 @@ def cumulative_factors(spark: SparkSession, base_dir: str,
     return factors.cumulative_factors(monthly_factors(spark, base_dir), scale)
 
 
-def _monthly_portfolio_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+def _monthly_portfolio_curves(spark: SparkSession, base_dir: str,
+                              bars: DataFrame | None = None) -> DataFrame:
     reqs = analysis_requests(spark, base_dir, panels.PORTFOLIO_PAGE).where(
         F.col("interval") == "1mo")
-    return returns.portfolio_curve(panels.request_panel(stored_bars(spark, base_dir), reqs))
+    bars = bars if bars is not None else stored_bars(spark, base_dir)
+    return returns.portfolio_curve(panels.request_panel(bars, reqs))
 
 
-def join_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+def join_factors(spark: SparkSession, base_dir: str, bars: DataFrame | None = None) -> DataFrame:
     """Each monthly request's portfolio curve next to the cumulative factors, on
     the months both have.  The factor side is one row per month, a small table
-    of fixed size, so it is broadcast."""
-    curves = _monthly_portfolio_curves(spark, base_dir)
+    of fixed size, so it is broadcast.  ``bars`` is an already stored price
+    table to use instead of deriving it from the landed bars."""
+    curves = _monthly_portfolio_curves(spark, base_dir, bars)
     cum = cumulative_factors(spark, base_dir)
     return (curves.join(F.broadcast(cum), "date")
             .select("request_id", "date", "portfolio", *factors.ANALYSIS_FACTORS))
@@ -119,7 +122,14 @@ def factor_regression_report(spark: SparkSession, base_dir: str,
     curves = outputs.deliver("curves", portfolio_benchmark_curves(spark, base_dir, outputs))
     outputs.deliver("labels", returns.geometric_mean_return(
         curves.where(F.col("portfolio").isNotNull()).select("request_id", "date", "portfolio")))
-    return regression.with_significance(factor_regression(spark, base_dir))
+    monthly = analysis_requests(spark, base_dir, panels.PORTFOLIO_PAGE).where(
+        F.col("interval") == "1mo").select("request_id")
+    panel = outputs.read("panel").join(monthly, "request_id", "left_semi")
+    curve = returns.portfolio_curve(panel)
+    joined = (curve.join(F.broadcast(cumulative_factors(spark, base_dir)), "date")
+              .select("request_id", "date", "portfolio", *factors.ANALYSIS_FACTORS))
+    return regression.with_significance(
+        regression.grouped_ols(joined, "request_id", "bigint"))
 
 
 def symbol_factor_exposures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,9 +69,11 @@ def test_report_jobs_deliver_their_side_tables(spark, small_dir):
     curves = analysis.portfolio_benchmark_curves(spark, small_dir, out)
     assert curves.count() > 0 and "dropped_symbols" in out.list_tables()
     assert "price_bars" in out.list_tables()
-    factors.factor_regression_report(spark, small_dir, out).count()
-    labels = out.read("labels")
-    assert labels.count() == curves.where("portfolio IS NOT NULL").select("request_id").distinct().count()
+    with_curves = curves.where("portfolio IS NOT NULL").select("request_id").distinct().count()
+    out = TableStore.fresh(spark, "reports")
+    fits = factors.factor_regression_report(spark, small_dir, out)
+    assert fits.count() == factors.factor_regression(spark, small_dir).count()
+    assert out.read("labels").count() == with_curves
     holding_jobs.holdings_report(spark, small_dir, outputs=out).count()
     assert out.read("holdings_returns").count() > 0
     report = frontier.efficient_frontier_report(spark, small_dir, out)
