@@ -79,3 +79,10 @@ def test_core_jobs_run_without_python(spark, tiny_dir):
     for job in jobs:
         plan = _plan(job(spark, tiny_dir))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_frontier_moments_are_read_from_the_checkpoint(spark, tiny_dir):
+    inputs = frontier.FrontierInputs(spark, tiny_dir)
+    plan = _plan(inputs.moments)
+    assert "vendor_bars" not in plan and "Window" not in plan
+    assert inputs.moments is inputs.moments
