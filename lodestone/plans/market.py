@@ -311,3 +311,9 @@ SYMBOL_LISTS_SQL = "SELECT symbol, source, timezone('UTC', listed_at) AS _ts FRO
 CLOSE_ROUNDTRIP_SQL = f"""
 SELECT symbol, date, price_close AS close FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01'
 """
+
+REJECT_SUMMARY_SQL = f"""
+SELECT upper(trim(ticker)) AS symbol, reason, count(*) AS rows, min(date) AS first_date,
+       max(date) AS last_date
+FROM ({BAR_REJECTS_SQL}) GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ CASES = [
     (market.scan_table, market.STORED_BARS_SQL),
     (market.price_load_restart, market.STORED_BARS_SQL),
     (market.bar_rejects, market.BAR_REJECTS_SQL),
+    (market.bar_reject_summary, market.REJECT_SUMMARY_SQL),
     (market.normalize_bars, market.NORMALIZED_BARS_SQL),
     (market.dedup_keep_first, market.FIRST_DELIVERY_SQL),
     (market.close_prices, market.DAILY_CLOSES_SQL),
