@@ -29,10 +29,8 @@ def without(df, *names: str):
 
 def extended(schema: StructType, **types: str) -> StructType:
     """The schema with more nullable fields of the given types."""
-    out = StructType(list(schema.fields))
-    for name, kind in types.items():
-        out = out.add(name, kind)
-    return out
+    more = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    return StructType([*schema.fields, *more.fields])
 
 
 def with_columns(source: pa.RecordBatch, **columns) -> pa.RecordBatch:
