@@ -61,3 +61,12 @@ def whole_groups(batches, key: str):
         held.append(rows.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def single_groups(batches, key: str):
+    """One table for each group of ``key``, from batches sorted by it."""
+    for table in whole_groups(batches, key):
+        keys = table.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield table.slice(first, end - first)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import whole_groups
+from lodestone.llm.arrow import single_groups
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
 
@@ -193,7 +193,7 @@ def nearest_vectors(vectors: DataFrame, is_query, vec_id: str = "vec_id", vector
     asked = queries.mapInArrow(visit, f"cell long, vec_id long, vector {kind}, leaf int, asks boolean")
 
     def compare(batches):
-        for group in whole_groups(batches, "cell"):
+        for group in single_groups(batches, "cell"):
             asks = group.column("asks").to_numpy()
             ids, data, own = group.column("vec_id").to_numpy(), matrix(group.column("vector")), group.column("leaf").to_numpy()
             if asks.any() and not asks.all():

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import whole_groups
+from lodestone.llm.arrow import single_groups
 from lodestone.session import fresh_location, materialize
 from lodestone.sources.landed import read_landed
 
@@ -165,7 +165,7 @@ def read_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame
 
     def search(batches):
         files, _ = fs.FileSystem.from_uri(folder)
-        for group in whole_groups(batches, "shard"):
+        for group in single_groups(batches, "shard"):
             shard = group.column("shard")[0].as_py()
             if shard < 0:
                 continue
