@@ -30,11 +30,13 @@ TARGETS = {CLEAN: 0.97, POOR: 0.03, TOXIC: 0.0}
 PASSES = 1.1
 #: Labelled documents that the classifier is fitted to, at most, and words it looks at.
 LABELLED_ROWS, FEATURES = 8_000, 2_000
+#: Least chi-square part of a word that tells domains apart; fewer are chance.
+TELLING = 15.0
 FIT_STEPS, MIX_STEPS = 300, 40
 #: Steps end when the totals are this near to the targets, or come no nearer by this part.
 TOLERANCE = 1e-3
 
-WORDS = re.compile(r"\w+|[^\w\s]+")
+WORDS = re.compile(r"\w+|[^\w\s]")
 SHOUTED, REPEATED = " shouted", " repeated"
 
 
@@ -75,8 +77,8 @@ class DomainModel:
         if words:
             counts = np.array([seen[w] for w in words])
             expected = counts.sum(axis=1, keepdims=True) * share
-            telling = ((counts - expected) ** 2 / np.maximum(expected, 1)).max(axis=1)
-            words = [words[k] for k in np.argsort(-telling, kind="stable")[:FEATURES]]
+            telling = ((counts - expected) ** 2 / np.maximum(expected, 0.1)).max(axis=1)
+            words = [words[k] for k in np.argsort(-telling, kind="stable")[:FEATURES] if telling[k] >= TELLING]
         self.columns = {w: k for k, w in enumerate(words)}
         table = np.stack([self._row(x) for x in marks])
         weights = np.zeros((table.shape[1], len(self.domains)), np.float32)

@@ -96,7 +96,8 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = FIT_ST
     wanted = histogram.astype(float).copy()
     wanted[0] = 0
     aim = wanted[patterns].sum(axis=1)
-    repeats = np.full(len(patterns), wanted.sum() / (3 * max(1, len(patterns))))
+    # Pairs are favoured from the start, as triples use up the short pieces that long ones need.
+    repeats = np.where(patterns[:, 0] == 0, 1.0, 1e-4) * wanted.mean()
     for _ in range(steps):
         made = np.bincount(patterns.ravel(), np.repeat(repeats, 3), len(wanted))
         made[0] = 0
