@@ -33,11 +33,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .select("file_id", "line_no", F.element_at("tok", 1).alias("period"), "tok"))
 
 
+#: Casting alone would also take "NaN", "inf", "1.5d" and "2f" for numbers.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def coerce_numeric(lines: DataFrame) -> DataFrame:
     """Data lines with tokens two to seven read as doubles; a token that is not a
     number, or is missing, becomes NULL rather than an error."""
     rows = data_lines(lines)
-    values = [F.expr(f"try_cast(try_element_at(tok, {i + 2}) AS double)").alias(name)
+    token = [F.expr(f"try_element_at(tok, {i + 2})") for i in range(len(FACTOR_COLUMNS))]
+    values = [F.when(token[i].rlike(DECIMAL_NUMBER), token[i].try_cast("double")).alias(name)
               for i, name in enumerate(FACTOR_COLUMNS)]
     return rows.select("file_id", F.col("line_no").cast("int").alias("line_no"), "period", *values)
 

@@ -15,12 +15,12 @@ from lodestone.plans import factors, market, instruments
 from lodestone.sources.landed import TICKER_LISTS, read_landed
 
 DEFAULT_QUERY = """
-SELECT b.symbol, count(*) AS bars, min(b.date) AS first_date, max(b.date) AS last_date,
-       max(c.conid) AS conid, max(m.gics_sector) AS gics_sector
-FROM price_bars b
-LEFT JOIN contracts c ON c.symbol = b.symbol
-LEFT JOIN index_members m ON upper(trim(m.symbol)) = b.symbol
-GROUP BY b.symbol
+SELECT b.symbol, b.bars, b.first_date, b.last_date, c.conid, m.gics_sector
+FROM (SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
+      FROM price_bars GROUP BY symbol) b
+LEFT JOIN (SELECT symbol, max(conid) AS conid FROM contracts GROUP BY symbol) c ON c.symbol = b.symbol
+LEFT JOIN (SELECT upper(trim(symbol)) AS symbol, max(gics_sector) AS gics_sector
+           FROM index_members GROUP BY upper(trim(symbol))) m ON m.symbol = b.symbol
 """
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,7 +24,8 @@ def _lines_of(body, member) -> tuple[list[str], str | None]:
     try:
         with zipfile.ZipFile(io.BytesIO(bytes(body))) as archive:
             text = archive.read(member).decode("latin-1")
-    except (zipfile.BadZipFile, KeyError, OSError, EOFError, ValueError, TypeError) as exc:
+    except (zipfile.BadZipFile, zlib.error, KeyError, OSError, EOFError, ValueError, TypeError,
+            RuntimeError) as exc:  # RuntimeError: encrypted or packed by an unknown method
         return [], f"unreadable_archive: {type(exc).__name__}"
     if text == "":
         return [], None
