@@ -60,25 +60,12 @@ class DomainModel:
         self.columns: dict[str, int] = {}
         self.weights = np.zeros((1, len(domains)))
 
-    def fit(self, marks: list[set[str]], labels: list[str]) -> DomainModel:
-        """Learn from each document's words and its domain; no rows leave all domains equal."""
+    def fit(self, marks: list[list[str]], labels: list[str], words: list[str]) -> DomainModel:
+        """Learn from which of the ``words`` each document has, and its domain; no rows leave all domains equal."""
         if not marks:
             return self
         truth = np.array([[x == d for d in self.domains] for x in labels], np.float32)
         share = truth.mean(axis=0)
-        seen: dict[str, np.ndarray] = {}
-        for words, row in zip(marks, truth):
-            for word in words:
-                if word in seen:
-                    seen[word] += row
-                else:
-                    seen[word] = row.copy()
-        words = sorted(w for w, n in seen.items() if n.sum() > 2)
-        if words:
-            counts = np.array([seen[w] for w in words])
-            expected = counts.sum(axis=1, keepdims=True) * share
-            telling = ((counts - expected) ** 2 / np.maximum(expected, 0.1)).max(axis=1)
-            words = [words[k] for k in np.argsort(-telling, kind="stable")[:FEATURES] if telling[k] >= TELLING]
         self.columns = {w: k for k, w in enumerate(words)}
         table = np.stack([self._row(x) for x in marks])
         weights = np.zeros((table.shape[1], len(self.domains)), np.float32)
@@ -91,7 +78,7 @@ class DomainModel:
         self.weights = weights
         return self
 
-    def _row(self, marks: set[str]) -> np.ndarray:
+    def _row(self, marks: list[str]) -> np.ndarray:
         row = np.zeros(len(self.columns) + 1, np.float32)
         row[[self.columns[w] for w in marks if w in self.columns]] = 1
         row[-1] = 1
@@ -123,10 +110,30 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], rows:
                                   pa.list_(pa.string())),
                 "domain": batch.column("domain")})
 
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
-             .mapInArrow(read, "words array<string>, domain string").collect())
+    marked = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
+                         .mapInArrow(read, "words array<string>, domain string"))
+    words = telling_words(marked, domains)
+    # Only the chosen words of each document leave Spark.
+    own = F.array_intersect("words", F.lit(words) if words else F.array().cast("array<string>"))
+    found = marked.select("domain", F.array_sort(own).alias("words")).collect()
     found.sort(key=lambda x: (x.domain, x.words))
-    return DomainModel(domains).fit([set(x.words) for x in found], [x.domain for x in found])
+    return DomainModel(domains).fit([x.words for x in found], [x.domain for x in found], words)
+
+
+def telling_words(marked: DataFrame, domains: list[str]) -> list[str]:
+    """The words whose documents are dealt over the domains least as chance would have it."""
+    counts = dict(marked.groupBy("domain").count().collect())
+    total = sum(counts.values())
+    if not total:
+        return []
+    of = [F.sum((F.col("domain") == d).cast("long")) for d in domains]
+    seen = marked.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), *(x.alias(f"n{k}") for k, x in enumerate(of)))
+    expected = [F.col("n") * (counts.get(d, 0) / total) for d in domains]
+    telling = F.greatest(*(F.pow(F.col(f"n{k}") - e, F.lit(2)) / F.greatest(e, F.lit(0.1))
+                           for k, e in enumerate(expected)))
+    return [x.word for x in seen.where("n > 2").withColumn("telling", telling)
+            .where(F.col("telling") >= TELLING).orderBy(F.desc("telling"), "word").limit(FEATURES).collect()]
 
 
 def add_posteriors(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
