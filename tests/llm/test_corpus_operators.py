@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -206,3 +207,20 @@ def test_empty_tables(docs, spark):
     assert not language.identify(none, language.learn_profiles(none)).count()
     assert not host_rules.apply_host_rules(none).count()
     assert not mixing.mix(none, spark.createDataFrame([], "doc_id long, domain string")).count()
+
+
+def test_fast_tokenizing_gives_the_same_ids():
+    from tokenizers import Tokenizer
+
+    with open(packing.default_tokenizer(), encoding="utf-8") as source:
+        rules = source.read()
+    assert packing.byte_ranks(json.loads(rules))
+    encode = packing.text_encoder(rules)
+    plain = Tokenizer.from_str(rules)
+    plain.encode_special_tokens = True
+    draw = np.random.default_rng(5)
+    signs = ["a", "It's", "'ll", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x0b", "12", "!?", "é",
+             "語", "<|endoftext|>", "\u0301", "\x00", "😀"]
+    texts = ["".join(draw.choice(signs, draw.integers(0, 14))) for _ in range(3000)]
+    for text in [*texts, " " * 300_000, "ab" * 100_000, "\n" * 5000 + "x"]:
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text[:99]
