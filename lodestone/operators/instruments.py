@@ -39,8 +39,13 @@ MEMBER_COLUMNS = ("id",) + tuple(MEMBER_HEADERS.values()) + ("_ts",)
 # ---- contracts ---------------------------------------------------------------
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Replies with the parsed body ``payload`` (NULL when the body is not a JSON object)."""
-    return replies.withColumn("payload", F.from_json("body", CONTRACT_BODY_SCHEMA))
+    """Replies with the parsed body ``payload`` (NULL when the body is not one valid JSON object).
+
+    The body is read as the only element of an array, so text after the object is noticed.
+    """
+    found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{CONTRACT_BODY_SCHEMA}>",
+                        {"allowSingleQuotes": "false"})
+    return replies.withColumn("payload", F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def unparsable_replies(parsed: DataFrame) -> DataFrame:
@@ -65,6 +70,12 @@ def flatten_contracts(parsed: DataFrame) -> DataFrame:
         F.col("c.exchange").alias("exchange"), F.col("c.isUS").alias("is_us"))
 
 
+def unreadable_contracts(flat: DataFrame) -> DataFrame:
+    """Listed contracts without a readable ``conid``, which cannot be keyed."""
+    return (flat.where(F.col("conid").isNull())
+            .select("reply_id", "key_pos", "entry_pos", "contract_pos", "symbol", F.lit("unreadable_conid").alias("reason")))
+
+
 def contract_candidates(flat: DataFrame) -> DataFrame:
     """Listed contracts keyed by the MD5 of the conid's decimal text, symbol cleaned."""
     return (flat.where(F.col("conid").isNotNull())

@@ -6,12 +6,9 @@ pair through the one task that holds the fund's key.  The input of that task
 is small (a few thousand bars plus request ids), so size-based skew detection
 does not see it, but its output is the panels of all those requests.
 
-``spread_join`` finds the hot keys first (keys wanted by more than
-``hot_rows`` rows of the small side; an aggregate whose result is bounded by
-the number of distinct keys), then replicates only the big side's rows of hot
-keys over ``buckets`` salt values and scatters the small side's rows of those
-keys by a hash of ``spread_col``.  Cold keys join unsalted, so the big side is
-not multiplied for them.
+``spread_join`` counts how many rows want each key and deals every key over as
+many salts as that count asks for, so a task's output stays the same size
+however many requests share a key.
 """
 
 from __future__ import annotations
@@ -19,20 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-DEFAULT_HOT_ROWS = 256
+ROWS_PER_SALT = 64
 
 
 def spread_join(small: DataFrame, big: DataFrame, key: str, spread_col: str,
-                buckets: int = DEFAULT_BUCKETS, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Inner join of ``small`` and ``big`` on ``key``, salting the hot keys."""
-    hot = (small.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(key, F.lit(True).alias("_hot")))
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    big_salted = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.explode(salts)).drop("_hot"))
-    scatter = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets))) \
-        .otherwise(F.lit(0))
-    small_salted = small.join(hot, key, "left").withColumn("_salt", scatter.cast("int")).drop("_hot")
-    return small_salted.join(big_salted, [key, "_salt"]).drop("_salt")
+                rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Inner join of ``small`` and ``big`` on ``key``, each key dealt over one salt
+    for every ``rows_per_salt`` rows of ``small`` that want it."""
+    salts = small.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_salt).cast("int").alias("_salts"))
+    dealt = small.join(salts, key).withColumn(
+        "_salt", F.pmod(F.xxhash64(spread_col), F.col("_salts")).cast("int")).drop("_salts")
+    copied = big.join(salts, key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")

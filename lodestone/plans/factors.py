@@ -61,9 +61,12 @@ def stored_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_factors(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the landed factor files into the factor table (new months only) and
-    return the stored table."""
+    return the stored table.  The store's ``unreadable_files`` and
+    ``quarantined_lines`` take what cannot be loaded."""
     store = store or TableStore.fresh(spark, "factors")
     store.append_new(FACTOR_TABLE, stored_factors(spark, base_dir), "id")
+    store.report("unreadable_files", unreadable_factor_files(spark, base_dir))
+    store.report("quarantined_lines", quarantined_factor_lines(spark, base_dir))
     return store.read(FACTOR_TABLE)
 
 

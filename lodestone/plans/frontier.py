@@ -119,9 +119,13 @@ def efficient_frontier_report(spark: SparkSession, base_dir: str,
         "sharpe_ratio")
 
 
-def scenario_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = FrontierInputs(spark, base_dir)
-    return scenarios.scenario_returns(scenarios.scenario_grid(scenarios.factored(inputs.moments)))
+def scenario_returns(spark: SparkSession, base_dir: str, reports: TableStore | None = None) -> DataFrame:
+    """Simulated returns of every frontier request.  Requests whose covariance is not
+    positive definite go to ``scenario_failures`` in ``reports``."""
+    factored = scenarios.factored(FrontierInputs(spark, base_dir).moments)
+    reports = reports or TableStore.fresh(spark, "scenarios")
+    reports.report("scenario_failures", scenarios.not_positive_definite(factored))
+    return scenarios.scenario_returns(scenarios.scenario_grid(factored))
 
 
 def scenario_failures(spark: SparkSession, base_dir: str) -> DataFrame:

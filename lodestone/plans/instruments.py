@@ -37,9 +37,15 @@ def unparsable_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_contracts(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load the landed replies into the contracts table (new ids only) and return it."""
+    """Load the landed replies into the contracts table (new ids only) and return it.
+
+    The store's ``unparsable_replies`` and ``unreadable_contracts`` take what cannot be loaded.
+    """
     store = store or TableStore.fresh(spark, "contracts")
     store.append_new(CONTRACT_TABLE, stored_contracts(spark, base_dir), "id")
+    replies = contract_replies(spark, base_dir)
+    store.report("unparsable_replies", ref.unparsable_replies(replies))
+    store.report("unreadable_contracts", ref.unreadable_contracts(ref.flatten_contracts(replies)))
     return store.read(CONTRACT_TABLE)
 
 
@@ -69,9 +75,14 @@ def stored_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_index_members(spark: SparkSession, base_dir: str,
                        store: TableStore | None = None) -> DataFrame:
-    """Load member rows of the landed pages (new ids only) and return the table."""
+    """Load member rows of the landed pages (new ids only) and return the table.
+
+    The store's ``quarantined_pages`` and ``quarantined_members`` take what cannot be loaded.
+    """
     store = store or TableStore.fresh(spark, "index-members")
     store.append_new(MEMBER_TABLE, stored_index_members(spark, base_dir), "id")
+    store.report("quarantined_pages", quarantined_pages(spark, base_dir))
+    store.report("quarantined_members", quarantined_members(spark, base_dir))
     return store.read(MEMBER_TABLE).select(*ref.MEMBER_COLUMNS)
 
 

@@ -56,9 +56,13 @@ def read_price_table(store: TableStore) -> DataFrame:
 
 
 def load_price_bars(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load every landed vendor bar into the price table and return the stored table."""
+    """Load every landed vendor bar into the price table and return the stored table.
+
+    Rejected bars go to the store's ``bar_rejects``.
+    """
     store = store or TableStore.fresh(spark, "price-load")
     load_price_bars_into(store, vendor_bars(spark, base_dir))
+    store.report("bar_rejects", bar_rejects(spark, base_dir))
     return read_price_table(store)
 
 
@@ -153,12 +157,13 @@ def percent_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_history_window(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01",
-                         years: int = 3) -> DataFrame:
+                         years: int = 3, reports: TableStore | None = None) -> DataFrame:
     """Bars of every listed symbol in the ``years`` before ``as_of``.
 
-    Symbols with no bar in the window are reported by
-    :func:`price_window_missing`, not returned as rows.
+    Symbols with no bar in the window go to ``price_window_missing`` in ``reports``.
     """
+    reports = reports or TableStore.fresh(spark, "price-window")
+    reports.report("price_window_missing", price_window_missing(spark, base_dir, as_of, years))
     symbols = listed_symbols(spark, base_dir).select("symbol").distinct()
     return prices.price_window(stored_bars(spark, base_dir), symbols, as_of, years)
 
@@ -188,9 +193,9 @@ def price_csv_roundtrip(spark: SparkSession, base_dir: str, folder: str | None =
     """Write the wide daily close panel from 2018 as a headed CSV (only when it
     has rows), read it back with dates parsed, and return it in long form."""
     from lodestone.sources.csv_panel import read_close_panel, write_close_panel
-    from lodestone.session import fresh_location
+    from lodestone.session import fresh_location, materialize
     folder = folder or fresh_location(spark, "close-panel")
-    closes = prices.close_prices(stored_bars(spark, base_dir), "1d")
+    closes = materialize(prices.close_prices(stored_bars(spark, base_dir), "1d"))
     if not write_close_panel(closes, folder):
         return spark.createDataFrame([], "symbol string, date date, close double")
     return read_close_panel(spark, folder)

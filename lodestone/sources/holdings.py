@@ -64,7 +64,7 @@ def _has_ids(ids) -> F.Column:
     ok = F.lit(True)
     for c in ids:
         col = F.col(c)
-        ok = ok & col.isNotNull() & (F.trim(col.cast("string")) != "")
+        ok = ok & col.isNotNull() & (col.cast("string") != "")
     return ok
 
 

@@ -12,6 +12,8 @@ missing and both append it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,10 @@ class TableStore:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "store") -> "TableStore":
-        """An empty store in a new folder under the session's checkpoint root."""
-        return cls(spark, fresh_location(spark, label))
+        """An empty store in a new folder under the session's checkpoint root; the log names it."""
+        store = cls(spark, fresh_location(spark, label))
+        logging.getLogger(__name__).info("%s tables are in %s", label, store.root)
+        return store
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -119,6 +123,12 @@ class TableStore:
         self.append(name, rows, mode="replace")
         return self.spark.read.parquet(self.path(name))
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Add to a report table the rows that it does not hold yet, so a rerun repeats none."""
+        if self.exists(name):
+            rows = rows.exceptAll(self.spark.read.parquet(self.path(name)))
+        rows.write.mode("append").parquet(self.path(name))
+
     def append_new(self, name: str, rows: DataFrame, key, partition_by=None) -> None:
         """Append only rows whose ``key`` is not stored yet.
 

@@ -13,7 +13,7 @@ def test_spread_join_equals_plain_join(spark):
     big = spark.createDataFrame(
         [("HOT", d, float(d)) for d in range(20)] + [("A", 1, 1.0), ("B", 2, 2.0), ("B", 3, 3.0)],
         "symbol string, day int, close double")
-    salted = spread_join(small, big, "symbol", "request_id", buckets=8, hot_rows=10)
+    salted = spread_join(small, big, "symbol", "request_id", rows_per_salt=10)
     plain = small.join(big, "symbol")
     assert salted.columns == plain.columns
     assert salted.count() == plain.count() == 300 * 20 + 3
