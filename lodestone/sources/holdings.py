@@ -48,6 +48,18 @@ class SchemaMismatch(ValueError):
     """Landed records carry fields that the declared schema does not know."""
 
 
+def _conformed(name: str, found, declared) -> F.Column:
+    """A field in its declared type; the fields of a nested record are matched by name."""
+    if not (isinstance(found, StructType) and isinstance(declared, StructType)):
+        return F.col(name).cast(declared)
+    extra = sorted(set(found.names) - set(declared.names))
+    if extra:
+        raise SchemaMismatch(f"unknown fields {extra} in {name}")
+    inner = [(_conformed(f"{name}.`{f.name}`", found[f.name].dataType, f.dataType) if f.name in found.names
+              else F.lit(None).cast(f.dataType)).alias(f.name) for f in declared.fields]
+    return F.when(F.col(name).isNotNull(), F.struct(*inner))
+
+
 def conform(records: DataFrame, schema: StructType) -> DataFrame:
     """Records in the declared layout: unknown fields raise, missing ones read as NULL."""
     known = {f.name for f in schema.fields}
@@ -55,7 +67,7 @@ def conform(records: DataFrame, schema: StructType) -> DataFrame:
     if extra:
         raise SchemaMismatch(f"unknown fields {extra}")
     present = set(records.columns)
-    cols = [(F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
+    cols = [(_conformed(f"`{f.name}`", records.schema[f.name].dataType, f.dataType) if f.name in present
              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
     return records.select(*cols)
 

@@ -7,6 +7,7 @@ import pytest
 from lodestone.operators import instruments as ref
 from lodestone.plans import factors, frontier, holdings, instruments, market
 from lodestone.sources.csv_panel import read_close_panel, write_close_panel
+from lodestone.sources.holdings import account_schema, conform
 from lodestone.sources.store import TableStore
 
 REPORTING = [
@@ -57,3 +58,9 @@ def test_contract_bodies_must_be_one_json_object(spark):
     flat = ref.flatten_contracts(parsed)
     assert [r.reply_id for r in flat.where("conid = 1").collect()] == [0]
     assert [r.reply_id for r in ref.unreadable_contracts(flat).collect()] == [9]
+
+
+def test_nested_account_fields_are_matched_by_name(spark):
+    rows = spark.sql("select 'a' accountId, named_struct('isMChild', true, 'accountId', 'p', 'isMParent', false) parent")
+    parent = conform(rows, account_schema()).first().parent
+    assert (parent.accountId, parent.isMParent, parent.isMChild, parent.mmc) == ("p", False, True, None)
