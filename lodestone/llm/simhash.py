@@ -183,13 +183,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id names their near-duplicate component.
+    """One document of each near-duplicate component, that with the smallest id.
 
-    Rows that repeat such an id all stay, and so do rows with a null id.
+    Rows are told apart by id and text, so a repeated id loses only the rows
+    whose text is a duplicate.  Null ids come last, and of rows equal in both
+    any one stays.
     """
-    found = near_duplicates(docs, doc_id, text, words_per_shingle, max_bits)
-    dropped = found.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    named = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("text"))
+    rows = materialize(add_fingerprints(named, words_per_shingle=words_per_shingle)
+                       .groupBy("fingerprint", "_id", "_hash").count())
+    least = F.min(F.struct(F.col("_id").isNull().alias("_last"), "_id", "_hash"))
+    distinct = materialize(rows.groupBy("fingerprint").agg(least.alias("least")))
+    # Fingerprints stand for themselves here, as some may have no id at all.
+    roots = smallest_reachable(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), max_bits))
+    chosen = (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+              .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least").alias("least"))
+              .select(F.col("least._id").alias("_chosen"), F.col("least._hash").alias("_text"),
+                      F.lit(True).alias("stays")))
+    # Few rows are dropped or repeated, so the documents meet only those.
+    own = F.col("_id").eqNullSafe(F.col("_chosen")) & (F.col("_hash") == F.col("_text"))
+    found = materialize(rows.join(chosen, own, "left")
+                        .where("stays is null or count > 1").select("_id", "_hash", "stays"))
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    kept, repeated = docs.join(found, same, "left_anti"), found.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))
+    return kept
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

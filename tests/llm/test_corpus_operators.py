@@ -75,6 +75,16 @@ def test_fingerprints_and_groups(docs, texts):
     assert [found[k].component_id for k in range(len(texts))] == group
 
 
+def test_one_row_of_each_component_stays(spark):
+    words = [f"w{k}" for k in range(60)]
+    a, b, c, d = (" ".join(words[k:k + 15]) for k in (0, 15, 30, 45))
+    # A row delivered twice, copies without an id, and an id used again for another text.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in simhash.keep_one_of_each(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     found = language.document_languages(spark, small_dir).where("held_out")
     known = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "lang")
