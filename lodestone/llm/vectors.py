@@ -66,6 +66,8 @@ class ClusterTree:
                 todo.append(rows[part])
         self.leaves = np.cumsum([not len(x) for x in self.children]) - 1
         self.leaf_count = int(self.leaves[-1]) + 1
+        #: Vectors filed under each leaf.
+        self.sizes = np.zeros(self.leaf_count, np.int64)
 
     @staticmethod
     def _split(rows: np.ndarray, draw: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -91,13 +93,15 @@ class ClusterTree:
                 node[own] = below[near.argmax(axis=1)]
         return self.leaves[node]
 
-    def nearest_leaves(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, opening the branch with the nearest centre first."""
-        near, found, queue = self.centres @ query, [], [(0.0, 0)]
-        while queue and len(found) < most:
+    def nearest_leaves(self, query: np.ndarray, leaves: int, rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, opening the branch with the nearest centre first,
+        and those after them until ``rows`` vectors are filed under all together."""
+        near, found, held, queue = self.centres @ query, [], 0, [(0.0, 0)]
+        while queue and (len(found) < leaves or held < rows):
             node = heappop(queue)[1]
             if not len(self.children[node]):
                 found.append(int(self.leaves[node]))
+                held += self.sizes[found[-1]]
             for child in self.children[node].tolist():
                 heappush(queue, (-near[child], child))
         return found
@@ -172,8 +176,9 @@ def nearest_vectors(vectors: DataFrame, is_query, vec_id: str = "vec_id", vector
     filed = materialize(usable.mapInArrow(file, f"vec_id long, vector {kind}, leaf int"))
     queries = filed.where(is_query)
     leaves = _leaves_needed(filed, queries, tree, count, recall)
-    sizes = dict(filed.groupBy("leaf").count().collect())
-    cells = np.array([-(-sizes.get(k, 0) // CELL_ROWS) for k in range(tree.leaf_count)])
+    for leaf, size in filed.groupBy("leaf").count().collect():
+        tree.sizes[leaf] = size
+    cells = -(-tree.sizes // CELL_ROWS)
     first = np.cumsum(cells) - cells
     deal = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(cells.tolist()), F.col("leaf")))
     rows = filed.select((F.get(F.lit(first.tolist()), F.col("leaf")) + deal).alias("cell"), "vec_id", "vector",
@@ -182,7 +187,7 @@ def nearest_vectors(vectors: DataFrame, is_query, vec_id: str = "vec_id", vector
     def visit(batches):
         for batch in batches:
             visits = [np.concatenate([np.arange(first[x], first[x] + cells[x])
-                                      for x in tree.nearest_leaves(q, leaves)])
+                                      for x in tree.nearest_leaves(q, leaves, count + 1)])
                       for q in unit(matrix(batch.column(1)))]
             if visits:
                 at = pa.array(np.repeat(np.arange(len(visits)), [len(x) for x in visits]))

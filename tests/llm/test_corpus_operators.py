@@ -204,6 +204,16 @@ def test_nearest_vectors(spark):
     assert found["query_id"].nunique() == 60 and hits >= 0.9 * 300
 
 
+def test_vectors_far_from_all_groups_have_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 5)
+    monkeypatch.setattr(vectors, "LEAF_SAMPLE", 5)
+    draw = np.random.default_rng(4)
+    made = np.concatenate([np.repeat(draw.normal(size=(60, 8)), 40, axis=0), draw.normal(size=(30, 8))])
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(made)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_vectors(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert len(found) == len(made) and {r["count"] for r in found} == {5}
+
+
 def test_quality_counts(docs):
     found = {r.doc_id: r for r in host_rules.apply_host_rules(docs).collect()}
     assert host_rules.text_counts("a b c d e a b c d e\n#1\n#1\n\n".encode()) == (12, 14, 2, 1, 10)
