@@ -17,8 +17,8 @@ from lodestone.sources.landed import read_landed
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; documents without any text in a known language go."""
     found = language.identify(docs, language.learn_profiles(docs), pred="_pred", score="_score")
-    return (found.where(F.col("_pred") != language.UNDETERMINED).withColumn("lang", F.col("_pred"))
-            .select(docs.columns))
+    # A score of 0 means that no n-gram is in any profile.
+    return found.where("_score > 0").withColumn("lang", F.col("_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodestone.llm import (host_rules, language, mixing, packing, repeats, sharding, simhash, url_filter, vectors,
                            warc)
 
@@ -92,6 +93,13 @@ def test_language_of_held_out_documents(spark, small_dir):
     assert right.first()[0] > 0.9
 
 
+def test_texts_in_no_known_language_go(spark):
+    rows = [(1, "abc cab", "aa"), (2, "def fed", "dd"), (3, "fed", None), (4, "zzz yyy", None), (5, "12", "aa"), (6, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, table, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "aa"), (2, "dd"), (3, "dd")]
+
+
 def test_urls_without_text_or_letters(docs):
     found = {r.doc_id: r for r in language.identify(docs, language.learn_profiles(docs)).collect()}
     assert {found[k].lang_pred for k in (68, 69, 70)} == {"und"}
