@@ -1,10 +1,11 @@
 """Even shards of a table by sampled splitters.
 
 Records get a sort key that keeps equal texts side by side.  A sample drawn in
-proportion to size gives key quantiles, which cut the records into ranges of
-about equal bytes; exact range totals then place the shard boundaries, and a
-range that straddles one is subdivided at the record where it falls.  Only
-DataFrame expressions are used.
+proportion to size gives key quantiles, and so do all records alike; together
+they cut the records into ranges that are neither large in bytes nor in rows.
+Exact range totals then place the shard boundaries, and a range that straddles
+one is subdivided at the record where it falls.  Only DataFrame expressions
+are used.
 """
 
 from __future__ import annotations
@@ -53,17 +54,18 @@ def _range_of(key: Column, splitters: list[int]) -> Column:
 
 
 def draw_splitters(keyed: DataFrame, total: int, ranges: int) -> list[int]:
-    """Quantiles of a key sample in which a record's chance is proportional to its size.
+    """Key quantiles by bytes and by rows, so that very many short texts are divided too.
 
-    A hash of the key stands for the draw, so a rerun draws the same records.
-    The sample's expected number is ``ranges * DRAWS_PER_RANGE`` at most, and
-    only ``ranges - 1`` keys leave Spark.
+    Those by bytes come from a sample in which a record's chance is proportional
+    to its size.  A hash of the key stands for the draw, so a rerun draws the
+    same records.  The sample's expected number is ``ranges * DRAWS_PER_RANGE``
+    at most, and only ``ranges - 1`` keys of each kind leave Spark.
     """
     draw = F.xxhash64("key", F.lit("draw")).bitwiseAND(F.lit(2 ** 40 - 1)) / 2.0 ** 40
-    drawn = keyed.where(draw * total < F.col("size") * (ranges * DRAWS_PER_RANGE))
+    drawn = F.when(draw * total < F.col("size") * (ranges * DRAWS_PER_RANGE), F.col("key"))
     at = F.lit([k / ranges for k in range(1, ranges)])
-    found = drawn.agg(F.percentile_approx("key", at, 10 * ranges)).first()[0]
-    return sorted(set(found or ()))
+    found = keyed.agg(*(F.percentile_approx(key, at, 10 * ranges) for key in (drawn, F.col("key")))).first()
+    return sorted({key for keys in found for key in keys or ()})
 
 
 def place_boundaries(keyed: DataFrame, splitters: list[int], total: int, shards: int) -> list[int]:

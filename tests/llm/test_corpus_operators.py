@@ -47,6 +47,15 @@ def test_shards_are_even_and_gapless(docs, texts):
         assert abs(sum(r["size"] for r in own) - sum(sizes) / 4) <= max(sizes)
 
 
+def test_many_empty_texts_are_divided(spark):
+    text = F.when(F.col("id") < 4000, "").otherwise(F.repeat(F.col("id").cast("string"), F.lit(2000)))
+    keyed = spark.range(4400).withColumn("text", text).select(
+        sharding._key("text", "id").alias("key"), sharding.size_of("text").alias("size"))
+    total = keyed.agg(F.sum("size")).first()[0]
+    ranged = keyed.groupBy(sharding._range_of(F.col("key"), sharding.draw_splitters(keyed, total, 64)).alias("range"))
+    assert ranged.count().agg(F.max("count")).first()[0] < 3 * 4400 / 64
+
+
 def test_repeated_passages_are_removed_everywhere(docs, texts):
     length, seen = 200, {}
     whole = [(x or "").encode() for x in texts]
