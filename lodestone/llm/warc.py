@@ -66,10 +66,14 @@ def make_record(page_id, url: str | None, payload: bytes, refers_to, date: str)
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and payload of a compressed record."""
+    """Headers and payload of a compressed record; an error if a stored payload is not what they say."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
+    payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
+    said = int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"]
+    if headers["WARC-Type"] == "response" and said != (len(payload), f"sha1:{digest_of(payload)}"):
+        raise ValueError(f"The archived payload of page {headers['X-Page-ID']} is damaged")
+    return headers, payload
 
 
 def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHARED) -> DataFrame:

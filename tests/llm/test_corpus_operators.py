@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import random
@@ -221,6 +222,15 @@ def test_nearest_vectors(spark):
     assert found["query_id"].nunique() == 60 and hits >= 0.9 * 300
 
 
+def test_damaged_payloads_are_noticed():
+    record = gzip.decompress(warc.make_record(1, "http://a.org/", b"whole text", None, "2024-01-01T00:00:00Z"))
+    assert warc.parse_record(gzip.compress(record))[1] == b"whole text"
+    # Made-up damage: another letter, and an end cut off.
+    for damaged in (record.replace(b"whole text", b"whose text"), record.replace(b"whole text\r\n\r\n", b"whole")):
+        with pytest.raises(ValueError, match="damaged"):
+            warc.parse_record(gzip.compress(damaged))
+
+
 def test_vectors_far_from_all_groups_have_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF_ROWS", 5)
     monkeypatch.setattr(vectors, "LEAF_SAMPLE", 5)
