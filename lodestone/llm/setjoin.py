@@ -16,6 +16,7 @@ many copies of one text cost little more than their number.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,10 @@ SHINGLE_WORDS = 4
 PERCENT = 80
 #: Minwise tokens drawn of each set; the last byte of each makes its sketch.
 DRAWS = 128
-TREES_AT_ONCE, DEEPEST = 8, 4
+TREES_AT_ONCE, DEEPEST = 8, 3
 #: Chance to miss a pair that is just similar enough.
 MISS = 1e-4
-SMALL_NODE = 512
-#: Sets, and bytes of them, that one task compares at once; larger groups are split.
+#: Sets, and bytes of them, that one task compares at once.  Nodes with more branch on, larger groups are split.
 BLOCK_SETS, BLOCK_BYTES = 2048, 32_000_000
 #: Sets of a large group that all its parts have in common.
 PIVOTS = 64
@@ -152,115 +152,111 @@ def sets_alike(data: list[bytes], percent: int = PERCENT):
 
 
 def spanning_links(ids: np.ndarray, alike) -> tuple[np.ndarray, np.ndarray]:
-    """As few links as connect what chains of similar sets connect.
+    """Links from the first set of each component to its others; chains of similar sets connect.
 
     Each set reached is compared with those not reached yet, and with no others.
     """
-    a, b = [], []
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     left = np.arange(len(ids))
     while len(left):
-        reached, left = [left[0]], left[1:]
+        first, reached, left = left[0], [left[0]], left[1:]
         while reached and len(left):
-            one = reached.pop()
-            near = alike(one, left)
-            found = left[near]
-            if len(found):
-                a.append(np.full(len(found), ids[one]))
-                b.append(ids[found])
-                reached.extend(found.tolist())
-                left = left[~near]
-    return (np.concatenate(a), np.concatenate(b)) if a else (np.empty(0, np.int64),) * 2
+            near = alike(reached.pop(), left)
+            found, left = left[near], left[~near]
+            a.append(np.full(len(found), ids[first]))
+            b.append(ids[found])
+            reached.extend(found.tolist())
+    return np.concatenate(a), np.concatenate(b)
 
 
 def _compare(rows: DataFrame, comparer, percent: int) -> DataFrame:
-    """Links between the similar sets of each ``group``."""
+    """Links between the similar sets of each ``part``, from those with the least ``rank`` if they can be."""
     def compare(batches):
-        for group in single_groups(batches, "group"):
-            if len(group) > 1:
-                a, b = spanning_links(group["id"].to_numpy(), comparer(group["data"].to_pylist(), percent))
-                yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
+        for part in single_groups(batches, "part"):
+            if len(part) > 1:
+                a, b = spanning_links(part["id"].to_numpy(), comparer(part["data"].to_pylist(), percent))
+                yield pa.RecordBatch.from_pydict({
+                    "group": pa.array(np.full(len(a), part["group"][0].as_py())), "a": pa.array(a), "b": pa.array(b)})
 
-    return (rows.select("group", "id", "data").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(compare, "a long, b long").where("a <> b"))
+    return materialize(rows.select("part", "rank", "group", "id", "data").repartition("part")
+                       .sortWithinPartitions("part", F.col("rank").asc_nulls_last())
+                       .mapInArrow(compare, "group long, a long, b long").where("a <> b"))
 
 
 def connect_groups(rows: DataFrame, comparer, percent: int = PERCENT, block: int = BLOCK_SETS) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of each ``group`` of rows (``group``, ``id``, ``data``).
 
     A group too large for one task is dealt into parts that have some sets in
-    common; mostly that connects nearly all.  Then only the sets outside the
-    largest component are compared with the whole group, block by block, so
-    no pair is left out but those already connected.
+    common; mostly one of those is connected with nearly all others.  Then
+    only the sets that are not are compared with the whole group, block by
+    block, so no pair is left out but those already connected.
     """
     sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum(F.octet_length("data")).alias("bytes"))
     parts = F.ceil(F.greatest(F.col("size") / block, F.col("bytes") / BLOCK_BYTES)).cast("int")
     large, n_large = _counted(sizes.withColumn("parts", parts).where("parts > 1").select("group", "size", "parts"))
+    no_rank = F.lit(None).cast("long").alias("rank")
     if not n_large:
-        return materialize(_compare(rows, comparer, percent))
-
-    members = materialize(rows.join(large, "group").withColumn("part", F.expr("pmod(xxhash64(id), parts)").cast("int")))
-    shared = (members.where(F.expr(f"pmod(xxhash64(id, 1), size) < {PIVOTS}"))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    part = F.xxhash64("group", "part").alias("group")
-    first = materialize(_compare(
-        rows.join(large, "group", "left_anti").select("group", "id", "data")
-        .unionByName(members.unionByName(shared).select(part, "id", "data")), comparer, percent))
-
-    roots = smallest_reachable(first)
-    labels = (members.select("group", "id").join(roots, F.col("id") == F.col("node"), "left")
-              .select("group", "id", F.coalesce("root", "id").alias("label")))
-    main = (labels.groupBy("group", "label").count().groupBy("group")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("label")))
-    outside = materialize(labels.join(main, ["group", "label"], "left_anti").select("group", "id"))
+        return _compare(rows.withColumn("part", F.col("group")).withColumn("rank", no_rank), comparer, percent)
+
+    dealt = rows.join(large, "group", "left")
+    members = materialize(dealt.where("parts > 1").withColumn("deal", F.expr("pmod(xxhash64(id), parts)").cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    part = F.xxhash64("group", "deal").alias("part")
+    shared = members.where(F.expr(f"pmod(xxhash64(id, 1), size) < {PIVOTS}")).withColumn("deal", every)
+    first = _compare(
+        dealt.where("parts is null").select(F.col("group").alias("part"), no_rank, "group", "id", "data")
+        .unionByName(members.select(part, no_rank, "group", "id", "data"))
+        .unionByName(shared.select(part, F.col("id").alias("rank"), "group", "id", "data")), comparer, percent)
+
+    linked = first.join(large.select("group"), "group").groupBy("group", "a")
+    main = linked.count().groupBy("group").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    inside = materialize(first.join(main, ["group", "a"]).select("group", F.explode(F.array("a", "b")).alias("id")).distinct())
+    outside = materialize(members.select("group", "id").join(inside, ["group", "id"], "left_anti"))
     chunks, n_chunks = _counted(outside.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("chunks")))
     if not n_chunks:
         return first
     members = members.join(chunks, "group")
-    one = (members.join(outside, ["group", "id"], "left_semi")
-           .withColumn("chunk", F.expr("pmod(xxhash64(id, 2), chunks)").cast("int"))
-           .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    other = members.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    pair = F.xxhash64("group", "part", "chunk").alias("group")
-    return first.unionByName(materialize(_compare(
-        one.unionByName(other).select(pair, "id", "data"), comparer, percent)))
+    some = members.join(outside, ["group", "id"], "left_semi").withColumn("chunk", F.expr("pmod(xxhash64(id, 2), chunks)").cast("int"))
+    pair = F.xxhash64("group", "deal", "chunk").alias("part")
+    return first.unionByName(_compare(
+        some.withColumn("deal", every)
+        .unionByName(members.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+        .select(pair, no_rank, "group", "id", "data"), comparer, percent))
 
 
-def meeting_nodes(sets: DataFrame, percent: int = PERCENT, small: int = SMALL_NODE) -> DataFrame:
+def meeting_nodes(sets: DataFrame, percent: int = PERCENT, small: int = BLOCK_SETS) -> DataFrame:
     """Rows (``group``, ``id``, ``data``) that bring sets with their sketches together in the
     trees' last nodes: any two similar ones at least once, but for a chance of ``MISS``."""
-    share, found, first_tree = percent / 100, None, 0
+    share, found = percent / 100, None
+    missed = F.log(1 - F.pow(F.lit(share), F.col("depth")))
     open_sets = sets.select("id", "draws", F.lit(0.0).alias("risk"))
-    while True:
-        level, depths = branches(open_sets, first_tree), None
+    for first_tree in count(0, TREES_AT_ONCE):
         slim = branches(open_sets, first_tree, sketched=False)
-        for depth in range(1, DEEPEST + 1):
-            node = F.col("nodes")[depth - 1]
-            crowded = (slim.groupBy(node.alias("node")).count().where(F.col("count") > small).select("node"))
-            crowded, n_crowded = _counted(crowded) if depth < DEEPEST else (None, 0)
-            last = level.join(crowded, node == F.col("node"), "left_anti") if n_crowded else level
-            last = last.select(node.alias("group"), "id", "data")
-            found = last if found is None else found.unionByName(last)
-            if depth > 1:
-                ended = slim.join(crowded, node == F.col("node"), "left_anti") if n_crowded else slim
-                ended = ended.select("id", F.lit(math.log(1 - share ** depth)).alias("risk"))
-                depths = ended if depths is None else depths.unionByName(ended)
-            if not n_crowded:
-                break
-            level = level.join(crowded, node == F.col("node"), "left_semi")
-            slim = slim.join(crowded, node == F.col("node"), "left_semi")
-        if depths is None:
+        crowded, n_crowded = _counted(
+            slim.select(F.explode(F.slice("nodes", 1, DEEPEST - 1)).alias("node")).groupBy("node").count()
+            .where(F.col("count") > small).select("node"))
+
+        def ended(rows: DataFrame) -> DataFrame:
+            """With the ``depth`` of each set's last node: the first that is not crowded."""
+            rows = rows.withColumn("depth", F.lit(1))
+            for depth in range(1, DEEPEST if n_crowded else 1):
+                rows = (rows.join(crowded, F.col("nodes")[depth - 1] == F.col("node"), "left")
+                        .withColumn("depth", F.col("depth") + F.col("node").isNotNull().cast("int")).drop("node"))
+            return rows
+
+        last = ended(branches(open_sets, first_tree)).select(F.element_at("nodes", F.col("depth")).alias("group"), "id", "data")
+        found = last if found is None else found.unionByName(last)
+        if not n_crowded:
             return found
-        shallow = math.log(1 - share)
-        risks = depths.groupBy("id").agg((F.sum("risk") + (TREES_AT_ONCE - F.count(F.lit(1))) * shallow).alias("more"))
+        risks = ended(slim).groupBy("id").agg(F.sum(missed).alias("more"))
         open_sets = materialize(open_sets.join(risks, "id").withColumn("risk", F.col("risk") + F.col("more"))
                                 .where(F.col("risk") > math.log(MISS)).drop("more"))
         if open_sets.isEmpty():
             return found
-        first_tree += TREES_AT_ONCE
 
 
 def similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
-                 percent: int = PERCENT, small: int = SMALL_NODE, block: int = BLOCK_SETS) -> DataFrame:
+                 percent: int = PERCENT, small: int = BLOCK_SETS, block: int = BLOCK_SETS) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id
     reachable over documents of which each two in a row are similar.
 
