@@ -15,6 +15,8 @@ candidate's weights are re-derived from its id instead of being joined back.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ DEFAULT_CANDIDATES = 10_000
 DEFAULT_RISK_FREE = 0.018
 # Candidates generated by one task before the work is spread over the cluster.
 CANDIDATE_CHUNK = 1024
+# Calendar days whose returns are multiplied as one matrix: about a thousand trading days.
+DAYS_PER_BLOCK = 1461
 
 
 def mean_returns(kept: DataFrame) -> DataFrame:
@@ -32,42 +36,57 @@ def mean_returns(kept: DataFrame) -> DataFrame:
     return kept.groupBy("request_id", "symbol").agg(F.avg("ret").alias("mean_return"))
 
 
-def pair_moments(kept: DataFrame) -> DataFrame:
-    """Per request and ordered pair of kept symbols: the sample covariance (n - 1)
-    of their returns and the mean return of the first symbol.
+def co_moments(kept: DataFrame) -> DataFrame:
+    """Per request and kept symbol: its ``mean``, the request's ``symbols`` in ascending
+    order and the sample covariances (n - 1) with each, in that order.
 
-    The returns of one date are gathered with a window over (request, date) and
-    paired by ``inline``, on the partitioning the panel already has; the pair
-    products go straight into a partial ``covar_samp`` aggregation, so only one
-    running co-moment per pair and partition crosses the shuffle.  A single
+    The dates are cut into blocks.  A task takes a block's returns as one matrix
+    and multiplies it with itself, and the blocks' products add up, so only
+    one row per symbol and block crosses the shuffle, however many dates there
+    are.  Returns are taken from their mean first, which keeps the sums small.
+    Kept symbols have a return on every date of their request.  A single
     observation gives NULL.
     """
-    same_day = Window.partitionBy("request_id", "date")
-    day = F.collect_list(F.struct(F.col("symbol").alias("symbol_b"),
-                                  F.col("ret").alias("ret_b"))).over(same_day)
-    pairs = (kept.select("request_id", F.col("symbol").alias("symbol_a"),
-                         F.col("ret").alias("ret_a"), day.alias("_day"))
-             .select("request_id", "symbol_a", "ret_a", F.inline("_day")))
-    return (pairs.groupBy("request_id", "symbol_a", "symbol_b")
-            .agg(F.covar_samp("ret_a", "ret_b").alias("covariance"),
-                 F.avg("ret_a").alias("mean_a")))
+    series = Window.partitionBy("request_id", "symbol")
+    moved = kept.select("request_id", "symbol", "ret", "date", F.avg("ret").over(series).alias("mean"),
+                        F.count("ret").over(series).alias("n"),
+                        F.floor(F.unix_date("date") / DAYS_PER_BLOCK).alias("block"))
+
+    def multiply(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("symbol", "ascending"), ("date", "ascending")])
+        apart = (block["ret"].to_numpy() - block["mean"].to_numpy()).reshape(
+            len(block["symbol"].unique()), -1)  # one row per symbol, one column per date
+        heads = block.take(pa.array(np.arange(0, len(block), apart.shape[1])))
+        return pa.table({
+            **{c: heads[c] for c in ("request_id", "symbol", "block", "mean", "n")},
+            "symbols": pa.array([heads["symbol"].to_pylist()] * len(heads), pa.list_(pa.string())),
+            "products": pa.array(list(apart @ apart.T), pa.list_(pa.float64()))})
+
+    parts = moved.groupBy("request_id", "block").applyInArrow(
+        multiply, f"request_id {kept.schema['request_id'].dataType.simpleString()}, symbol string, block long, "
+                  "mean double, n long, symbols array<string>, products array<double>")
+    blocks = F.array_sort(F.collect_list(F.struct("block", "products")))
+    total = F.aggregate(F.slice("_b", 2, F.greatest(F.size("_b") - 1, F.lit(0))), F.col("_b")[0]["products"],
+                        lambda acc, x: F.zip_with(acc, x["products"], lambda p, q: p + q))
+    return (parts.groupBy("request_id", "symbol")
+            .agg(F.first("mean").alias("mean"), F.first("n").alias("_n"), F.first("symbols").alias("symbols"), blocks.alias("_b"))
+            .select("request_id", "symbol", "mean", "symbols",
+                    F.transform(total, lambda x: F.try_divide(x, F.col("_n") - 1)).alias("covariances")))
 
 
 def covariance_matrix(kept: DataFrame) -> DataFrame:
     """Sample covariance of every ordered pair of a request's kept symbols."""
-    return pair_moments(kept).select("request_id", "symbol_a", "symbol_b", "covariance")
+    return co_moments(kept).select("request_id", F.col("symbol").alias("symbol_a"), F.inline(F.arrays_zip(
+        F.col("symbols").alias("symbol_b"), F.col("covariances").alias("covariance"))))
 
 
 def moments(kept: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request with kept symbols: parameters, ``symbols``, ``mu``, ``cov``, ``k``.
 
-    Built from one pass over the pair moments (the diagonal carries the means).
     Arrays are bounded by the request's symbol count (``k`` and ``k*k``).
     """
-    pairs = (pair_moments(kept).groupBy("request_id")
-             .agg(F.array_sort(F.collect_list(F.struct("symbol_a", "symbol_b", "covariance",
-                                                       "mean_a"))).alias("_p")))
-    diagonal = F.filter("_p", lambda x: x["symbol_a"] == x["symbol_b"])
+    rows = (co_moments(kept).groupBy("request_id")
+            .agg(F.array_sort(F.collect_list(F.struct("symbol", "mean", "covariances"))).alias("_p")))
     params = requests.select(
         "request_id",
         F.coalesce(F.col("seed"), F.lit(0)).cast("bigint").alias("seed"),
@@ -75,12 +94,10 @@ def moments(kept: DataFrame, requests: DataFrame) -> DataFrame:
         .alias("num_portfolios"),
         F.coalesce(F.col("risk_free_rate"), F.lit(DEFAULT_RISK_FREE)).cast("double")
         .alias("risk_free_rate"))
-    return (params.join(pairs, "request_id")
+    return (params.join(rows, "request_id")
             .select("request_id", "seed", "num_portfolios", "risk_free_rate",
-                    F.transform(diagonal, lambda x: x["symbol_a"]).alias("symbols"),
-                    F.transform(diagonal, lambda x: x["mean_a"]).alias("mu"),
-                    F.transform("_p", lambda x: x["covariance"]).alias("cov"),
-                    F.size(diagonal).alias("k")))
+                    F.col("_p.symbol").alias("symbols"), F.col("_p.mean").alias("mu"),
+                    F.flatten("_p.covariances").alias("cov"), F.size("_p").alias("k")))
 
 
 def with_candidate_weights(rows: DataFrame, out: str = "weights") -> DataFrame:

@@ -128,12 +128,31 @@ def flatten_broker_bars(replies: DataFrame) -> DataFrame:
         "barLength", "points")
 
 
+def valid_broker_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)``: a bar needs an id, a time, four prices and a volume."""
+    ok = F.col("id").isNotNull() & F.col("datetime").isNotNull()
+    for c in ("price_open", "price_close", "price_high", "price_low", "volume"):
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
+    ok = F.coalesce(ok, F.lit(False))
+    return bars.where(ok), bars.where(~ok)
+
+
+def one_bar_each(bars: DataFrame) -> DataFrame:
+    """One row per id, whole as some reply gave it.
+
+    Replies that overlap repeat a bar under other headers and nothing tells which
+    came first, so the least row is taken: the same one on every run.
+    """
+    rest = [c for c in bars.columns if c != "id"]
+    return bars.groupBy("id").agg(F.min(F.struct(*rest)).alias("b")).select("id", "b.*").select(*bars.columns)
+
+
 # ---- index members -------------------------------------------------------------
 
 def member_candidates(cells: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per member row of every page whose first table is complete, with
     the mapped columns (empty cells as NULL), the fetch time and the row position."""
-    complete = cells.where(F.col("table_closed"))
+    complete = cells.where(F.col("table_closed") & (F.col("row_no") > 0))
     value = F.when(F.col("cell") != "", F.col("cell"))
     cols = [F.max(F.when(F.col("header") == header, value)).alias(name)
             for header, name in MEMBER_HEADERS.items()]
@@ -223,3 +242,61 @@ def member_history(bars: DataFrame, members: DataFrame) -> DataFrame:
     return (bars.join(member_symbols(members), "symbol", "left_semi")
             .select(F.date_format("date", "yyyy-MM").alias("month"), "id", "symbol",
                     "price_open", "price_close"))
+
+
+def members_by_month(members: DataFrame, months: DataFrame) -> DataFrame:
+    """The index as known when each ``month`` began: its members on the latest snapshot
+    day before the month's first day.
+
+    Months and snapshot days, one row each, are ordered together, so every month
+    finds the day before it; later snapshots have no say.
+    """
+    daily = (members.select(utc_date("_ts").alias("day"), clean_symbol("symbol").alias("symbol"))
+             .where(F.col("symbol") != "").distinct())
+    line = (months.select(F.col("month").alias("at"), F.lit(0).alias("kind"))
+            .unionByName(daily.select(F.col("day").alias("at"), F.lit(1).alias("kind"))).distinct())
+    seen = F.last(F.when(F.col("kind") == 1, F.col("at")), ignorenulls=True).over(Window.orderBy("at", "kind"))
+    known = line.withColumn("day", seen).where("kind = 0 and day is not null").select(F.col("at").alias("month"), "day")
+    return known.join(daily, "day").select("month", "symbol")
+
+
+def index_performance(members: DataFrame, month_closes: DataFrame, benchmark: str) -> DataFrame:
+    """Equal-weight monthly return of the members known at the time, beside the benchmark's."""
+    series = Window.partitionBy("symbol").orderBy("date")
+    rets = (month_closes.select("symbol", F.col("date").alias("month"),
+                                (F.try_divide("close", F.lag("close").over(series)) - F.lit(1.0)).alias("ret"))
+            .where(F.col("ret").isNotNull()))
+    index = (members_by_month(members, rets.select("month").distinct()).join(rets, ["month", "symbol"], "left")
+             .groupBy("month").agg(F.count(F.lit(1)).alias("members"), F.count("ret").alias("priced"),
+                                   F.avg("ret").alias("mean_return")).where("priced > 0"))
+    fund = rets.where(F.col("symbol") == benchmark).select("month", F.col("ret").alias("benchmark_return"))
+    return index.join(fund, "month", "left")
+
+
+def security_master(contracts: DataFrame, listed: DataFrame, members: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per symbol known from any stored table.
+
+    Each table is reduced to a row per symbol before they are joined.  Missing
+    days come from the numbers that first and last bar have in the calendar of
+    all dates with bars, so no symbol is laid out day by day.
+    """
+    named = contracts.withColumn("symbol", clean_symbol("symbol")).groupBy("symbol").agg(
+        F.array_sort(F.collect_set("conid")).alias("conids"), F.min(F.struct("conid", "name")).alias("first"))
+    sources = listed.groupBy("symbol").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+    days = members.select(utc_date("_ts").alias("day"), clean_symbol("symbol").alias("symbol"))
+    current = (days.join(days.agg(F.max("day").alias("day")), "day", "left_semi").select("symbol").distinct()
+               .withColumn("in_index", F.lit(True)))
+    calendar = bars.select("date").distinct().withColumn("no", F.row_number().over(Window.orderBy("date")))
+    priced = bars.groupBy("symbol").agg(F.min("date").alias("first_bar"), F.max("date").alias("last_bar"),
+                                        F.count(F.lit(1)).alias("bars"))
+    for end in ("first", "last"):
+        priced = priced.join(calendar.select(F.col("date").alias(f"{end}_bar"), F.col("no").alias(f"{end}_no")), f"{end}_bar")
+    known = named
+    for other in (sources, latest_sectors(members), member_symbols(members), current, priced):
+        known = known.join(other, "symbol", "full_outer")
+    return known.where(F.col("symbol") != "").select(
+        "symbol", "first.name", F.coalesce("conids", F.array().cast("array<bigint>")).alias("conids"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"), "gics_sector",
+        F.coalesce("in_index", F.lit(False)).alias("in_index"), "first_bar", "last_bar",
+        F.coalesce("bars", F.lit(0)).cast("long").alias("bars"),
+        (F.col("last_no") - F.col("first_no") + 1 - F.col("bars")).cast("long").alias("missing_days"))

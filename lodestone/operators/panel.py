@@ -16,6 +16,9 @@ filled in by a window over the calendar index.  No self join is needed, and
 every window runs over one request (or one request and symbol), whose size is
 bounded by its calendar and symbol count, not by the data volume.
 
+A request for very many symbols is dealt over several slices, each of them a
+panel of its own with a copy of the request's calendar.
+
 A panel can hold several independent groups per request (``role``): each group
 has its own calendar.  The portfolio-analysis jobs use this to compute the
 basket and its benchmark in one pass.
@@ -35,6 +38,8 @@ FRONTIER_PAGE = "efficient_frontier"
 DEFAULT_BENCHMARK = "VQX"
 MEMBER = "member"
 BENCHMARK = "benchmark"
+# Symbols of one request whose panel is built by one task.
+SYMBOLS_PER_SLICE = 500
 
 
 def requests_on_page(requests: DataFrame, page: str | None) -> DataFrame:
@@ -65,13 +70,15 @@ def benchmark_wanted(requests: DataFrame) -> DataFrame:
                            "interval")
 
 
-def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START) -> DataFrame:
+def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START,
+                   partition_by=("request_id",)) -> DataFrame:
     """Closes of the wanted symbols at each request's interval, partitioned by
     request: ``(request_id, role, symbol, date, close)``.
 
     '1d' keeps every stored close from ``start``; '1mo' keeps the month's latest
     close, dated the first of the month.  Both come from one pass: the rows are
     bucketed by day or month and the latest row of each bucket is kept.
+    A date column ``before`` in ``wanted`` leaves out the bars from that date on.
     Symbols wanted by many requests (the default benchmark is in every
     portfolio request) are salted so that their requests spread over many
     tasks; see :func:`lodestone.operators.joins.spread_join`.
@@ -80,9 +87,12 @@ def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_STA
              .select("symbol", "date", F.col("price_close").alias("close")))
     bucket = (F.when(F.col("interval") == "1mo", F.trunc("date", "month"))
               .when(F.col("interval") == "1d", F.col("date")))
-    rows = (spread_join(wanted, daily, "symbol", "request_id").withColumn("_bucket", bucket)
+    rows = spread_join(wanted, daily, "symbol", "request_id")
+    if "before" in wanted.columns:
+        rows = rows.where(F.col("date") < F.col("before"))
+    rows = (rows.withColumn("_bucket", bucket)
             .where(F.col("_bucket").isNotNull())
-            .repartition("request_id"))
+            .repartition(*partition_by))
     latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close"))
@@ -134,6 +144,29 @@ def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
         .when(F.col("_broken") == 1, F.lit("zero_price")).alias("reason"))
 
 
+def wide_groups(wanted: DataFrame, symbols_per_slice: int = SYMBOLS_PER_SLICE) -> DataFrame:
+    """Groups that want more symbols than one slice takes, with their number of ``slices``."""
+    slices = F.ceil(F.count(F.lit(1)) / symbols_per_slice).cast("int")
+    return wanted.groupBy("request_id", "role").agg(slices.alias("slices")).where("slices > 1")
+
+
+def sliced_panel(closes: DataFrame, wide: DataFrame) -> DataFrame:
+    """The same panel with the symbols of ``wide`` groups dealt over their slices.
+
+    A slice sees only its own symbols, so it also gets the group's calendar: one
+    row without a symbol for each date on which any symbol of the group has a
+    close.
+    """
+    g = ["request_id", "role"]
+    dealt = (closes.join(wide, g, "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+             .withColumn("slice", F.pmod(F.xxhash64("symbol"), F.col("slices")).cast("int")))
+    calendar = (dealt.where("slices > 1").select(*g, "slices", "date").distinct()
+                .select(*g, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "date",
+                        F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("double").alias("close")))
+    rows = dealt.drop("slices").unionByName(calendar).repartition("request_id", "slice")
+    return returns_panel(rows, (*g, "slice")).where(F.col("symbol").isNotNull()).drop("slice")
+
+
 def single_calendar_panel(closes: DataFrame) -> DataFrame:
     """The gap-filled panel of one group of many symbols: ``(symbol, date, close,
     filled, ret, is_first)``.
@@ -188,4 +221,17 @@ def request_panel(bars: DataFrame, requests: DataFrame, page: str | None = None,
     wanted = member_wanted(reqs)
     if with_benchmark:
         wanted = wanted.unionByName(benchmark_wanted(reqs))
-    return returns_panel(request_series(bars, wanted, start))
+    return wanted_panel(bars, wanted, start)
+
+
+def wanted_panel(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START,
+                 symbols_per_slice: int = SYMBOLS_PER_SLICE) -> DataFrame:
+    """Stored bars to the panel of the ``wanted`` symbols (``request_id``, ``role``, ``symbol``, ``interval``).
+
+    As long as no request wants more than ``symbols_per_slice`` symbols, all of a
+    request stays in one task and needs one shuffle.
+    """
+    wide = wide_groups(wanted, symbols_per_slice)
+    if wide.isEmpty():
+        return returns_panel(request_series(bars, wanted, start))
+    return sliced_panel(request_series(bars, wanted, start, ("request_id", "symbol")), wide)

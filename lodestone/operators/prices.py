@@ -224,3 +224,66 @@ def price_window(bars: DataFrame, symbols: DataFrame, as_of: str, years: int) ->
 def symbols_without_bars(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """Listed symbols that have no row in ``bars``."""
     return symbols.join(bars.select("symbol").distinct(), "symbol", "left_anti")
+
+
+def bars_at_interval(bars: DataFrame, interval, *keys: str) -> DataFrame:
+    """Bars of every key and symbol at an interval: '1d' as they are, '1mo' one per
+    month, dated its first day.  Other intervals give no rows.
+
+    ``interval`` is a column expression, so each row can have its own.  The first
+    open, highest high, lowest low, last close and adjusted close, and the sum of
+    the volumes make a month's bar.
+    """
+    bucket = F.when(interval == "1d", F.col("date")).when(interval == "1mo", F.trunc("date", "month"))
+    last = F.max(F.struct("date", "price_close", "price_adjclose")).alias("_last")
+    return (bars.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
+            .groupBy(*keys, "symbol", F.col("_bucket"))
+            .agg(F.min(F.struct("date", "price_open")).alias("_first"), F.min("price_low").alias("price_low"),
+                 F.max("price_high").alias("price_high"), last, F.sum("volume").alias("volume"))
+            .select(*keys, "symbol", F.col("_bucket").alias("date"), F.col("_first.price_open").alias("price_open"),
+                    "price_low", "price_high", "_last.price_close", "_last.price_adjclose", "volume"))
+
+
+def revised_bars(vendor_bars: DataFrame) -> DataFrame:
+    """Bars whose latest delivery differs from the stored, first one, with the latest values.
+
+    Both deliveries come out of one grouped pass.  ``changed`` names the columns
+    that differ.  A value that was changed and set back later is not listed.
+    """
+    first = F.min(F.struct("loaded_at", *TIE_ORDER)).alias("first")
+    latest = F.min(F.struct((-F.unix_micros("loaded_at")).alias("age"), *TIE_ORDER, "loaded_at")).alias("latest")
+    changed = F.array_sort(F.array_compact(F.array(*[
+        F.when(F.col(f"first.{raw}") != F.col(f"latest.{raw}"), F.lit(name)) for raw, name in STORED_VALUES.items()])))
+    return (valid_bars(vendor_bars).groupBy("symbol", "date").agg(first, latest)
+            .withColumn("changed", changed).where(F.size("changed") > 0)
+            .select("symbol", "date", *[F.col(f"latest.{raw}").alias(name) for raw, name in STORED_VALUES.items()],
+                    "changed", F.col("first.loaded_at").alias("stored_at"), F.col("latest.loaded_at").alias("latest_at")))
+
+
+def screen_symbols(bars: DataFrame, benchmark: str, start: str = ANALYSIS_START, periods: int = 252,
+                   risk_free: float = 0.018) -> DataFrame:
+    """Annualized return, volatility and Sharpe ratio, benchmark sensitivity and largest
+    drawdown of every symbol with at least one return since ``start``.
+
+    The benchmark's returns, one row per date, are sent to every task; all else
+    stays with its symbol.  A figure that would divide by zero is NULL.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    close = F.col("price_close")
+    daily = (bars.where(F.col("date") >= F.lit(start).cast("date")).select(
+        "symbol", "date", (F.try_divide(close, F.lag("price_close").over(series)) - 1).alias("ret"),
+        (F.try_divide(close, F.max("price_close").over(so_far)) - 1).alias("drop")))
+    fund = daily.where((F.col("symbol") == benchmark) & F.col("ret").isNotNull()).select("date", F.col("ret").alias("fund"))
+    both = F.when(F.col("fund").isNotNull(), F.col("ret"))
+    shared = F.when(F.col("ret").isNotNull(), F.col("fund"))
+    sums = (daily.join(F.broadcast(fund), "date", "left").groupBy("symbol").agg(
+        F.count("ret").alias("days"), (F.avg("ret") * periods).alias("annual_return"),
+        F.sqrt(F.var_samp("ret") * periods).alias("annual_std_dev"), F.covar_samp(both, shared).alias("_cov"),
+        F.var_samp(shared).alias("_fund"), F.stddev_samp(both).alias("_own_std"), F.stddev_samp(shared).alias("_fund_std"),
+        F.min("drop").alias("max_drawdown")).where("days > 0"))
+    return sums.select(
+        "symbol", "days", "annual_return", "annual_std_dev",
+        F.try_divide(F.col("annual_return") - risk_free, F.col("annual_std_dev")).alias("sharpe_ratio"),
+        F.try_divide("_cov", "_fund").alias("beta"),
+        F.try_divide(F.col("_cov"), F.col("_own_std") * F.col("_fund_std")).alias("correlation"), "max_drawdown")

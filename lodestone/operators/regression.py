@@ -1,13 +1,12 @@
 """Grouped ordinary least squares with full inference, one fit per group.
 
-Each group (an analysis request, or one symbol) holds one row per month, so a
-group is bounded by the length of the history, never by the data volume.  The
-fits run with ``groupBy(...).applyInPandas``: Spark shuffles the rows by group
-key and each task solves its groups with NumPy.
+A group (an analysis request, or one symbol) can be of any length.  Each task
+reduces the rows it holds of a group to a small triangular matrix; Spark
+shuffles those by group key, and they are merged and solved with NumPy.
 
 The solution is the minimum-norm least-squares one from the pseudo-inverse
 (the cumulative factor curves are tiny and nearly collinear, so ``X'X`` is not
-inverted).  With ``P = pinv(X)``: ``df = n - rank``, ``s2 = RSS / df``,
+formed).  With ``P = pinv(X)``: ``df = n - rank``, ``s2 = RSS / df``,
 ``std_err = sqrt(s2 * diag(P P'))``, ``t = coef / std_err``, a two-sided
 Student-t p-value and a 95% interval.  With ``df <= 0`` only the coefficients
 are reported.
@@ -30,12 +29,24 @@ RESULT_FIELDS = ("var string, coef double, std_err double, t double, p_value dou
                  "ci_low double, ci_high double")
 
 
-def fit_ols(y: np.ndarray, x: np.ndarray, names) -> list[tuple]:
-    """One result tuple per term: (var, coef, std_err, t, p_value, ci_low, ci_high)."""
-    n = x.shape[0]
+def summarize(xy: np.ndarray) -> np.ndarray:
+    """Regressors and response (last column) as a triangular matrix with the same sums of products.
+
+    It has no more rows than columns.  Those of several parts, stacked and
+    summarized again, give that of the whole.  Unlike the sums themselves it
+    keeps the precision of nearly collinear columns.
+    """
+    return np.linalg.qr(xy, mode="r")
+
+
+def fit_summary(summary: np.ndarray, n: int, names) -> list[tuple]:
+    """One result tuple per term: (var, coef, std_err, t, p_value, ci_low, ci_high),
+    from the summary of ``n`` rows."""
+    x, y = summary[:, :-1], summary[:, -1]
     pinv = np.linalg.pinv(x)
     coef = pinv @ y
-    rank = int(np.linalg.matrix_rank(x))
+    values = np.linalg.svd(x, compute_uv=False)
+    rank = int((values > values.max(initial=0) * max(n, x.shape[1]) * np.finfo(float).eps).sum())
     dof = n - rank
     out = []
     if dof <= 0:
@@ -54,27 +65,40 @@ def fit_ols(y: np.ndarray, x: np.ndarray, names) -> list[tuple]:
     return out
 
 
+def fit_ols(y: np.ndarray, x: np.ndarray, names) -> list[tuple]:
+    """The same from the rows themselves."""
+    return fit_summary(summarize(np.column_stack([x, y])), len(y), names)
+
+
 def grouped_ols(rows: DataFrame, key: str, key_type: str, y: str = "portfolio",
                 xs=FACTOR_TERMS) -> DataFrame:
     """Fit ``y`` on ``xs`` plus a constant within every ``key`` group.
 
     Rows with a NULL in ``y`` or any regressor are dropped first.  Output: one
-    row per (key, var) with var in ``xs`` order and the intercept last.
+    row per (key, var) with var in ``xs`` order and the intercept last.  Tasks
+    summarize what they hold of each group, and only the summaries meet.
     """
     names = list(xs) + [INTERCEPT]
-    clean = rows.select(key, y, *xs).dropna()
-    schema = f"{key} {key_type}, {RESULT_FIELDS}"
+    width = len(names) + 1
+    clean = rows.select(key, *xs, y).dropna()
+
+    def summaries(batches):
+        for pdf in batches:
+            for group, part in pdf.groupby(key, sort=False):
+                values = part[[*xs, y]].to_numpy(dtype=float)
+                xy = np.column_stack([values[:, :-1], np.ones(len(part)), values[:, -1]])
+                yield pd.DataFrame({key: [group], "n": [len(part)], "summary": [summarize(xy).ravel()]})
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        yv = pdf[y].to_numpy(dtype=float)
-        xv = np.column_stack([pdf[c].to_numpy(dtype=float) for c in xs] + [np.ones(len(pdf))])
-        res = fit_ols(yv, xv, names)
+        parts = np.concatenate(pdf["summary"].to_list()).reshape(-1, width)
+        res = fit_summary(summarize(parts), int(pdf["n"].sum()), names)
         frame = pd.DataFrame(res, columns=["var", "coef", "std_err", "t", "p_value",
                                            "ci_low", "ci_high"])
         frame.insert(0, key, pdf[key].iloc[0])
         return frame
 
-    return clean.groupBy(key).applyInPandas(fit, schema)
+    parts = clean.mapInPandas(summaries, f"{key} {key_type}, n long, summary array<double>")
+    return parts.groupBy(key).applyInPandas(fit, f"{key} {key_type}, {RESULT_FIELDS}")
 
 
 def significant_terms(fits: DataFrame, key: str = "request_id", level: float = 0.05) -> DataFrame:

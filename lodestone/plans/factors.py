@@ -17,7 +17,8 @@ from lodestone.plans.analysis import analysis_requests
 from lodestone.plans.market import stored_bars
 from lodestone.sources.factor_files import unzip_lines
 from lodestone.sources.landed import FACTOR_FILES, read_landed
-from lodestone.sources.store import TableStore
+from lodestone.session import materialize
+from lodestone.sources.store import LoadedFolder, TableStore
 
 FACTOR_TABLE = "factors"
 
@@ -34,7 +35,10 @@ def read_factor_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unreadable_factor_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archives that cannot be opened: the load's quarantine of files."""
-    lines = unzip_lines(factor_files(spark, base_dir))
+    return _unreadable(unzip_lines(factor_files(spark, base_dir)))
+
+
+def _unreadable(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("error").isNotNull()).select("file_id", "error")
 
 
@@ -50,12 +54,18 @@ def _months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantined_factor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data lines that cannot be stored, with the reason."""
-    return (_months(spark, base_dir).where(F.col("reason").isNotNull())
-            .select("file_id", "line_no", "period", "reason"))
+    return _rejected(_months(spark, base_dir))
+
+
+def _rejected(months: DataFrame) -> DataFrame:
+    return months.where(F.col("reason").isNotNull()).select("file_id", "line_no", "period", "reason")
 
 
 def stored_factors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed factor table as a load builds it from every landed file."""
+    """The keyed factor table: as stored, given a loaded folder, else as a load
+    builds it from every landed file."""
+    if isinstance(base_dir, LoadedFolder):
+        return base_dir.store.read(FACTOR_TABLE)
     return factors.factor_rows(_months(spark, base_dir))
 
 
@@ -64,9 +74,12 @@ def load_factors(spark: SparkSession, base_dir: str, store: TableStore | None =
     return the stored table.  The store's ``unreadable_files`` and
     ``quarantined_lines`` take what cannot be loaded."""
     store = store or TableStore.fresh(spark, "factors")
-    store.append_new(FACTOR_TABLE, stored_factors(spark, base_dir), "id")
-    store.report("unreadable_files", unreadable_factor_files(spark, base_dir))
-    store.report("quarantined_lines", quarantined_factor_lines(spark, base_dir))
+    files = factor_files(spark, base_dir)
+    lines = materialize(unzip_lines(files))
+    months = factors.parsed_months(lines.where(F.col("error").isNull()), files)
+    store.append_new(FACTOR_TABLE, factors.factor_rows(months), "id")
+    store.report("unreadable_files", _unreadable(lines))
+    store.report("quarantined_lines", _rejected(months))
     return store.read(FACTOR_TABLE)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.functions import utc_date
 from lodestone.operators import allocation, scenarios
 from lodestone.operators import panel as panels
 from lodestone.plans.analysis import SIMPLE_RETURNS_SQL, analysis_requests
@@ -31,7 +32,7 @@ class FrontierInputs:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        self.requests = analysis_requests(spark, base_dir, FRONTIER)
+        self.requests = analysis_requests(spark, base_dir, FRONTIER).withColumn("interval", F.lit("1d"))
         self.panel = panels.request_panel(stored_bars(spark, base_dir), self.requests)
         self.kept = panels.kept_returns(self.panel)
         self._moments = None
@@ -145,6 +146,23 @@ def historical_scenario_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.historical_values(inputs.kept, inputs.best_weights())
 
 
+def allocation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each request's best-Sharpe allocation, chosen on the bars before the day of
+    the request, has fared from that day on."""
+    requests = analysis_requests(spark, base_dir, FRONTIER).withColumn("interval", F.lit("1d"))
+    bars = stored_bars(spark, base_dir)
+    day = requests.select("request_id", utc_date("requested_at").alias("before"))
+    known = panels.wanted_panel(bars, panels.member_wanted(requests).join(day, "request_id"))
+    moments = materialize(allocation.moments(panels.kept_returns(known), requests))
+    best = materialize(allocation.best_sharpe(allocation.scored_candidates(moments)))
+    weights = materialize(allocation.best_weights(best, moments))
+    chosen = weights.select("request_id", F.lit(panels.MEMBER).alias("role"), F.explode("symbols").alias("symbol"),
+                            F.lit("1d").alias("interval"))
+    since = (panels.wanted_panel(bars, chosen).join(day, "request_id").where(F.col("date") >= F.col("before"))
+             .select("request_id", "symbol", "date", F.coalesce("ret", F.lit(0.0)).alias("ret")))
+    return scenarios.historical_values(since, weights)
+
+
 def scenario_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.final_value_quantiles(scenario_values(spark, base_dir))
 

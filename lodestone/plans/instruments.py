@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from lodestone.operators import instruments as ref
 from lodestone.operators.prices import month_end_closes
-from lodestone.plans.market import stored_bars
+from lodestone.operators.panel import DEFAULT_BENCHMARK
+from lodestone.plans.market import STORED_BARS_SQL, listed_symbols, stored_bars
 from lodestone.sources.html_tables import table_cells
 from lodestone.sources.landed import BROKER_BARS, CONTRACT_REPLIES, INDEX_PAGES, read_landed
-from lodestone.sources.store import TableStore
+from lodestone.session import materialize
+from lodestone.sources.store import LoadedFolder, TableStore
 
 CONTRACT_TABLE = "contracts"
 MEMBER_TABLE = "index_members"
+BROKER_BAR_TABLE = "broker_bars"
 
 
 def contract_replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +31,10 @@ def flatten_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed contracts table as a load builds it from every landed reply."""
+    """The keyed contracts table: as stored, given a loaded folder, else as a load
+    builds it from every landed reply."""
+    if isinstance(base_dir, LoadedFolder):
+        return base_dir.store.read(CONTRACT_TABLE)
     return ref.contract_rows(ref.flatten_contracts(contract_replies(spark, base_dir)))
 
 
@@ -42,10 +48,11 @@ def load_contracts(spark: SparkSession, base_dir: str, store: TableStore | None
     The store's ``unparsable_replies`` and ``unreadable_contracts`` take what cannot be loaded.
     """
     store = store or TableStore.fresh(spark, "contracts")
-    store.append_new(CONTRACT_TABLE, stored_contracts(spark, base_dir), "id")
-    replies = contract_replies(spark, base_dir)
+    replies = materialize(contract_replies(spark, base_dir).drop("body"))
+    flat = ref.flatten_contracts(replies)
+    store.append_new(CONTRACT_TABLE, ref.contract_rows(flat), "id")
     store.report("unparsable_replies", ref.unparsable_replies(replies))
-    store.report("unreadable_contracts", ref.unreadable_contracts(ref.flatten_contracts(replies)))
+    store.report("unreadable_contracts", ref.unreadable_contracts(flat))
     return store.read(CONTRACT_TABLE)
 
 
@@ -57,18 +64,32 @@ def flatten_broker_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ref.flatten_broker_bars(read_landed(spark, base_dir, BROKER_BARS))
 
 
+def load_broker_bars(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the landed price-history replies into a table with one row per contract and
+    bar time, and return it.  Bars without a time, a price or a volume go to the
+    store's ``quarantined_broker_bars``."""
+    store = store or TableStore.fresh(spark, "broker-bars")
+    valid, rejected = ref.valid_broker_bars(flatten_broker_bars(spark, base_dir))
+    store.append_new(BROKER_BAR_TABLE, ref.one_bar_each(valid), "id")
+    store.report("quarantined_broker_bars", rejected)
+    return store.read(BROKER_BAR_TABLE)
+
+
 def index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_landed(spark, base_dir, INDEX_PAGES)
 
 
 def extract_index_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Header-labelled cells of every page's first table, one row per cell."""
-    return table_cells(index_pages(spark, base_dir)).select(
+    return table_cells(index_pages(spark, base_dir)).where("row_no > 0").select(
         "page_id", "row_no", "column_no", "header", "cell")
 
 
 def stored_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed index-member table as a load builds it from every landed page."""
+    """The keyed index-member table: as stored, given a loaded folder, else as a load
+    builds it from every landed page."""
+    if isinstance(base_dir, LoadedFolder):
+        return base_dir.store.read(MEMBER_TABLE)
     pages = index_pages(spark, base_dir)
     return ref.member_rows(ref.member_candidates(table_cells(pages), pages))
 
@@ -80,9 +101,12 @@ def load_index_members(spark: SparkSession, base_dir: str,
     The store's ``quarantined_pages`` and ``quarantined_members`` take what cannot be loaded.
     """
     store = store or TableStore.fresh(spark, "index-members")
-    store.append_new(MEMBER_TABLE, stored_index_members(spark, base_dir), "id")
-    store.report("quarantined_pages", quarantined_pages(spark, base_dir))
-    store.report("quarantined_members", quarantined_members(spark, base_dir))
+    pages = index_pages(spark, base_dir)
+    cells = materialize(table_cells(pages))
+    rows = ref.member_candidates(cells, pages)
+    store.append_new(MEMBER_TABLE, ref.member_rows(rows), "id")
+    store.report("quarantined_pages", ref.broken_pages(cells, pages))
+    store.report("quarantined_members", ref.rejected_members(rows))
     return store.read(MEMBER_TABLE).select(*ref.MEMBER_COLUMNS)
 
 
@@ -110,9 +134,20 @@ def sector_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return ref.sector_returns(sectors, month_end_closes(stored_bars(spark, base_dir)))
 
 
+def index_performance(spark: SparkSession, base_dir: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Monthly return of the index with the members known at the time, beside the benchmark fund's."""
+    return ref.index_performance(stored_index_members(spark, base_dir),
+                                 month_end_closes(stored_bars(spark, base_dir)), benchmark)
+
+
+def security_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One reference row per symbol known from contracts, ticker lists, the index or prices."""
+    return ref.security_master(stored_contracts(spark, base_dir), listed_symbols(spark, base_dir),
+                               stored_index_members(spark, base_dir), stored_bars(spark, base_dir))
+
+
 # ---- equivalent SQL ----------------------------------------------------------
-# Plain SQL statement of the broker-bar flattening over the landed table, run
-# in DuckDB by the tests.
+# Plain SQL statements of what the jobs above return, run in DuckDB by the tests.
 
 BROKER_BARS_SQL = """
 SELECT md5(CAST(conid AS VARCHAR) || strftime(epoch_ms(b.t), '%Y-%m-%dT%H:%M:%S')) AS id,
@@ -121,3 +156,19 @@ SELECT md5(CAST(conid AS VARCHAR) || strftime(epoch_ms(b.t), '%Y-%m-%dT%H:%M:%S'
        timePeriod, barLength, points
 FROM (SELECT *, unnest(data) AS b FROM broker_bars)
 """
+
+# ``members`` stands for the parsed member rows (symbol, day).
+INDEX_PERFORMANCE_SQL = f"""
+WITH closes AS (
+  SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(price_close, date) AS c
+  FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01' GROUP BY 1, 2),
+rets AS (
+  SELECT symbol, month, c / nullif(lag(c) OVER (PARTITION BY symbol ORDER BY month), 0) - 1 AS ret FROM closes
+  QUALIFY ret IS NOT NULL),
+days AS (
+  SELECT month, max(day) AS day FROM (SELECT DISTINCT month FROM rets) JOIN {{members}} ON day < month GROUP BY 1),
+known AS (SELECT DISTINCT month, m.symbol FROM days JOIN {{members}} ON m.day = days.day)
+SELECT month, count(*) AS members, count(ret) AS priced, avg(ret) AS mean_return,
+       (SELECT ret FROM rets f WHERE f.symbol = 'VQX' AND f.month = k.month) AS benchmark_return
+FROM known k LEFT JOIN rets USING (month, symbol) GROUP BY month HAVING count(ret) > 0
+"""

@@ -13,10 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions import clean_symbol
+from lodestone.functions import clean_symbol, utc_date
 from lodestone.operators import prices
-from lodestone.sources.landed import TICKER_LISTS, VENDOR_BARS, read_landed
-from lodestone.sources.store import TableStore
+from lodestone.operators.joins import spread_join
+from lodestone.operators.panel import DEFAULT_BENCHMARK, request_symbols
+from lodestone.session import materialize
+from lodestone.sources.landed import ANALYSIS_REQUESTS, TICKER_LISTS, VENDOR_BARS, read_landed
+from lodestone.sources.store import LoadedFolder, TableStore
 
 PRICE_TABLE = "price_bars"
 SYMBOL_TABLE = "symbols"
@@ -27,13 +30,23 @@ def vendor_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed price table as a load builds it from every landed bar."""
+    """The keyed price table: as stored, given a loaded folder, else as a load builds
+    it from every landed bar."""
+    if isinstance(base_dir, LoadedFolder):
+        return read_price_table(base_dir.store)
     return prices.stored_bars(vendor_bars(spark, base_dir))
 
 
+def symbol_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The symbols table: every landed list as it came."""
+    if isinstance(base_dir, LoadedFolder):
+        return base_dir.store.read(SYMBOL_TABLE)
+    return read_landed(spark, base_dir, TICKER_LISTS).select("symbol", "source", F.col("listed_at").alias("_ts"))
+
+
 def listed_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Symbols of all landed ticker lists, cleaned, with the source listing them."""
-    lists = read_landed(spark, base_dir, TICKER_LISTS, "symbol", "source")
+    """Symbols of all ticker lists, cleaned, with the source listing them."""
+    lists = symbol_lists(spark, base_dir)
     return (lists.select(clean_symbol("symbol").alias("symbol"), "source")
             .where(F.col("symbol") != ""))
 
@@ -47,7 +60,7 @@ def load_price_bars_into(store: TableStore, vendor: DataFrame) -> None:
     date filter prune whole folders.
     """
     rows = prices.stored_bars(vendor).withColumn("year", F.year("date"))
-    store.append_new(PRICE_TABLE, rows, "id", partition_by=("year",))
+    store.append_new(PRICE_TABLE, rows, "id", ("year",), vendor.select(F.year("date").alias("year")))
 
 
 def read_price_table(store: TableStore) -> DataFrame:
@@ -110,8 +123,7 @@ def load_symbol_lists(spark: SparkSession, base_dir: str, store: TableStore | No
     """Append the landed ticker lists, as they are, to the symbols table and
     return the whole stored table (no deduplication, as the lists are kept)."""
     store = store or TableStore.fresh(spark, "symbols")
-    lists = read_landed(spark, base_dir, TICKER_LISTS)
-    store.append(SYMBOL_TABLE, lists.select("symbol", "source", F.col("listed_at").alias("_ts")))
+    store.append(SYMBOL_TABLE, symbol_lists(spark, str(base_dir)))
     return store.read(SYMBOL_TABLE)
 
 
@@ -156,22 +168,34 @@ def percent_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.percent_returns(stored_bars(spark, base_dir))
 
 
+def _window_symbols(spark: SparkSession, base_dir: str, symbols) -> DataFrame:
+    """The caller's own symbols, cleaned, or every listed one."""
+    if symbols is None:
+        return distinct_symbols(spark, base_dir)
+    own = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    return own.select(clean_symbol("symbol").alias("symbol")).where(F.col("symbol") != "").distinct()
+
+
 def price_history_window(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01",
-                         years: int = 3, reports: TableStore | None = None) -> DataFrame:
-    """Bars of every listed symbol in the ``years`` before ``as_of``.
+                         years: int = 3, symbols=None, interval: str = "1d",
+                         reports: TableStore | None = None) -> DataFrame:
+    """Bars of every listed symbol, or of ``symbols``, in the ``years`` before ``as_of``:
+    daily ('1d') or by month ('1mo').
 
     Symbols with no bar in the window go to ``price_window_missing`` in ``reports``.
     """
+    if interval not in ("1d", "1mo"):
+        raise ValueError(f"interval must be '1d' or '1mo', not {interval!r}")
     reports = reports or TableStore.fresh(spark, "price-window")
-    reports.report("price_window_missing", price_window_missing(spark, base_dir, as_of, years))
-    symbols = listed_symbols(spark, base_dir).select("symbol").distinct()
-    return prices.price_window(stored_bars(spark, base_dir), symbols, as_of, years)
+    reports.report("price_window_missing", price_window_missing(spark, base_dir, as_of, years, symbols))
+    window = prices.price_window(stored_bars(spark, base_dir), _window_symbols(spark, base_dir, symbols), as_of, years)
+    return window if interval == "1d" else prices.bars_at_interval(window, F.lit(interval))
 
 
 def price_window_missing(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01",
-                         years: int = 3) -> DataFrame:
-    """Listed symbols without a bar in the window: the load's failure report."""
-    symbols = listed_symbols(spark, base_dir).select("symbol").distinct()
+                         years: int = 3, symbols=None) -> DataFrame:
+    """Wanted symbols without a bar in the window: the load's failure report."""
+    symbols = _window_symbols(spark, base_dir, symbols)
     window = prices.price_window(stored_bars(spark, base_dir), symbols, as_of, years)
     return prices.symbols_without_bars(symbols, window)
 
@@ -193,7 +217,7 @@ def price_csv_roundtrip(spark: SparkSession, base_dir: str, folder: str | None =
     """Write the wide daily close panel from 2018 as a headed CSV (only when it
     has rows), read it back with dates parsed, and return it in long form."""
     from lodestone.sources.csv_panel import read_close_panel, write_close_panel
-    from lodestone.session import fresh_location, materialize
+    from lodestone.session import fresh_location
     folder = folder or fresh_location(spark, "close-panel")
     closes = materialize(prices.close_prices(stored_bars(spark, base_dir), "1d"))
     if not write_close_panel(closes, folder):
@@ -201,6 +225,40 @@ def price_csv_roundtrip(spark: SparkSession, base_dir: str, folder: str | None =
     return read_close_panel(spark, folder)
 
 
+def request_price_history(spark: SparkSession, base_dir: str, years: int = 3,
+                          reports: TableStore | None = None) -> DataFrame:
+    """Price bars of each analysis request's own symbols, at its own interval, over
+    the ``years`` before the day it was made.
+
+    Requested symbols without a bar in their window, and requests with an interval
+    other than '1d' and '1mo', go to ``requests_without_bars`` in ``reports``.
+    """
+    requests = read_landed(spark, base_dir, ANALYSIS_REQUESTS)
+    day = utc_date("requested_at")
+    wanted = request_symbols(requests).join(
+        requests.select("request_id", "interval", day.alias("until"), F.date_sub(day, 365 * years).alias("since")),
+        "request_id")
+    served = F.coalesce(F.col("interval").isin("1d", "1mo"), F.lit(False))
+    bars = (spread_join(wanted.where(served), stored_bars(spark, base_dir), "symbol", "request_id")
+            .where((F.col("date") >= F.col("since")) & (F.col("date") < F.col("until"))))
+    found = materialize(prices.bars_at_interval(bars, F.col("interval"), "request_id"))
+    missing = (wanted.withColumn("reason", F.when(served, "no_bars_in_window").otherwise("unknown_interval"))
+               .join(found.select("request_id", "symbol").distinct(), ["request_id", "symbol"], "left_anti"))
+    reports = reports or TableStore.fresh(spark, "request-history")
+    reports.report("requests_without_bars", missing.select("request_id", "symbol", "interval", "reason"))
+    return found
+
+
+def revised_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored bars that the vendor has delivered again with other values."""
+    return prices.revised_bars(vendor_bars(spark, base_dir))
+
+
+def symbol_screen(spark: SparkSession, base_dir: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Return, risk and benchmark sensitivity of every stored symbol."""
+    return prices.screen_symbols(stored_bars(spark, base_dir), benchmark)
+
+
 # ---- equivalent SQL ----------------------------------------------------------
 # Plain SQL statements of what the jobs above return, over the landed tables
 # registered as views under their own names.  The tests run them in DuckDB and
@@ -322,3 +380,65 @@ SELECT upper(trim(ticker)) AS symbol, reason, count(*) AS rows, min(date) AS fir
        max(date) AS last_date
 FROM ({BAR_REJECTS_SQL}) GROUP BY 1, 2
 """
+
+REQUEST_HISTORY_SQL = f"""
+WITH wanted AS (
+  SELECT DISTINCT request_id, interval, upper(trim(s)) AS symbol,
+         CAST(timezone('UTC', requested_at) AS DATE) AS until
+  FROM (SELECT request_id, interval, requested_at, unnest(symbols) AS s FROM analysis_requests)
+  WHERE upper(trim(s)) <> ''),
+bars AS (
+  SELECT w.request_id, w.interval, b.* FROM wanted w JOIN ({STORED_BARS_SQL}) b USING (symbol)
+  WHERE b.date >= w.until - 1095 AND b.date < w.until)
+SELECT request_id, symbol, date, price_open, price_low, price_high, price_close, price_adjclose, volume
+FROM bars WHERE interval = '1d'
+UNION ALL
+SELECT request_id, symbol, CAST(date_trunc('month', date) AS DATE), arg_min(price_open, date), min(price_low),
+       max(price_high), arg_max(price_close, date), arg_max(price_adjclose, date), sum(volume)
+FROM bars WHERE interval = '1mo' GROUP BY 1, 2, 3
+"""
+
+REVISED_BARS_SQL = """
+WITH valid AS (
+  SELECT upper(trim(ticker)) AS symbol, date, open, low, high, close, adjclose, volume, loaded_at FROM vendor_bars
+  WHERE upper(trim(ticker)) <> '' AND date IS NOT NULL
+    AND coalesce(isnan(open + high + low + close + adjclose + volume), true) = false),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+              ORDER BY loaded_at, adjclose, close, open, high, low, volume) AS first,
+         row_number() OVER (PARTITION BY symbol, date
+              ORDER BY loaded_at DESC, adjclose, close, open, high, low, volume) AS latest
+  FROM valid)
+SELECT n.symbol, n.date, n.open AS price_open, n.low AS price_low, n.high AS price_high, n.close AS price_close,
+       n.adjclose AS price_adjclose, n.volume,
+       list_sort(list_filter([
+         CASE WHEN n.open <> o.open THEN 'price_open' END, CASE WHEN n.low <> o.low THEN 'price_low' END,
+         CASE WHEN n.high <> o.high THEN 'price_high' END, CASE WHEN n.close <> o.close THEN 'price_close' END,
+         CASE WHEN n.adjclose <> o.adjclose THEN 'price_adjclose' END,
+         CASE WHEN n.volume <> o.volume THEN 'volume' END], lambda x: x IS NOT NULL)) AS changed,
+       timezone('UTC', o.loaded_at) AS stored_at, timezone('UTC', n.loaded_at) AS latest_at
+FROM ranked n JOIN ranked o ON n.symbol = o.symbol AND n.date = o.date AND n.latest = 1 AND o.first = 1
+WHERE (n.open, n.low, n.high, n.close, n.adjclose, n.volume) <> (o.open, o.low, o.high, o.close, o.adjclose, o.volume)
+"""
+
+SYMBOL_SCREEN_SQL = f"""
+WITH b AS (
+  SELECT symbol, date, price_close,
+         price_close / nullif(lag(price_close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS ret,
+         price_close / nullif(max(price_close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS fall
+  FROM ({STORED_BARS_SQL}) WHERE date >= DATE '2018-01-01'),
+pair AS (
+  SELECT b.symbol, b.ret, f.ret AS fund FROM b JOIN b f USING (date)
+  WHERE f.symbol = 'VQX' AND b.ret IS NOT NULL AND f.ret IS NOT NULL),
+fund AS (
+  SELECT symbol, covar_samp(ret, fund) / nullif(var_samp(fund), 0) AS beta,
+         covar_samp(ret, fund) / nullif(stddev_samp(ret) * stddev_samp(fund), 0) AS correlation
+  FROM pair GROUP BY 1),
+own AS (
+  SELECT symbol, count(ret) AS days, 252 * avg(ret) AS annual_return, sqrt(252 * var_samp(ret)) AS annual_std_dev,
+         min(fall) AS max_drawdown
+  FROM b GROUP BY 1 HAVING count(ret) > 0)
+SELECT symbol, days, annual_return, annual_std_dev, (annual_return - 0.018) / nullif(annual_std_dev, 0) AS sharpe_ratio,
+       beta, correlation, max_drawdown
+FROM own LEFT JOIN fund USING (symbol)
+"""

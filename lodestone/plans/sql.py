@@ -1,18 +1,16 @@
 """Caller-supplied SQL over the stored tables.
 
 The stored tables (price bars, contracts, index members, factors, symbols)
-are derived from the landed inputs and registered as temporary views of the
-session under their table names; the text runs with ``spark.sql`` and any
+are read from a loaded folder's store, or derived from the landed inputs, and
+registered as temporary views of the session under their table names; the text runs with ``spark.sql`` and any
 values go in as bound parameters, never pasted into the text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestone.plans import factors, market, instruments
-from lodestone.sources.landed import TICKER_LISTS, read_landed
 
 DEFAULT_QUERY = """
 SELECT b.symbol, b.bars, b.first_date, b.last_date, c.conid, m.gics_sector
@@ -25,14 +23,13 @@ LEFT JOIN (SELECT upper(trim(symbol)) AS symbol, max(gics_sector) AS gics_sector
 
 
 def register_stored_tables(spark: SparkSession, base_dir: str) -> list[str]:
-    """Register the stored tables derived from ``base_dir`` as temporary views."""
+    """Register the stored tables of ``base_dir`` as temporary views."""
     views = {
         market.PRICE_TABLE: market.stored_bars(spark, base_dir),
         instruments.CONTRACT_TABLE: instruments.stored_contracts(spark, base_dir),
         instruments.MEMBER_TABLE: instruments.stored_index_members(spark, base_dir),
         factors.FACTOR_TABLE: factors.stored_factors(spark, base_dir),
-        market.SYMBOL_TABLE: read_landed(spark, base_dir, TICKER_LISTS).select(
-            "symbol", "source", F.col("listed_at").alias("_ts")),
+        market.SYMBOL_TABLE: market.symbol_lists(spark, base_dir),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -118,9 +118,10 @@ def _parse_batches(batches):
                "table_closed": []}
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             rows, closed = first_table(html)
-            if not rows:
-                continue
-            headers = rows[0]
+            headers = rows[0] if rows else []
+            if closed and len(rows) < 2:
+                for name, value in zip(out, (page_id, 0, 0, None, None, True)):
+                    out[name].append(value)
             for r, cells in enumerate(rows[1:], start=1):
                 for c, text in enumerate(cells, start=1):
                     out["page_id"].append(page_id)
@@ -140,5 +141,9 @@ def _parse_batches(batches):
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
-    """Cells of each page's first table in long form, with header labels."""
+    """Cells of each page's first table in long form, with header labels.
+
+    A complete table without any row below its header gives one row numbered 0,
+    without a cell, which tells it from a table that was cut off.
+    """
     return pages.select("page_id", "html").mapInPandas(_parse_batches, CELL_SCHEMA)

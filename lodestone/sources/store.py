@@ -16,27 +16,40 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodestone.session import fresh_location
 
 
-# Layouts of the stored tables, as Spark DDL.
+# Layouts of the stored tables, as Spark DDL.  Writes check the NOT NULL columns.
 STORED_TABLE_DDL = {
-    "price_bars": "id STRING, date DATE, symbol STRING, price_open DOUBLE, price_low DOUBLE, "
-                  "price_high DOUBLE, price_close DOUBLE, price_adjclose DOUBLE, volume DOUBLE, "
-                  "_ts TIMESTAMP",
-    "contracts": "id STRING, conid BIGINT, symbol STRING, name STRING, chinese_name STRING, "
-                 "asset_class STRING, exchange STRING, is_us BOOLEAN, _ts TIMESTAMP",
-    "index_members": "id STRING, symbol STRING, security STRING, sec_filings STRING, "
+    "price_bars": "id STRING NOT NULL, date DATE NOT NULL, symbol STRING NOT NULL, price_open DOUBLE NOT NULL, "
+                  "price_low DOUBLE NOT NULL, price_high DOUBLE NOT NULL, price_close DOUBLE NOT NULL, "
+                  "price_adjclose DOUBLE NOT NULL, volume DOUBLE NOT NULL, _ts TIMESTAMP NOT NULL",
+    "contracts": "id STRING NOT NULL, conid BIGINT NOT NULL, symbol STRING, name STRING, chinese_name STRING, "
+                 "asset_class STRING, exchange STRING, is_us BOOLEAN, _ts TIMESTAMP NOT NULL",
+    "index_members": "id STRING NOT NULL, symbol STRING NOT NULL, security STRING NOT NULL, sec_filings STRING, "
                      "gics_sector STRING, gics_sub_industry STRING, headquarters_location STRING, "
                      "date_added STRING, date_first_added STRING, cik STRING, founded STRING, "
-                     "_ts TIMESTAMP",
-    "factors": "id STRING, date DATE, mkt_rf DOUBLE, smb DOUBLE, hml DOUBLE, rmw DOUBLE, "
-               "cma DOUBLE, rf DOUBLE, _ts TIMESTAMP",
+                     "_ts TIMESTAMP NOT NULL",
+    "factors": "id STRING NOT NULL, date DATE NOT NULL, mkt_rf DOUBLE, smb DOUBLE, hml DOUBLE, rmw DOUBLE, "
+               "cma DOUBLE, rf DOUBLE, _ts TIMESTAMP NOT NULL",
     "symbols": "symbol STRING, source STRING, _ts TIMESTAMP",
 }
 
 
+def with_required(name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` for the stored table ``name``; a null in one of its NOT NULL columns
+    stops the write with an error that names table and column."""
+    if name not in STORED_TABLE_DDL:
+        return rows
+    layout = StructType.fromDDL(STORED_TABLE_DDL[name])
+    checks = {f.name: F.when(F.col(f.name).isNotNull(), F.col(f.name)).otherwise(
+        F.raise_error(F.lit(f"{name}.{f.name} must not be null")).cast(f.dataType))
+        for f in layout if not f.nullable and f.name in rows.columns}
+    return rows.withColumns(checks) if checks else rows
+
+
 class TableStore:
     """A folder of stored tables, one Parquet folder per table."""
 
@@ -94,7 +107,7 @@ class TableStore:
             raise ValueError(f"mode must be one of {sorted(modes)}, not {mode!r}")
         if batch_ts is not None:
             rows = rows.withColumn("_ts", F.lit(batch_ts).cast("timestamp"))
-        rows.write.mode(modes[mode]).parquet(self.path(name))
+        with_required(name, rows).write.mode(modes[mode]).parquet(self.path(name))
 
     def create_tables(self, schemas: dict | None = None) -> list[str]:
         """Create each named table (by default every stored table), empty with its
@@ -129,20 +142,52 @@ class TableStore:
             rows = rows.exceptAll(self.spark.read.parquet(self.path(name)))
         rows.write.mode("append").parquet(self.path(name))
 
-    def append_new(self, name: str, rows: DataFrame, key, partition_by=None) -> None:
+    def stored_keys(self, name: str, keys, batch: DataFrame, partition_by=()) -> DataFrame:
+        """Keys of the stored rows that lie in the same folders as the rows of ``batch``.
+
+        A table has few distinct folder values (years, say), so those of the
+        batch are collected and the rest of the table is never opened.
+        """
+        stored = self.spark.read.parquet(self.path(name))
+        # A table that was only created has no folders yet.
+        for column in [c for c in partition_by if c in stored.columns]:
+            values = [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
+            stored = stored.where(F.col(column).isin(values))
+        return stored.select(*keys)
+
+    def append_new(self, name: str, rows: DataFrame, key, partition_by=(), batch: DataFrame | None = None) -> None:
         """Append only rows whose ``key`` is not stored yet.
 
         ``rows`` must already hold one row per key.  The anti join against the
         stored keys is a shuffle on the key; both sides are partitioned by it,
         so it scales with the table rather than with any single task.
         ``partition_by`` names columns to lay the table out by (for example a
-        year, so that readers filtering on dates skip whole folders).
+        year, so that readers filtering on dates skip whole folders); a key must
+        always lie in the same folder.  Each folder gets files of even size, not one
+        from every task.  ``batch`` is something cheaper to scan than ``rows``
+        that has the same folder values, such as the landed rows behind them.
         """
         keys = [key] if isinstance(key, str) else list(key)
         if self.exists(name):
-            stored = self.spark.read.parquet(self.path(name)).select(*keys)
+            stored = self.stored_keys(name, keys, rows if batch is None else batch, partition_by)
             rows = rows.join(stored, keys, "left_anti")
-        writer = rows.write.mode("append")
+        rows = with_required(name, rows)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+            rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
+
+
+class LoadedFolder(str):
+    """A folder of landed tables together with the store that its loads have filled.
+
+    Jobs take it wherever they take the folder; they then read the stored
+    tables and leave the landed deliveries behind them alone.
+    """
+
+    store: TableStore
+
+    def __new__(cls, folder: str, store: TableStore) -> "LoadedFolder":
+        made = super().__new__(cls, folder)
+        made.store = store
+        return made

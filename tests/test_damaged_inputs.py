@@ -10,11 +10,14 @@ import zipfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from lodestone.operators import instruments
 from lodestone.operators.factors import coerce_numeric
 from lodestone.operators.holdings import position_weights
 from lodestone.plans import market, sql
 from lodestone.sources.factor_files import _lines_of
+from lodestone.sources.html_tables import table_cells
 from lodestone.streaming.loads import PriceStream, read_stream
 
 
@@ -62,3 +65,14 @@ def test_stream_survives_a_batch_of_rejected_bars_only(spark, tiny_dir, tmp_path
         pq.write_table(table, landing / f"{name}.parquet")
         load.run_available(read_stream(spark, str(landing), max_files_per_trigger=1))
     assert load.stored_bars(spark).count() > 0 and load.monthly_bars(spark).count() > 0
+
+
+def test_page_with_only_a_header_is_complete(spark):
+    """Such a page has no members, but nothing is wrong with it; a cut-off one is quarantined."""
+    pages = spark.createDataFrame([
+        (1, "<table><tr><th>Symbol</th></tr></table>"), (2, "<table><tr><th>Symbol</th></tr>"), (3, "<p>Moved</p>"),
+        (4, "<table><tr><th>Symbol<th>Security</tr><tr><td>A<td>Aco</tr></table>")], "page_id long, html string")
+    pages = pages.withColumn("fetched_at", F.current_timestamp())
+    cells = table_cells(pages)
+    assert sorted(r.page_id for r in instruments.broken_pages(cells, pages).collect()) == [2, 3]
+    assert [r.page_id for r in instruments.member_candidates(cells, pages).collect()] == [4]
