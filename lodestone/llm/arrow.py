@@ -4,13 +4,37 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def texts_as_bytes(column: pa.Array) -> list:
-    """UTF-8 bytes of each text; None for null."""
-    return column.cast(pa.binary()).to_pylist()
+def texts_as_bytes(column: pa.Array):
+    """UTF-8 bytes of each text, one after the other; None for null."""
+    return (x.as_py() for x in column.cast(pa.binary()))
+
+
+def slices(batches, text: str, size: int = 8_000_000):
+    """The batches' rows in slices of about ``size`` bytes of text, at least one row each."""
+    for rows in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(rows.column(text)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < rows.num_rows:
+            before = ends[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield rows.slice(first, end - first)
+            first = end
+
+
+def unused_names(df, *names: str) -> list[str]:
+    """The names, with more underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
 
 
 def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import extended, with_columns, without
+from lodestone.llm.arrow import slices, unused_names, without
 from lodestone.sources.landed import read_landed
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
 PROFILE_SIZE = 400
-#: Characters counted together while learning; bounds the memory of a task.
-CHARS_AT_ONCE = 4_000_000
+#: Text counted together while learning; bounds the memory of a task.
+BYTES_AT_ONCE = 500_000
 
 #: Letters are told apart by 10 bits, so an n-gram fits in 32: Latin and Greek
 #: letters keep their own number, those of later blocks share one.
@@ -59,6 +59,15 @@ def gram_counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(np.append(first, len(grams)))
 
 
+def add_counts(*tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One table of n-grams and counts from several, given as n-grams, counts, n-grams, counts ..."""
+    grams, counts = np.concatenate(tables[::2]), np.concatenate(tables[1::2])
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[first], np.add.reduceat(counts[order], first)
+
+
 def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` most frequent of the ascending n-grams, ties in their order."""
     return grams[np.argsort(-counts, kind="stable")[:size]]
@@ -68,28 +77,24 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
                    size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """Profile of each non-null ``lang``, from all texts labelled with it.
 
-    Tasks count the n-grams of many documents at once and pass on one row per
+    Each task adds up the n-grams of its documents and passes on one row per
     language and n-gram; only the finished profiles, ``size`` numbers per
     language, come to the driver.  Labels without any letter in their texts
     get no profile.
     """
     def count(batches):
-        for rows in batches:
+        tables: dict[str, tuple[np.ndarray, ...]] = {}
+        for rows in slices(batches, "text", BYTES_AT_ONCE):
             by: dict[str, list[np.ndarray]] = {}
-            for label, value in zip(rows.column(1).to_pylist(), rows.column(0).to_pylist()):
+            for label, value in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist()):
                 by.setdefault(label, []).append(letter_codes(value))
             for label, codes in by.items():
-                held: list[np.ndarray] = []
-                for k, one in enumerate(codes, 1):
-                    held.append(one)
-                    if k == len(codes) or sum(map(len, held)) > CHARS_AT_ONCE:
-                        joined, held = np.concatenate(held), []
-                        if len(joined):
-                            grams, counts = gram_counts(joined)
-                            yield pa.RecordBatch.from_pydict({
-                                "lang": pa.array([label] * len(grams), pa.string()),
-                                "gram": pa.array(grams.astype(np.int64)),
-                                "n": pa.array(counts.astype(np.int64))})
+                if len(joined := np.concatenate(codes)):
+                    tables[label] = add_counts(*tables.get(label, ()), *gram_counts(joined))
+        for label, (grams, counts) in tables.items():
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([label] * len(grams), pa.string()), "gram": pa.array(grams.astype(np.int64)),
+                "n": pa.array(counts.astype(np.int64))})
 
     grams = (labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
              .where("text is not null and lang is not null")
@@ -142,15 +147,17 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text"
     text is read whole; columns named like the new ones are replaced.
     """
     table = ProfileTable(profiles, size)
-    kept = without(docs, pred, score)
 
-    def predict(batches):
-        for rows in batches:
-            found = [table.nearest(x) for x in rows.column(text).to_pylist()]
-            yield with_columns(rows, **{pred: pa.array([x for x, _ in found], pa.string()),
-                                        score: pa.array([x for _, x in found], pa.float64())})
+    @F.arrow_udf(returnType="struct<pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [table.nearest(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()),
+                                           pa.array([x for _, x in found], pa.float64())], ["pred", "score"])
 
-    return kept.mapInArrow(predict, extended(kept.schema, **{pred: "string", score: "double"}))
+    kept = without(docs, pred, score)
+    found, = unused_names(docs, "found")
+    return (kept.withColumn(found, predict.asNondeterministic()(text))
+            .withColumns({pred: F.col(found)["pred"], score: F.col(found)["score"]}).drop(found))
 
 
 def is_held_out(doc_id: str = "doc_id"):

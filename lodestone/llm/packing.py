@@ -43,7 +43,8 @@ def byte_ranks(rules: dict) -> dict[bytes, int] | None:
     cut, model = rules.get("pre_tokenizer") or {}, rules["model"]
     if (cut.get("type") != "ByteLevel" or not cut.get("use_regex", True) or cut.get("add_prefix_space", True)
             or rules.get("normalizer") or model.get("type") != "BPE" or model.get("dropout")
-            or model.get("ignore_merges") or not all(x["special"] for x in rules.get("added_tokens", []))):
+            or model.get("ignore_merges") or not all(x["special"] and not (x["lstrip"] or x["rstrip"] or x["single_word"])
+                                                     for x in rules.get("added_tokens", []))):
         return None
     merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
     if merged != sorted(merged):
@@ -59,19 +60,20 @@ def byte_ranks(rules: dict) -> dict[bytes, int] | None:
 def text_encoder(tokenizer: str):
     """A function from a whole text to the array of its ids, for the text of a tokenizer's JSON file.
 
-    Names of special tokens in a text are plain text.  Byte-level vocabularies are
+    The name of a special token in a text is that token, as the tokenizer reads it.  Byte-level vocabularies are
     run by tiktoken, which gives the same ids in a quarter of the time.
     """
-    ranks = byte_ranks(json.loads(tokenizer))
+    rules = json.loads(tokenizer)
+    ranks = byte_ranks(rules)
     if ranks:
         import tiktoken
 
-        model = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: model.encode_to_numpy(text, disallowed_special=())
+        model = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks,
+                                  special_tokens={x["content"]: x["id"] for x in rules.get("added_tokens", [])})
+        return lambda text: model.encode_to_numpy(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
     return lambda text: np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

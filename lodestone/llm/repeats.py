@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import extended, texts_as_bytes, whole_groups, without
+from lodestone.llm.arrow import slices, texts_as_bytes, unused_names, whole_groups, without
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
 
@@ -174,7 +174,7 @@ def _runs(docs: DataFrame, length: int, combine: bool) -> DataFrame:
     of ``copies``, so a passage found everywhere stays a few rows per task.
     """
     def cut(batches):
-        for rows in batches:
+        for rows in slices(batches, "text"):
             docs_of, firsts, sizes, buckets, bodies = [], [], [], [], []
             for doc, text in zip(rows.column(0).to_numpy(), texts_as_bytes(rows.column(1))):
                 first, size, bucket = stretches(np.frombuffer(text, np.uint8), length)
@@ -330,29 +330,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     text long enough to repeat; rows that share only an id, or have none, are
     documents of their own.
     """
-    kept = without(docs, "kept", "removed", "_key", "_doc")
+    kept = without(docs, "kept", "removed")
     whole = F.coalesce(F.col(text), F.lit(""))
-    key = F.xxhash64(F.col(doc_id), F.col(text))
-    keyed = kept.select(key.alias("doc"), whole.alias("text"))
-    spans = find_repeats(keyed, length, block).withColumnRenamed("doc", "_doc")
-    schema = extended(kept.schema, kept="binary", removed="array<struct<start:long,end:long>>")
-
-    names = kept.columns
-
-    def cut(batches):
-        for rows in batches:
-            found = [_cut(x or b"", p, length) for x, p in
-                     zip(texts_as_bytes(rows.column(text)), rows.column("spans").to_pylist())]
-            out = rows.select(names)
-            for name, values, kind in (
-                    ("kept", [x for x, _ in found], pa.binary()),
-                    ("removed", [[{"start": a, "end": b} for a, b in s] for _, s in found],
-                     pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))):
-                out = out.append_column(name, pa.array(values, kind))
-            yield out
-
-    return (kept.withColumn("_key", key).join(spans, F.col("_key") == F.col("_doc"), "left")
-            .drop("_key", "_doc").mapInArrow(cut, schema))
+    key, doc, places, left = unused_names(docs, "key", "doc", "spans", "left")
+    keyed = kept.withColumn(key, F.xxhash64(F.col(doc_id), F.col(text)))
+    spans = find_repeats(keyed.select(F.col(key).alias("doc"), whole.alias("text")), length, block).toDF(doc, places)
+
+    @F.arrow_udf(returnType="struct<kept:binary,removed:array<struct<start:long,end:long>>>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        found = [_cut(x or b"", p.as_py(), length) for x, p in zip(texts_as_bytes(texts), spans)]
+        return pa.StructArray.from_arrays([
+            pa.array([x for x, _ in found], pa.binary()),
+            pa.array([[{"start": a, "end": b} for a, b in s] for _, s in found],
+                     pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["kept", "removed"])
+
+    return (keyed.join(spans, F.col(key) == F.col(doc), "left")
+            .withColumn(left, cut.asNondeterministic()(text, places))
+            .withColumns({"kept": F.col(left)["kept"], "removed": F.col(left)["removed"]}).drop(key, doc, places, left))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import without
+from lodestone.llm.arrow import unused_names, without
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
 
@@ -119,9 +119,9 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id",
     texts count as empty, rows equal in text and id stay in one shard, and an
     empty table gives no rows.
     """
-    rows = without(docs, "size", "shard", "slot", "key", "range").withColumns(
-        {"size": size_of(text), "key": _key(text, doc_id)})
-    keyed = materialize(rows.select("key", "size"))
+    key, part = unused_names(docs, "key", "range")
+    rows = without(docs, "size", "shard", "slot").withColumns({"size": size_of(text), key: _key(text, doc_id)})
+    keyed = materialize(rows.select(F.col(key).alias("key"), "size"))
     n, total = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     splitters = draw_splitters(keyed, total, max(FEWEST_RANGES, n // ROWS_PER_RANGE)) if n else []
     cuts = place_boundaries(keyed, splitters, total, shards) if n else []
@@ -134,11 +134,11 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id",
         filled = 0 if k and edges[k - 1] in cuts else filled
         first.append(filled)
         filled += counts.get(k, 0)
-    own = F.row_number().over(Window.partitionBy("range").orderBy("key"))
-    return (rows.withColumn("range", _range_of(F.col("key"), edges)).withColumn("slot", own)
-            .withColumns({"shard": _range_of(F.col("key"), cuts).cast("int"),
-                          "slot": (F.get(_numbers(first), F.col("range")) + F.col("slot") - 1).cast("long")})
-            .drop("key", "range"))
+    own = F.row_number().over(Window.partitionBy(part).orderBy(key))
+    return (rows.withColumn(part, _range_of(F.col(key), edges)).withColumn("slot", own)
+            .withColumns({"shard": _range_of(F.col(key), cuts).cast("int"),
+                          "slot": (F.get(_numbers(first), F.col(part)) + F.col("slot") - 1).cast("long")})
+            .drop(key, part))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

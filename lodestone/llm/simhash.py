@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import extended, texts_as_bytes, whole_groups, with_columns, without
+from lodestone.llm.arrow import texts_as_bytes, unused_names, whole_groups, without
 from lodestone.llm.components import smallest_reachable
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
@@ -56,14 +56,11 @@ def fingerprint(text: bytes | None, words_per_shingle: int = SHINGLE_WORDS) -> i
 def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint",
                      words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with each whole text's fingerprint as a long column."""
-    kept = without(docs, name)
+    @F.arrow_udf(returnType="long")
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(x, words_per_shingle) for x in texts_as_bytes(texts)], pa.int64())
 
-    def add(batches):
-        for rows in batches:
-            yield with_columns(rows, **{name: pa.array(
-                [fingerprint(x, words_per_shingle) for x in texts_as_bytes(rows.column(text))], pa.int64())})
-
-    return kept.mapInArrow(add, extended(kept.schema, **{name: "long"}))
+    return without(docs, name).withColumn(name, find.asNondeterministic()(text))
 
 
 def segment_counts(prints: np.ndarray) -> np.ndarray:
@@ -171,12 +168,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     printed = materialize(add_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                            words_per_shingle=words_per_shingle).drop("text"))
-    distinct = (printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-                .where(F.col("id").isNotNull()))
-    distinct = materialize(distinct)
-    roots = smallest_reachable(link_fingerprints(distinct, max_bits))
-    labelled = distinct.join(roots, F.col("id") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("root", "id").alias("component_id"))
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    # Fingerprints stand for themselves, as some may have no id at all.
+    roots = smallest_reachable(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), max_bits))
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("_print"), "least", F.coalesce("root", "fingerprint").alias("root"))
+    labelled = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("root", "least")
     return (printed.join(labelled, F.col("fingerprint") == F.col("_print"), "left")
             .select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id"))
 
@@ -189,6 +186,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     whose text is a duplicate.  Null ids come last, and of rows equal in both
     any one stays.
     """
+    own_id, own_hash, stays = unused_names(docs, "_id", "_hash", "stays")
     named = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("text"))
     rows = materialize(add_fingerprints(named, words_per_shingle=words_per_shingle)
                        .groupBy("fingerprint", "_id", "_hash").count())
@@ -203,9 +201,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Few rows are dropped or repeated, so the documents meet only those.
     own = F.col("_id").eqNullSafe(F.col("_chosen")) & (F.col("_hash") == F.col("_text"))
     found = materialize(rows.join(chosen, own, "left")
-                        .where("stays is null or count > 1").select("_id", "_hash", "stays"))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    kept, repeated = docs.join(found, same, "left_anti"), found.where("stays")
+                        .where("stays is null or count > 1").select("_id", "_hash", "stays")).toDF(own_id, own_hash, stays)
+    same = F.col(doc_id).eqNullSafe(F.col(own_id)) & (F.xxhash64(text) == F.col(own_hash))
+    kept, repeated = docs.join(found, same, "left_anti"), found.where(F.col(stays))
     if not repeated.isEmpty():
         kept = kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))
     return kept

@@ -22,8 +22,11 @@ ALLOW, BLOCK = "allow", "block"
 #: Rules (host and path), which also hold for subdomains and longer paths; the longest wins.
 RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 BITS_PER_KEY, PROBES = 10, 5
-#: Keys that one list may hold, so that its filters (about 2 bytes a key) can go to every task.
-MOST_LISTED = 100_000_000
+#: Place of no rule: after all others.
+NO_PLACE = 2 ** 62
+#: Rules whose filters (about 2 bytes each) go to every task at once.  Longer lists are
+#: judged in several passes, each over the keys with one remainder.
+RULES_PER_PASS = 100_000_000
 
 
 class BloomFilter:
@@ -82,8 +85,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
     """
     inside = materialize(listed.select("key"))
     count = inside.count()
-    if count > MOST_LISTED:
-        raise ValueError(f"{count} listed keys; split lists of over {MOST_LISTED}")
     outside = universe.select("key").join(inside, "key", "left_anti")
     levels: list[BloomFilter] = []
     while count:
@@ -122,7 +123,8 @@ def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.transform(F.array_sort(keys), lambda k: k["key"])
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
+               rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that fits (else null) and the ``verdict``.
 
     ``rules`` has distinct ``rule`` texts, host and path from its first slash,
@@ -136,10 +138,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
              .withColumn("_keys", rule_keys(F.col("host"), F.col("path"), sorted(lengths) or [1])))
     universe = keyed.select(F.explode("_keys").alias("rule")).distinct().select(F.xxhash64("rule").alias("key"))
     universe = materialize(universe.distinct())
-    lists = [(verdict, build_cascade(rules.where(F.col("verdict") == verdict)
-                                     .select(F.xxhash64("rule").alias("key")), universe))
-             for verdict in (ALLOW, BLOCK)]
-    keyed = keyed.withColumn("_hashes", F.transform("_keys", lambda k: F.xxhash64(k)))
+    listed = rules.select("verdict", F.xxhash64("rule").alias("key"))
+    passes = max(1, -(-rules.count() // rules_per_pass))
+    judged = keyed.withColumns({"_hashes": F.transform("_keys", lambda k: F.xxhash64(k)),
+                                "_best": F.lit(None).cast("long"), "verdict": F.lit(ALLOW)})
+    for turn in range(passes):
+        own = F.pmod("key", F.lit(passes)) == turn
+        lists = [(verdict, build_cascade(listed.where(own & (F.col("verdict") == verdict)), universe.where(own)))
+                 for verdict in (ALLOW, BLOCK)]
+        judged = _judge(judged, lists, turn, passes)
+        if passes > 1:
+            judged = materialize(judged)
+    return judged.withColumn("rule", F.get("_keys", F.col("_best").cast("int"))).drop("_keys", "_hashes", "_best")
+
+
+def _judge(pages: DataFrame, lists: list, turn: int, passes: int) -> DataFrame:
+    """``pages`` with the longest rule so far (``_best``, its place among the ``_hashes``) and
+    its verdict, after also looking up the keys of this turn."""
+    names = [c for c in pages.columns if c not in ("_best", "verdict")]
 
     def judge(batches):
         for rows in batches:
@@ -147,18 +163,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
             keys = hashes.flatten().to_numpy()
             row = np.repeat(np.arange(rows.num_rows), hashes.value_lengths().to_numpy())
             place = np.arange(len(keys)) - np.searchsorted(row, row)
-            best, verdict = np.full(rows.num_rows, len(keys)), np.full(rows.num_rows, ALLOW, object)
+            best = rows.column("_best").fill_null(NO_PLACE).to_numpy().copy()
+            verdict = np.array(rows.column("verdict").to_pylist(), object)
+            own = keys % passes == turn
             for name, levels in lists:
-                hit = np.flatnonzero(in_cascade(levels, keys))
-                first = np.full(rows.num_rows, len(keys))
+                hit = np.flatnonzero(in_cascade(levels, keys) & own)
+                first = np.full(rows.num_rows, NO_PLACE)
                 np.minimum.at(first, row[hit], place[hit])
                 verdict[first < best] = name
                 best = np.minimum(best, first)
-            yield with_columns(rows, _best=pa.array(best, pa.int64(), mask=best == len(keys)),
+            yield with_columns(rows.select(names), _best=pa.array(best, pa.int64(), mask=best == NO_PLACE),
                                verdict=pa.array(verdict, pa.string()))
 
-    judged = keyed.mapInArrow(judge, extended(keyed.schema, _best="long", verdict="string"))
-    return judged.withColumn("rule", F.get("_keys", F.col("_best").cast("int"))).drop("_keys", "_hashes", "_best")
+    return pages.mapInArrow(judge, extended(pages.select(names).schema, _best="long", verdict="string"))
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -264,7 +264,6 @@ def test_fast_tokenizing_gives_the_same_ids():
     assert packing.byte_ranks(json.loads(rules))
     encode = packing.text_encoder(rules)
     plain = Tokenizer.from_str(rules)
-    plain.encode_special_tokens = True
     draw = np.random.default_rng(5)
     signs = ["a", "It's", "'ll", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x0b", "12", "!?", "é",
              "語", "<|endoftext|>", "\u0301", "\x00", "😀"]
