@@ -209,7 +209,7 @@ _RUN_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int
 def _pieces(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The text of one stretch of each kind in ``wanted``, cut from the documents."""
     by_doc = wanted.groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_list(F.struct("first", "size", "bucket", "large")).alias("_wanted"))
+        F.collect_list(F.struct("first", "size", "bucket")).alias("_wanted"))
 
     def cut(batches):
         for rows in batches:
@@ -219,11 +219,11 @@ def _pieces(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 out += [{"doc": doc, **x, "piece": text[x["first"]:x["first"] + x["size"] + length - 1]}
                         for x in places]
             yield pa.RecordBatch.from_pylist(out, pa.schema([
-                ("bucket", pa.int64()), ("large", pa.bool_()), ("doc", pa.int64()), ("first", pa.int32()),
-                ("size", pa.int32()), ("piece", pa.binary())]))
+                ("bucket", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("size", pa.int32()),
+                ("piece", pa.binary())]))
 
     return keyed.join(by_doc, F.col("doc") == F.col("_doc")).mapInArrow(
-        cut, "bucket long, large boolean, doc long, first int, size int, piece binary")
+        cut, "bucket long, doc long, first int, size int, piece binary")
 
 
 def _sorted_repeats(pieces: DataFrame, length: int, block: int) -> DataFrame:
@@ -294,12 +294,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, block: int = BLOCK) -> D
                .withColumn("large", F.sum(F.col("size") + length - 1).over(kinds) > block)
                .where("copies > 1 or kinds > 1"))
     stretch = materialize(stretch)
-    pieces = _pieces(docs, stretch.where("kinds > 1"), length)
+    to_sort, to_count = (stretch.where("kinds > 1").where(x) for x in ("not large", "large"))
     copied = stretch.where("copies > 1").select("bucket", "body")
     places = (_runs(docs, length, combine=False).join(copied, ["bucket", "body"])
               .select("doc", "first", "size")
-              .unionByName(_sorted_repeats(pieces.where("not large"), length, block))
-              .unionByName(_counted_repeats(pieces.where("large"), length)))
+              .unionByName(_sorted_repeats(_pieces(docs, to_sort, length), length, block)))
+    if not to_count.isEmpty():
+        places = places.unionByName(_counted_repeats(_pieces(docs, to_count, length), length))
     return places.groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("spans"))
 
 
