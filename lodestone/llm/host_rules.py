@@ -1,20 +1,23 @@
 """Quality rules judged twice: on each document, and on the domain it came from.
 
 A document fails on its own if it has too few words or repeats itself too much.
-Domains are then judged by how many of their documents fail.  A small domain's
+Domains are then judged by how many of their documents break each of several
+rules, also those too weak to turn down a single document.  A small domain's
 failure rate says little, so every rate is shrunk towards the corpus by a beta
 prior fitted to all domains, and a domain is turned down only when even a
-cautious low estimate of its rate is above the limit.
+cautious low estimate of one of its rates is above the limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.arrow import extended, texts_as_bytes, with_columns, without
+from lodestone.llm.arrow import extended, texts_as_bytes, unused_names, with_columns, without
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
 
@@ -78,65 +81,80 @@ def count_text(docs: DataFrame, text: str = "text") -> DataFrame:
     return kept.mapInArrow(count, extended(kept.schema, **dict.fromkeys(COUNTS, "long")))
 
 
-def fails_alone(min_words: int = 10, max_repeat_percent: int = 20):
-    """Whether the counts turn a document down whatever its domain."""
-    return ((F.col("n_words") < min_words)
-            | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+#: What documents are held to, in terms of ``COUNTS``; each condition is true of a failure.
+RULES = {
+    "few_words": "n_words < 10",
+    "repeated_words": "100 * n_repeat_words > 20 * n_words",
+    "many_symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "10 * n_dup_lines > n_words",
+    "odd_word_lengths": "word_chars not between 3 * n_words and 10 * n_words",
+}
+#: Rules that turn a document down whatever its domain.
+ALONE = ("few_words", "repeated_words")
 
 
-def fit_prior(hosts: DataFrame) -> tuple[float, float]:
-    """Mean and strength (in documents) of the beta prior of the hosts' failure rates.
+def fit_priors(hosts: DataFrame, rules: Iterable[str]) -> dict[str, tuple[float, float]]:
+    """Mean and strength (in documents) of the beta prior of the hosts' failure rates, by rule.
 
     The mean is the corpus's rate.  The strength comes from how far the hosts'
     rates spread beyond what chance explains (method of moments): alike hosts
     give a strong prior, unlike ones a weak one, between 1 and 10,000 documents.
     """
-    n, x = F.col("documents"), F.col("failures")
-    t = hosts.agg(F.count(F.lit(1)).alias("k"), F.sum(n).alias("n"), F.sum(x).alias("x"),
-                  F.sum(n.cast("double") * n).alias("nn"), F.sum(x * x / n).alias("spread")).first()
+    n = F.col("documents")
+    sums = {f"{rule}{k}": F.sum(x) for rule in rules
+            for k, x in enumerate([F.col(rule), F.col(rule) * F.col(rule) / n])}
+    t = hosts.agg(F.count(F.lit(1)).alias("k"), F.sum(n).alias("n"), F.sum(n.cast("double") * n).alias("nn"),
+                  *(x.alias(name) for name, x in sums.items())).first()
     if not t.k:
-        return 0.0, 1.0
-    mean = t.x / t.n
-    chance, scale = mean * (1 - mean), t.n - t.nn / t.n
-    between = (t.spread - t.x * mean - (t.k - 1) * chance) / scale if scale > 0 else 0.0
-    strength = chance / between - 1 if between > 0 else 1e4
-    return mean, min(1e4, max(1.0, strength))
-
-
-def judge_hosts(docs: DataFrame, host: str, failed: str, max_rate: float = 0.5,
+        return dict.fromkeys(rules, (0.0, 1.0))
+    priors, scale = {}, t.n - t.nn / t.n
+    for rule in rules:
+        failures, spread = t[f"{rule}0"], t[f"{rule}1"]
+        mean = failures / t.n
+        chance = mean * (1 - mean)
+        between = (spread - failures * mean - (t.k - 1) * chance) / scale if scale > 0 else 0.0
+        priors[rule] = mean, min(1e4, max(1.0, chance / between - 1 if between > 0 else 1e4))
+    return priors
+
+
+def judge_hosts(docs: DataFrame, host: str, rules: dict[str, str], max_rate: float = 0.5,
                 caution: float = 2.0) -> DataFrame:
-    """One row per non-null host: documents, failures, shrunk rate and verdict.
+    """One row per non-null host: ``documents``, failures and shrunk rate by rule, and verdict.
 
-    A host is ``host_ok`` unless its shrunk rate less ``caution`` standard
-    deviations is over ``max_rate``.
+    ``rules`` are conditions on the columns of ``docs``; a null one is no
+    failure.  ``host_fault`` is the first rule whose shrunk rate less
+    ``caution`` standard deviations is over ``max_rate``, null for a host that
+    stays.  ``host_rate`` is the highest of the shrunk rates.
     """
-    hosts = (docs.where(F.col(host).isNotNull())
-             .groupBy(F.col(host).alias("host"))
-             .agg(F.count(F.lit(1)).alias("documents"),
-                  F.sum(F.col(failed).cast("long")).alias("failures")))
-    mean, strength = fit_prior(hosts)
-    size = F.col("documents") + strength
-    rate = F.col("host_rate")
-    return (hosts.withColumn("host_rate", (F.col("failures") + mean * strength) / size)
-            .withColumn("host_ok", rate - caution * F.sqrt(rate * (1 - rate) / (size + 1)) <= max_rate))
+    hosts = (docs.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
+             .agg(F.count(F.lit(1)).alias("documents"), *(F.count_if(F.expr(x)).alias(r) for r, x in rules.items())))
+    size, rates, faults = F.col("documents"), {}, []
+    for rule, (mean, strength) in fit_priors(hosts, rules).items():
+        rate = rates[f"{rule}_rate"] = (F.col(rule) + mean * strength) / (size + strength)
+        low = rate - caution * F.sqrt(rate * (1 - rate) / (size + strength + 1))
+        faults.append(F.when(low > max_rate, rule))
+    return hosts.withColumns(rates | {"host_fault": F.coalesce(*faults),
+                                      "host_rate": F.array_max(F.array(*rates.values()))})
 
 
-def apply_host_rules(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` without the text, with its counts, ``base_failed``, ``host_rate`` and ``kept``.
+def apply_host_rules(docs: DataFrame, host: str = "source", text: str = "text", max_rate: float = 0.5) -> DataFrame:
+    """``docs`` without the text, with its counts, ``base_failed``, ``host_rate``, ``host_fault`` and ``kept``.
 
     A document is kept if neither its own counts nor its domain turn it down;
-    one without a domain is judged alone.
+    one without a domain is judged alone.  Null and empty texts have too few
+    words.  Repeated rows count each time.  Columns of ``docs`` named like the
+    new ones are replaced.
     """
     # The counts are used three times (prior, domains, documents); the texts are read once.
-    counted = materialize(count_text(without(docs, "host_rate", "host_ok", "kept"), text)
-                          .drop(text).withColumn("base_failed", fails_alone()))
-    hosts = judge_hosts(counted, host, "base_failed").select(
-        F.col("host").alias("_host"), "host_rate", "host_ok")
-    return (counted.join(hosts, F.col(host) == F.col("_host"), "left").drop("_host")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce("host_ok", F.lit(True))).drop("host_ok"))
+    counted = materialize(count_text(without(docs, "host_rate", "host_fault", "kept"), text)
+                          .drop(text).withColumn("base_failed", F.expr(" or ".join(RULES[r] for r in ALONE))))
+    own, = unused_names(counted, "_host")
+    hosts = judge_hosts(counted, host, RULES, max_rate).select(F.col("host").alias(own), "host_rate", "host_fault")
+    return (counted.join(hosts, F.col(host) == F.col(own), "left").drop(own)
+            .withColumn("kept", ~F.col("base_failed") & F.col("host_fault").isNull()))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of every landed document, its source taken as the domain."""
     docs = read_landed(spark, base_dir, "documents", "doc_id", "source", "text")
-    return apply_host_rules(docs).select("doc_id", *COUNTS, "base_failed", "kept", "source", "host_rate")
+    return apply_host_rules(docs).select("doc_id", *COUNTS, "base_failed", "kept", "source", "host_rate", "host_fault")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestone.llm.arrow import texts_as_bytes, unused_names, whole_groups, without
 from lodestone.llm.components import smallest_reachable
+from lodestone.operators.allocation import spread_partitions
 from lodestone.session import materialize
 from lodestone.sources.landed import read_landed
 
@@ -31,6 +32,8 @@ SEGMENTS = 32
 #: With one part more than may differ plus two, three parts always agree.
 AGREEING_PARTS = 3
 LINKS_AT_ONCE = 1_000_000
+#: So many fingerprints of one cell are compared in one piece.
+BLOCK = 4096
 
 
 def fingerprint(text: bytes | None, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -108,9 +111,12 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[root[moved]]
 
 
-def close_pairs(cell: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits: int):
-    """Spanning links between cell mates within ``max_bits``; rows are sorted by cell."""
-    counts, prints = segment_counts(prints).view(np.int8), prints.view(np.uint64)
+def close_pairs(cell: np.ndarray, prints: np.ndarray, max_bits: int, side: np.ndarray | None = None):
+    """Spanning links between cell mates within ``max_bits``; rows are sorted by cell.
+
+    Given a ``side`` for each row, only rows of different sides are compared.
+    """
+    counts, bits = segment_counts(prints).view(np.int8), prints.view(np.uint64)
     a, b = np.empty(0, np.int64), np.empty(0, np.int64)
     held: list[tuple[np.ndarray, np.ndarray]] = []
     total, left = 0, np.arange(len(cell) - 1)
@@ -119,10 +125,10 @@ def close_pairs(cell: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits:
         left = left[cell[left] == cell[left + step]]
         if not len(left):
             break
-        near = np.abs(counts[left] - counts[left + step]).sum(axis=1) <= max_bits  # the lower bound
-        one = left[near]
-        one = one[np.bitwise_count(prints[one] ^ prints[one + step]) <= max_bits]
-        held.append((ids[one], ids[one + step]))
+        one = left if side is None else left[side[left] != side[left + step]]
+        one = one[np.abs(counts[one] - counts[one + step]).sum(axis=1) <= max_bits]  # the lower bound
+        one = one[np.bitwise_count(bits[one] ^ bits[one + step]) <= max_bits]
+        held.append((prints[one], prints[one + step]))
         total += len(one)
         if total > LINKS_AT_ONCE:
             a, b = spanning_links(*map(np.concatenate, zip((a, b), *held)))
@@ -130,30 +136,67 @@ def close_pairs(cell: np.ndarray, prints: np.ndarray, ids: np.ndarray, max_bits:
     return spanning_links(*map(np.concatenate, zip((a, b), *held)))
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def block_pairs(cell: int, prints: np.ndarray, size: int):
+    """The pairs of blocks of a full cell: a number for the pair, its fingerprints and their sides."""
+    blocks = np.array_split(prints, -(-len(prints) // size))
+    for i, one in enumerate(blocks):
+        for j, other in enumerate(blocks[i + 1:], i + 1):
+            yield hash((cell, i, j)), np.concatenate([one, other]), np.repeat([0, 1], [len(one), len(other)])
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` has distinct fingerprints as ``fingerprint`` with a number, ``id``,
-    each.  Cells spread over all tasks; a task compares the rows of its cells
-    and passes on only enough links to keep them connected, never all pairs.
+    ``prints`` has distinct fingerprints as ``fingerprint``.  Cells spread over
+    all tasks; a task compares the rows of its cells and passes on only enough
+    links to keep them connected, never all pairs.  A cell of more than
+    ``block`` fingerprints, as very many near copies fill, is dealt into blocks:
+    its task compares each block in itself, and every two blocks go to a task
+    of their own.
     """
     def place(batches):
         for rows in batches:
-            values, ids = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            values = rows.column(0).to_numpy()
             cells = grid_cells(values, max_bits)
             yield pa.RecordBatch.from_pydict({
-                "cell": pa.array(cells.ravel()),
-                "fingerprint": pa.array(np.repeat(values, cells.shape[1])),
-                "id": pa.array(np.repeat(ids, cells.shape[1]))})
+                "cell": pa.array(cells.ravel()), "fingerprint": pa.array(np.repeat(values, cells.shape[1]))})
+
+    def links(found):
+        return pa.RecordBatch.from_arrays([*map(pa.array, found), *(pa.nulls(len(found[0]), t) for t in _LATER.types[2:])],
+                                          schema=_LATER)
 
     def compare(batches):
         for group in whole_groups(batches, "cell"):
-            a, b = close_pairs(*(group.column(c).to_numpy() for c in ("cell", "fingerprint", "id")), max_bits)
+            cell, values = (group.column(c).to_numpy() for c in ("cell", "fingerprint"))
+            cells, first, size = np.unique(cell, return_index=True, return_counts=True)
+            full = np.repeat(size > block, size)
+            yield links(close_pairs(cell[~full], values[~full], max_bits))
+            for k in np.flatnonzero(size > block):
+                own = values[first[k]:first[k] + size[k]]
+                for part in np.array_split(own, -(-len(own) // block)):
+                    yield links(close_pairs(np.zeros(len(part)), part, max_bits))
+                for pair, both, side in block_pairs(int(cells[k]), own, block):
+                    none = pa.nulls(len(both), pa.int64())
+                    yield pa.RecordBatch.from_arrays([none, none, pa.array(np.full(len(both), pair)), pa.array(both),
+                                                      pa.array(side)], schema=_LATER)
+
+    def compare_blocks(batches):
+        for group in whole_groups(batches, "pair"):
+            a, b = close_pairs(*(group.column(c).to_numpy() for c in ("pair", "fingerprint")), max_bits,
+                               group.column("side").to_numpy())
             yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
-    placed = prints.select("fingerprint", "id").mapInArrow(place, "cell long, fingerprint long, id long")
-    return (placed.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(compare, "a long, b long").distinct())
+    found = materialize(prints.select("fingerprint").mapInArrow(place, "cell long, fingerprint long")
+                        .repartition("cell").sortWithinPartitions("cell")
+                        .mapInArrow(compare, "a long, b long, pair long, fingerprint long, side long"))
+    # Pairs of blocks are few bytes and much work, so their number of tasks is set rather than left to their size.
+    later = (found.where("pair is not null").select("pair", "fingerprint", "side")
+             .repartition(spread_partitions(prints), "pair").sortWithinPartitions("pair")
+             .mapInArrow(compare_blocks, "a long, b long"))
+    return found.where("pair is null").select("a", "b").unionByName(later).distinct()
+
+
+_LATER = pa.schema([(c, pa.int64()) for c in ("a", "b", "pair", "fingerprint", "side")])
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -170,7 +213,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                            words_per_shingle=words_per_shingle).drop("text"))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     # Fingerprints stand for themselves, as some may have no id at all.
-    roots = smallest_reachable(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), max_bits))
+    roots = smallest_reachable(link_fingerprints(distinct, max_bits))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("_print"), "least", F.coalesce("root", "fingerprint").alias("root"))
     labelled = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").drop("root", "least")
@@ -193,7 +236,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     least = F.min(F.struct(F.col("_id").isNull().alias("_last"), "_id", "_hash"))
     distinct = materialize(rows.groupBy("fingerprint").agg(least.alias("least")))
     # Fingerprints stand for themselves here, as some may have no id at all.
-    roots = smallest_reachable(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), max_bits))
+    roots = smallest_reachable(link_fingerprints(distinct, max_bits))
     chosen = (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
               .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least").alias("least"))
               .select(F.col("least._id").alias("_chosen"), F.col("least._hash").alias("_text"),

@@ -26,12 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.llm.arrow import single_groups
+from lodestone.operators.allocation import spread_partitions
 from lodestone.session import fresh_location, materialize
 from lodestone.sources.landed import read_landed
 
 #: Payloads of at least so many bytes are stored once.
 LEAST_SHARED = 0
 LINES_PER_BLOCK = 500
+#: Bytes of an archive that one task reads back in one go, and of payloads that it holds.
+STRETCH = 4_000_000
+PAYLOADS_AT_ONCE = 16_000_000
 CAPTURES = "key string, archive string, offset long, length long"
 
 
@@ -191,7 +195,7 @@ def read_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame
         files, _ = fs.FileSystem.from_uri(folder)
         for rows in batches:
             places = sorted(zip(*(rows.column(c).to_pylist() for c in ("archive", "offset", "length"))))
-            out, now, source = [], None, None
+            out, held, now, source = [], 0, None, None
             for archive, offset, length in places:
                 if archive != now:
                     now, source = archive, files.open_input_file(archive)
@@ -201,11 +205,17 @@ def read_captures(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame
                             "payload": payload, "payload_bytes": int(headers["X-Payload-Length"]),
                             "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
                             "record_type": headers["WARC-Type"], "refers_to": refers and json.loads(refers)})
+                held += len(payload)
+                if held > PAYLOADS_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(out, _RECORDS)
+                    out, held = [], 0
             yield pa.RecordBatch.from_pylist(out, _RECORDS)
 
     located = (wanted.select("url", "page_id").distinct().mapInArrow(route, "shard long, key string")
                .distinct().repartition("shard").sortWithinPartitions("shard", "key").mapInArrow(search, CAPTURES))
-    return located.mapInArrow(fetch, "page_id long, url string, payload binary, payload_bytes long, "
+    # A place is a few bytes, its record may be large: stretches of archives are dealt to a set number of tasks.
+    dealt = located.repartition(spread_partitions(wanted), "archive", F.expr(f"offset div {STRETCH}"))
+    return dealt.mapInArrow(fetch, "page_id long, url string, payload binary, payload_bytes long, "
                                      "payload_digest string, record_type string, refers_to long")
 
 

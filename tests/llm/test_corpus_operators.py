@@ -247,6 +247,52 @@ def test_quality_counts(docs):
     assert found[68].base_failed and found[69].n_words == 0 and not found[72].base_failed
 
 
+def test_bad_hosts_are_turned_down_and_small_ones_spared(spark):
+    clean = "ten or more words that differ and have no odd signs in them {}"
+    rows = [(f"good{h}", clean.format(k)) for h in range(30) for k in range(20)]
+    rows += [("bad", clean.format("# # #"))] * 60 + [("bad", clean.format("x"))] * 5
+    rows += [("small", clean.format("# # #"))] * 2 + [(None, clean.format("# # #")), ("good1", None)]
+    table = spark.createDataFrame(rows, "source string, text string").withColumn("many_symbols", F.lit("own"))
+    found = host_rules.apply_host_rules(table.repartition(3))
+    by_host = {r.source: r for r in found.groupBy("source").agg(
+        F.count_if("kept").alias("kept"), F.max("host_fault").alias("fault"), F.max("host_rate").alias("rate")).collect()}
+    assert (by_host["bad"].kept, by_host["bad"].fault) == (0, "many_symbols")
+    assert (by_host["small"].kept, by_host["small"].fault) == (2, None) and by_host["small"].rate < 0.9
+    assert by_host[None].kept == 1 and by_host["good0"].kept == 20 and by_host["good1"].kept == 20
+    assert found.count() == len(rows) and {r[0] for r in found.select("many_symbols").distinct().collect()} == {"own"}
+
+
+def test_host_priors_match_a_plain_computation(spark):
+    sizes, failures = [40, 10, 25, 60], [30, 1, 5, 12]
+    hosts = spark.createDataFrame(list(zip(sizes, failures)), "documents long, rule long")
+    (mean, strength), = host_rules.fit_priors(hosts, ["rule"]).values()
+    n, x = np.array(sizes, float), np.array(failures, float)
+    p = x.sum() / n.sum()
+    between = ((n * (x / n - p) ** 2).sum() - 3 * p * (1 - p)) / (n.sum() - (n ** 2).sum() / n.sum())
+    assert mean == pytest.approx(p) and strength == pytest.approx(p * (1 - p) / between - 1)
+
+
+def test_full_cells_are_compared_in_blocks(spark):
+    draw = np.random.default_rng(3)
+    flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (300, 3)).astype(np.uint64), axis=1)
+    made = np.unique(np.concatenate([flips, draw.integers(0, 2 ** 63, 50).astype(np.uint64)])).view(np.int64)
+    table = spark.createDataFrame([(int(x),) for x in made], "fingerprint long").repartition(3)
+
+    def groups(links):
+        group = {int(x): {int(x)} for x in made}
+        for a, b in links:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                group.update(dict.fromkeys(group[b], group[a]))
+        return {x: min(members) for x, members in group.items()}
+
+    close = groups((int(a), int(b)) for k, a in enumerate(made) for b in made[:k]
+                   if (int(a ^ b) & 2 ** 64 - 1).bit_count() <= 2)
+    assert 50 < len(set(close.values())) < len(made)
+    for block in (7, 4096):
+        assert groups((r.a, r.b) for r in simhash.link_fingerprints(table, 2, block).collect()) == close
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert not sharding.shard_by_size(none).count() and not repeats.remove_repeats(none).count()
