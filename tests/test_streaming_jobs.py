@@ -12,7 +12,7 @@ import pytest
 from lodestone.operators import prices
 from lodestone.operators import instruments as ref
 from lodestone.plans import market, instruments
-from lodestone.streaming.loads import ContractStream, PriceStream, read_stream
+from lodestone.streaming.loads import ContractStream, PriceStream, change_log, read_stream, write_snapshot
 
 
 def _split_landing(source: str, parts: int, tmp: str, name: str) -> tuple[str, list[str]]:
@@ -58,6 +58,25 @@ def test_contract_stream_equals_batch_load(spark, small_dir):
                  instruments.stored_contracts(spark, small_dir).select(*ref.CONTRACT_COLUMNS))
 
 
+def test_snapshots_stand_in_for_earlier_batches(spark, tiny_dir):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _split_landing(f"{tiny_dir}/vendor_bars.parquet", 5, landing, "bars")
+    load = PriceStream(tempfile.mkdtemp(prefix="price-stream-"), snapshot_every=2)
+    load.run_available(read_stream(spark, landing, max_files_per_trigger=1))
+    batch = market.stored_bars(spark, tiny_dir)
+    assert _same(load.stored_bars(spark), batch)
+    assert _same(load.monthly_bars(spark), prices.resample_monthly(batch))
+    for table in (load.bars, load.monthly):
+        read = {r[0] for r in change_log(spark, table).select("batch").distinct().collect()}
+        assert max(read) == 4 and read <= {3, 4}
+    # A snapshot that was cut short has no success marker and is left alone.
+    os.makedirs(f"{load.bars}/snapshots/cut-short/batch=4")
+    assert _same(load.stored_bars(spark), batch)
+    assert write_snapshot(spark, load.bars, ["symbol", "date"], ["month"]) == 4
+    assert [r[0] for r in change_log(spark, load.bars).select("batch").distinct().collect()] == [4]
+    assert _same(load.stored_bars(spark), batch)
+
+
 @pytest.mark.parametrize("job", ["stream_price_load", "stream_monthly_bars"])
 def test_registered_stream_jobs_match_batch(spark, tiny_dir, job):
     from lodestone.plans import streams
