@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lodestone.functions import unit_uniform
+from lodestone.functions.draws import unit_uniforms
 from lodestone.operators import allocation, scenarios
 from lodestone.plans import frontier
 from tests.oracle import assert_same_rows, duckdb_result
@@ -152,3 +154,24 @@ def test_single_observation_covariance_is_null(spark):
                                  "request_id long, symbol string, date date, ret double")
     got = allocation.covariance_matrix(kept).collect()
     assert len(got) == 4 and all(r["covariance"] is None for r in got)
+
+
+@pytest.mark.parametrize("before,after", [("42|", "|AAA"), ("7|", "|ÅB.LN|1"), ("1|", "|" + "LONG" * 14), ("", "")])
+def test_array_draws_equal_column_draws(spark, before, after):
+    middle = np.arange(0, 1200, 97).astype("S")
+    texts = [(before + m.decode() + after,) for m in middle]
+    expected = [r["u"] for r in spark.createDataFrame(texts, "t string").select(unit_uniform("t").alias("u")).collect()]
+    assert unit_uniforms(before, middle, after).tolist() == expected
+
+
+def test_scenario_paths_need_no_window(spark):
+    rows = spark.createDataFrame([(1, 42, ["A", "B"], [0.01, 0.03], [0.1, 0.0, 0.05, 0.2], [0.25, 0.75])],
+                                 "request_id long, seed long, symbols array<string>, mu array<double>, "
+                                 "chol array<double>, w array<double>")
+    grid = scenarios.scenario_grid(rows, scenarios=130, steps=4)
+    values = scenarios.scenario_values(grid)
+    assert "Window" not in values._jdf.queryExecution().executedPlan().toString()
+    by_window = scenarios.scenario_values(grid.drop("growth").withColumn("w", F.array(F.lit(0.25), F.lit(0.75))))
+    got, expected = (x.orderBy("scenario_id", "step").collect() for x in (values, by_window))
+    assert len(got) == 130 * 4
+    assert all(a[:3] == b[:3] and math.isclose(a["value"], b["value"], rel_tol=1e-12) for a, b in zip(got, expected))
