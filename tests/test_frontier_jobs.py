@@ -164,6 +164,13 @@ def test_array_draws_equal_column_draws(spark, before, after):
     assert unit_uniforms(before, middle, after).tolist() == expected
 
 
+def test_leading_candidates_hold_the_best_of_the_whole_cloud(spark):
+    m = allocation.moments(_worked_kept(spark), _requests(spark, n=40_000)).cache()
+    leading = allocation.leading_candidates(m)
+    assert leading.count() == 3  # one per chunk
+    assert allocation.best_sharpe(leading).collect() == allocation.best_sharpe(allocation.scored_candidates(m)).collect()
+
+
 def test_scenario_paths_need_no_window(spark):
     rows = spark.createDataFrame([(1, 42, ["A", "B"], [0.01, 0.03], [0.1, 0.0, 0.05, 0.2], [0.25, 0.75])],
                                  "request_id long, seed long, symbols array<string>, mu array<double>, "
