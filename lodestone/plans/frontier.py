@@ -51,7 +51,7 @@ class FrontierInputs:
         """The best-Sharpe candidate of each request (one row per request),
         checkpointed because allocation, metrics and scenarios all read it."""
         if self._best is None:
-            self._best = materialize(allocation.best_sharpe(self.scored()))
+            self._best = materialize(allocation.best_sharpe(allocation.leading_candidates(self.moments)))
         return self._best
 
     def best_weights(self) -> DataFrame:
@@ -154,7 +154,7 @@ def allocation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     day = requests.select("request_id", utc_date("requested_at").alias("before"))
     known = panels.wanted_panel(bars, panels.member_wanted(requests).join(day, "request_id"))
     moments = materialize(allocation.moments(panels.kept_returns(known), requests))
-    best = materialize(allocation.best_sharpe(allocation.scored_candidates(moments)))
+    best = materialize(allocation.best_sharpe(allocation.leading_candidates(moments)))
     weights = materialize(allocation.best_weights(best, moments))
     chosen = weights.select("request_id", F.lit(panels.MEMBER).alias("role"), F.explode("symbols").alias("symbol"),
                             F.lit("1d").alias("interval"))
