@@ -67,9 +67,7 @@ def covariance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def candidate_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = FrontierInputs(spark, base_dir)
-    c = allocation.with_candidate_weights(allocation.candidates(inputs.moments))
-    return allocation.explode_weights(c)
+    return allocation.explode_weights(allocation.weighted_candidates(FrontierInputs(spark, base_dir).moments))
 
 
 def portfolio_performance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -164,6 +164,13 @@ def test_array_draws_equal_column_draws(spark, before, after):
     assert unit_uniforms(before, middle, after).tolist() == expected
 
 
+def test_all_weights_are_drawn_in_arrays(spark):
+    m = allocation.moments(_worked_kept(spark), _requests(spark, n=20_000)).cache()
+    drawn = allocation.weighted_candidates(m)
+    expected = allocation.with_candidate_weights(allocation.candidates(m)).select(*drawn.columns)
+    assert drawn.count() == 20_000 and drawn.exceptAll(expected).isEmpty()
+
+
 def test_leading_candidates_hold_the_best_of_the_whole_cloud(spark):
     m = allocation.moments(_worked_kept(spark), _requests(spark, n=40_000)).cache()
     leading = allocation.leading_candidates(m)
