@@ -40,6 +40,9 @@ MEMBER = "member"
 BENCHMARK = "benchmark"
 # Symbols of one request whose panel is built by one task.
 SYMBOLS_PER_SLICE = 500
+# Series (a symbol of a request) per task.  Each brings its whole history, so a task's memory
+# stays the same however many requests there are.
+SERIES_PER_TASK = 250
 
 
 def requests_on_page(requests: DataFrame, page: str | None) -> DataFrame:
@@ -71,7 +74,7 @@ def benchmark_wanted(requests: DataFrame) -> DataFrame:
 
 
 def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START,
-                   partition_by=("request_id",)) -> DataFrame:
+                   partition_by=("request_id",), partitions: int | None = None) -> DataFrame:
     """Closes of the wanted symbols at each request's interval, partitioned by
     request: ``(request_id, role, symbol, date, close)``.
 
@@ -92,7 +95,7 @@ def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_STA
         rows = rows.where(F.col("date") < F.col("before"))
     rows = (rows.withColumn("_bucket", bucket)
             .where(F.col("_bucket").isNotNull())
-            .repartition(*partition_by))
+            .repartition(*[partitions] * (partitions is not None), *partition_by))
     latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close"))
@@ -150,7 +153,7 @@ def wide_groups(wanted: DataFrame, symbols_per_slice: int = SYMBOLS_PER_SLICE) -
     return wanted.groupBy("request_id", "role").agg(slices.alias("slices")).where("slices > 1")
 
 
-def sliced_panel(closes: DataFrame, wide: DataFrame) -> DataFrame:
+def sliced_panel(closes: DataFrame, wide: DataFrame, partitions: int) -> DataFrame:
     """The same panel with the symbols of ``wide`` groups dealt over their slices.
 
     A slice sees only its own symbols, so it also gets the group's calendar: one
@@ -163,7 +166,7 @@ def sliced_panel(closes: DataFrame, wide: DataFrame) -> DataFrame:
     calendar = (dealt.where("slices > 1").select(*g, "slices", "date").distinct()
                 .select(*g, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "date",
                         F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("double").alias("close")))
-    rows = dealt.drop("slices").unionByName(calendar).repartition("request_id", "slice")
+    rows = dealt.drop("slices").unionByName(calendar).repartition(partitions, "request_id", "slice")
     return returns_panel(rows, (*g, "slice")).where(F.col("symbol").isNotNull()).drop("slice")
 
 
@@ -231,7 +234,10 @@ def wanted_panel(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START
     As long as no request wants more than ``symbols_per_slice`` symbols, all of a
     request stays in one task and needs one shuffle.
     """
-    wide = wide_groups(wanted, symbols_per_slice)
-    if wide.isEmpty():
-        return returns_panel(request_series(bars, wanted, start))
-    return sliced_panel(request_series(bars, wanted, start, ("request_id", "symbol")), wide)
+    series, largest = (wanted.groupBy("request_id", "role").agg(F.count(F.lit(1)).alias("n"))
+                       .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
+    partitions = max(wanted.sparkSession.sparkContext.defaultParallelism, -(-series // SERIES_PER_TASK))
+    if largest <= symbols_per_slice:
+        return returns_panel(request_series(bars, wanted, start, partitions=partitions))
+    closes = request_series(bars, wanted, start, ("request_id", "symbol"), partitions)
+    return sliced_panel(closes, wide_groups(wanted, symbols_per_slice), partitions)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodestone.functions import unit_uniform
 from lodestone.functions.draws import unit_uniforms
 from lodestone.operators import allocation, scenarios
+from lodestone.operators import panel as panels
 from lodestone.plans import frontier
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -189,3 +190,13 @@ def test_scenario_paths_need_no_window(spark):
     got, expected = (x.orderBy("scenario_id", "step").collect() for x in (values, by_window))
     assert len(got) == 130 * 4
     assert all(a[:3] == b[:3] and math.isclose(a["value"], b["value"], rel_tol=1e-12) for a, b in zip(got, expected))
+
+
+def test_panel_tasks_grow_with_the_series(spark):
+    wanted = spark.range(3000).select(F.col("id").alias("request_id"), F.lit(panels.MEMBER).alias("role"),
+                                      F.lit("A").alias("symbol"), F.lit("1d").alias("interval"))
+    bars = spark.createDataFrame([("A", dt.date(2020, 1, d), 10.0 + d) for d in (2, 3)],
+                                 "symbol string, date date, price_close double")
+    panel = panels.wanted_panel(bars, wanted)
+    assert panel.rdd.getNumPartitions() >= 3000 / panels.SERIES_PER_TASK
+    assert panels.kept_returns(panel).count() == 3000
