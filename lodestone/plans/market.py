@@ -57,10 +57,12 @@ def load_price_bars_into(store: TableStore, vendor: DataFrame) -> None:
     """Validate, key and deduplicate landed bars, then append the new ids.
 
     The stored table is laid out by year of the bar date, so readers with a
-    date filter prune whole folders.
+    date filter prune whole folders.  An id stands for one symbol and date, and
+    the deduplicated rows are partitioned by these, so matching on them rather
+    than on the id leaves the rows where they are.
     """
     rows = prices.stored_bars(vendor).withColumn("year", F.year("date"))
-    store.append_new(PRICE_TABLE, rows, "id", ("year",), vendor.select(F.year("date").alias("year")))
+    store.append_new(PRICE_TABLE, rows, ("symbol", "date"), ("year",), vendor.select(F.year("date").alias("year")))
 
 
 def read_price_table(store: TableStore) -> DataFrame:
