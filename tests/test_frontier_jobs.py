@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestone.functions import unit_uniform
-from lodestone.functions.draws import unit_uniforms
+from lodestone.functions.draws import uniform_rows, unit_uniforms
 from lodestone.operators import allocation, scenarios
 from lodestone.operators import panel as panels
 from lodestone.plans import frontier
@@ -165,6 +166,15 @@ def test_array_draws_equal_column_draws(spark, before, after):
     assert unit_uniforms(before, middle, after).tolist() == expected
 
 
+def test_rows_of_draws_equal_single_draws():
+    middle = np.array([b"0|1", b"7|12", b"399|100", b"", b"12|3"])
+    afters = ["|AAA|1", "|ÅB.LN|2", "", "|" + "LONG" * 14]
+    for before in ("313355763|", "", "B" * 80):
+        expected = [[(int(hashlib.md5(before.encode() + m + a.encode()).hexdigest()[:13], 16) + 0.5) / 2**52 for m in middle]
+                    for a in afters]
+        assert uniform_rows(before, middle, afters).tolist() == expected
+
+
 def test_all_weights_are_drawn_in_arrays(spark):
     m = allocation.moments(_worked_kept(spark), _requests(spark, n=20_000)).cache()
     drawn = allocation.weighted_candidates(m)
