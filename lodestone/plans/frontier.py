@@ -136,7 +136,7 @@ def scenario_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 def scenario_values(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = FrontierInputs(spark, base_dir)
     rows = scenarios.with_weights(scenarios.factored(inputs.moments), inputs.best_weights())
-    return scenarios.scenario_values(scenarios.scenario_grid(rows))
+    return scenarios.scenario_values(scenarios.scenario_grid(rows, with_returns=False))
 
 
 def historical_scenario_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -202,6 +202,15 @@ def test_scenario_paths_need_no_window(spark):
     assert all(a[:3] == b[:3] and math.isclose(a["value"], b["value"], rel_tol=1e-12) for a, b in zip(got, expected))
 
 
+def test_value_paths_leave_the_simulated_arrays_in_the_task(spark):
+    rows = spark.createDataFrame([(1, 42, ["A", "B"], [0.01, 0.03], [0.1, 0.0, 0.05, 0.2], [0.25, 0.75])],
+                                 "request_id long, seed long, symbols array<string>, mu array<double>, "
+                                 "chol array<double>, w array<double>")
+    lean = scenarios.scenario_grid(rows, scenarios=130, steps=12, with_returns=False)
+    assert lean.columns == ["request_id", "scenario_id", "step", "growth"]
+    assert sorted(lean.collect()) == sorted(scenarios.scenario_grid(rows, scenarios=130, steps=12).select(lean.columns).collect())
+
+
 def test_panel_tasks_grow_with_the_series(spark):
     wanted = spark.range(3000).select(F.col("id").alias("request_id"), F.lit(panels.MEMBER).alias("role"),
                                       F.lit("A").alias("symbol"), F.lit("1d").alias("interval"))
