@@ -3,9 +3,9 @@
 Each frontier request gets one *moments row*: its kept symbols in ascending
 order, their mean daily returns and the flattened sample covariance matrix
 (k x k, row-major in the same order).  Candidates are generated from that row
-alone, so no candidate is ever joined against the covariance table.  A cloud of
-scored candidates comes from array expressions inside the JVM.  Jobs that
-need all weights, or only the best candidate, draw whole chunks as arrays.
+alone, so no candidate is ever joined against the covariance table.  Jobs draw
+and score whole chunks of candidates as arrays.  :func:`scored_candidates` says the same
+in column expressions and keeps each candidate's weights beside its figures.
 
 Candidate weights are a pure function of ``(seed, portfolio_id, symbol)``:
 ``u = (first 13 hex digits of MD5('seed|portfolio_id|symbol') + 0.5) / 2**52``
@@ -28,6 +28,9 @@ DEFAULT_CANDIDATES = 10_000
 DEFAULT_RISK_FREE = 0.018
 # Candidates generated by one task before the work is spread over the cluster.
 CANDIDATE_CHUNK = 1024
+# Candidates of one task.  Picking the best ones sorts a task's candidates, so its memory stays
+# the same however many requests there are.
+CANDIDATES_PER_TASK = 2**20
 # Candidates drawn as one array, fewer for requests with many symbols.
 CANDIDATES_PER_ARRAY = 2**14
 WEIGHTS_PER_ARRAY = 2**22
@@ -154,10 +157,12 @@ def candidates(moment_rows: DataFrame, chunk: int = CANDIDATE_CHUNK) -> DataFram
 def _chunks(moment_rows: DataFrame, size: Column) -> DataFrame:
     """The requests once per chunk of candidates, with the chunk's ``_first`` and ``_last`` id."""
     size = size.cast("bigint")
+    total = moment_rows.agg(F.sum(F.greatest("num_portfolios", F.lit(0)))).first()[0] or 0
+    tasks = max(spread_partitions(moment_rows), -(-total // CANDIDATES_PER_TASK))
     return (moment_rows.where(F.col("num_portfolios") > 0)
             .withColumn("_first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("num_portfolios") - 1, size)))
             .withColumn("_last", F.least(F.col("_first") + size, F.col("num_portfolios")) - 1)
-            .repartition(spread_partitions(moment_rows), "request_id", "_first"))
+            .repartition(tasks, "request_id", "_first"))
 
 
 def _drawn(moment_rows: DataFrame, columns: list[str], finish, schema: str) -> DataFrame:
@@ -192,27 +197,47 @@ def weighted_candidates(moment_rows: DataFrame) -> DataFrame:
     return _drawn(moment_rows, [], finish, "symbols array<string>, weights array<double>")
 
 
-def leading_candidates(moment_rows: DataFrame) -> DataFrame:
-    """The best-Sharpe candidate of every chunk, after scoring all of them, for :func:`best_sharpe`.
+def _scores(r: dict, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Annualised return, volatility and Sharpe ratio of drawn candidates.  Where the volatility is 0, the ratio means nothing.
 
     Sums run in the order of :func:`scored_candidates`, so both give the same figures.
     """
+    cov = np.array(r["cov"]).reshape(len(weights), -1)
+    ret = TRADING_DAYS * sum(w * m for w, m in zip(weights, r["mu"]))
+    with np.errstate(all="ignore"):
+        std = np.sqrt(TRADING_DAYS * sum(w * sum(v * c for v, c in zip(weights, line)) for w, line in zip(weights, cov)))
+        return ret, std, (ret - r["risk_free_rate"]) / std
+
+
+_SCORES = "portfolio_return double, portfolio_std_dev double, sharpe_ratio double"
+
+
+def candidate_cloud(moment_rows: DataFrame) -> DataFrame:
+    """The figures of :func:`scored_candidates` for every candidate, without its weights."""
+    def finish(row, r, ids, weights):
+        single = None in r["cov"]  # a single date: a return, but no volatility
+        ret, std, sharpe = _scores({**r, "cov": [0.0] * len(r["cov"])} if single else r, weights)
+        repeated = row["request_id"].take(pa.array(np.zeros(len(ids), int)))
+        yield pa.RecordBatch.from_arrays(
+            [repeated, pa.array(ids), pa.array(ret), pa.array(std, mask=np.full(len(ids), single)), pa.array(sharpe, mask=std == 0)],
+            list(METRICS))
+
+    return _drawn(moment_rows, ["mu", "cov", "risk_free_rate"], finish, _SCORES)
+
+
+def leading_candidates(moment_rows: DataFrame) -> DataFrame:
+    """The best-Sharpe candidate of every chunk, after scoring all of them, for :func:`best_sharpe`."""
     def finish(row, r, ids, weights):
         if None in r["cov"]:  # a single date: no volatility, so no ratio
             return
-        cov = np.array(r["cov"]).reshape(len(weights), -1)
-        ret = TRADING_DAYS * sum(w * m for w, m in zip(weights, r["mu"]))
-        with np.errstate(all="ignore"):
-            std = np.sqrt(TRADING_DAYS * sum(w * sum(v * c for v, c in zip(weights, line)) for w, line in zip(weights, cov)))
-            sharpe = (ret - r["risk_free_rate"]) / std
+        ret, std, sharpe = _scores(r, weights)
         some = np.flatnonzero(std != 0)
         if len(some):
             best = some[[np.argmax(sharpe[some])]]  # the first of equals; NaN counts as the largest, as in Spark
             yield pa.RecordBatch.from_arrays(
                 [row["request_id"], *(pa.array(x[best]) for x in (ids, ret, std, sharpe))], list(METRICS))
 
-    return _drawn(moment_rows, ["mu", "cov", "risk_free_rate"], finish,
-                  "portfolio_return double, portfolio_std_dev double, sharpe_ratio double")
+    return _drawn(moment_rows, ["mu", "cov", "risk_free_rate"], finish, _SCORES)
 
 
 def scored_candidates(moment_rows: DataFrame, chunk: int = CANDIDATE_CHUNK) -> DataFrame:

@@ -45,7 +45,7 @@ class FrontierInputs:
         return self._moments
 
     def scored(self) -> DataFrame:
-        return allocation.scored_candidates(self.moments)
+        return allocation.candidate_cloud(self.moments)
 
     def best(self) -> DataFrame:
         """The best-Sharpe candidate of each request (one row per request),

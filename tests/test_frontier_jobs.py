@@ -219,3 +219,20 @@ def test_panel_tasks_grow_with_the_series(spark):
     panel = panels.wanted_panel(bars, wanted)
     assert panel.rdd.getNumPartitions() >= 3000 / panels.SERIES_PER_TASK
     assert panels.kept_returns(panel).count() == 3000
+
+
+def test_candidate_tasks_grow_with_the_candidates(spark):
+    m = allocation.moments(_worked_kept(spark), _requests(spark, n=30 * allocation.CANDIDATES_PER_TASK))
+    assert allocation.candidates(m).rdd.getNumPartitions() >= 30
+
+
+@pytest.mark.parametrize("dates", [1, 3])
+def test_cloud_has_the_figures_of_scored_candidates(spark, dates):
+    kept = _worked_kept(spark).where(F.dayofmonth("date") < (3 if dates == 1 else 9))
+    still = kept.select(F.lit(2).cast("long").alias("request_id"), "symbol", "date", F.lit(0.0).alias("ret"))  # no volatility
+    requests = _requests(spark, n=20_000)
+    requests = requests.union(requests.select(F.lit(2).cast("long"), "seed", F.lit(5).cast("long"), "risk_free_rate"))
+    m = allocation.moments(kept.union(still), requests).cache()
+    cloud = allocation.candidate_cloud(m)
+    assert cloud.count() == 20_005
+    assert cloud.exceptAll(allocation.scored_candidates(m).select(cloud.columns)).isEmpty()
