account_rebalancing: shuffle each symbol's history as one row

Symptom: account_rebalancing shuffled 423 MB for 0.11 GB of input, 3.9 times what it reads.
Evidence: 280 MB of it was the returns panel's shuffle by account, 17.9 million rows that each repeated the account, the symbol and the date.
Fix: Closes are gathered per symbol before they are joined to the accounts or requests that want them, and become rows per date after the shuffle. benchmark_curve now sets its task count by its number of series.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2422 -> 1639 s, shuffle 4.45 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 908 -> 436 MB; at 6 GB of input CPU 14642 -> 7984 s, shuffle 27.94 -> 19.22 GB, spill 0.00 -> 0.03 GB, read 7.10 -> 7.10 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 814 -> 915 MB; with hot keys, at 1 GB of input CPU 2596 -> 1675 s, shuffle 3.79 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 975 -> 436 MB.

@@ -8,13 +8,15 @@ gap gives a zero return rather than a hole, and a symbol that has no close on
 the first calendar date (or a zero previous close) cannot produce a return
 everywhere and is dropped from the panel, with the reason reported.
 
-The closes are shuffled once, by request, and everything after that runs on
-those partitions: the calendar is a ``dense_rank`` of the dates within the
-request, the rows of a symbol's gaps are generated from its last close up to
-its next one (``sequence`` + ``explode``), and the dates of generated rows are
-filled in by a window over the calendar index.  No self join is needed, and
-every window runs over one request (or one request and symbol), whose size is
-bounded by its calendar and symbol count, not by the data volume.
+The closes are shuffled once, by request, with a symbol's whole history in one
+row, as a row per date would repeat the request and the symbol each time.
+Everything after that runs on those partitions: the calendar is a
+``dense_rank`` of the dates within the request, the rows of a symbol's gaps are
+generated from its last close up to its next one (``sequence`` + ``explode``),
+and the dates of generated rows are filled in by a window over the calendar
+index.  No self join is needed, and every window runs over one request (or one
+request and symbol), whose size is bounded by its calendar and symbol count,
+not by the data volume.
 
 A request for very many symbols is dealt over several slices, each of them a
 panel of its own with a copy of the request's calendar.
@@ -26,7 +28,7 @@ basket and its benchmark in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions import clean_symbol
@@ -86,21 +88,27 @@ def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_STA
     portfolio request) are salted so that their requests spread over many
     tasks; see :func:`lodestone.operators.joins.spread_join`.
     """
-    daily = (bars.where(F.col("date") >= F.lit(start).cast("date"))
-             .select("symbol", "date", F.col("price_close").alias("close")))
+    daily = (bars.where(F.col("date") >= F.lit(start).cast("date")).groupBy("symbol")
+             .agg(F.sort_array(F.collect_list(F.struct("date", F.col("price_close").alias("close")))).alias("_bars"))
+             .select("symbol", F.col("_bars.date").alias("_dates"), F.col("_bars.close").alias("_closes")))
     bucket = (F.when(F.col("interval") == "1mo", F.trunc("date", "month"))
               .when(F.col("interval") == "1d", F.col("date")))
-    rows = spread_join(wanted, daily, "symbol", "request_id")
+    rows = (spread_join(wanted, daily, "symbol", "request_id")
+            .repartition(*[partitions] * (partitions is not None), *partition_by)
+            .select(*wanted.columns, F.inline(F.arrays_zip(F.col("_dates").alias("date"), F.col("_closes").alias("close")))))
     if "before" in wanted.columns:
         rows = rows.where(F.col("date") < F.col("before"))
-    rows = (rows.withColumn("_bucket", bucket)
-            .where(F.col("_bucket").isNotNull())
-            .repartition(*[partitions] * (partitions is not None), *partition_by))
+    rows = rows.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
     latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close"))
 
 
+def series_partitions(spark: SparkSession, series: int) -> int:
+    """Tasks for the panels of so many series."""
+    return max(spark.sparkContext.defaultParallelism, -(-series // SERIES_PER_TASK))
+
+
 def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
     """The gap-filled panel of every group, with drop decisions.
 
@@ -236,7 +244,7 @@ def wanted_panel(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START
     """
     series, largest = (wanted.groupBy("request_id", "role").agg(F.count(F.lit(1)).alias("n"))
                        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
-    partitions = max(wanted.sparkSession.sparkContext.defaultParallelism, -(-series // SERIES_PER_TASK))
+    partitions = series_partitions(wanted.sparkSession, series)
     if largest <= symbols_per_slice:
         return returns_panel(request_series(bars, wanted, start, partitions=partitions))
     closes = request_series(bars, wanted, start, ("request_id", "symbol"), partitions)

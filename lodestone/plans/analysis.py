@@ -57,7 +57,9 @@ def portfolio_curve(spark: SparkSession, base_dir: str, scale: float = 1.0) -> D
 
 def benchmark_curve(spark: SparkSession, base_dir: str, scale: float = 1.0) -> DataFrame:
     reqs = analysis_requests(spark, base_dir, PORTFOLIO)
-    series = panels.request_series(stored_bars(spark, base_dir), panels.benchmark_wanted(reqs))
+    wanted = panels.benchmark_wanted(reqs)
+    series = panels.request_series(stored_bars(spark, base_dir), wanted,
+                                   partitions=panels.series_partitions(spark, wanted.count()))
     return returns.benchmark_curve(panels.returns_panel(series), scale)
 
 

@@ -221,6 +221,20 @@ def test_panel_tasks_grow_with_the_series(spark):
     assert panels.kept_returns(panel).count() == 3000
 
 
+def test_panel_shuffle_has_one_row_for_each_series(spark):
+    days = [dt.date(2020, 1, 30), dt.date(2020, 1, 31), dt.date(2020, 2, 3), dt.date(2020, 2, 28)]
+    bars = spark.createDataFrame([(s, d, 10.0 + n) for s in ("A", "B") for n, d in enumerate(days)] + [("A", dt.date(2017, 1, 2), 1.0)],
+                                 "symbol string, date date, price_close double")
+    wanted = spark.createDataFrame([(1, "A", "1d", dt.date(2020, 2, 3)), (2, "A", "1mo", dt.date(2020, 2, 28)), (None, "A", "1d", days[1]),
+                                    (3, "B", "1wk", dt.date(2021, 1, 1)), (4, None, "1d", dt.date(2021, 1, 1))],
+                                   "request_id long, symbol string, interval string, before date").withColumn("role", F.lit(panels.MEMBER))
+    series = panels.request_series(bars, wanted, partitions=3)
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression")  # dates become rows after the shuffle
+    assert sorted((r.request_id or 0, r.date, r.close) for r in series.collect()) == [
+        (0, days[0], 10.0), (1, days[0], 10.0), (1, days[1], 11.0), (2, dt.date(2020, 1, 1), 11.0), (2, dt.date(2020, 2, 1), 12.0)]
+
+
 def test_candidate_tasks_grow_with_the_candidates(spark):
     m = allocation.moments(_worked_kept(spark), _requests(spark, n=30 * allocation.CANDIDATES_PER_TASK))
     assert allocation.candidates(m).rdd.getNumPartitions() >= 30
