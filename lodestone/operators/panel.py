@@ -76,13 +76,14 @@ def benchmark_wanted(requests: DataFrame) -> DataFrame:
 
 
 def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START,
-                   partition_by=("request_id",), partitions: int | None = None) -> DataFrame:
+                   partition_by=("request_id",), partitions: int | None = None, monthly: bool = True) -> DataFrame:
     """Closes of the wanted symbols at each request's interval, partitioned by
     request: ``(request_id, role, symbol, date, close)``.
 
     '1d' keeps every stored close from ``start``; '1mo' keeps the month's latest
     close, dated the first of the month.  Both come from one pass: the rows are
     bucketed by day or month and the latest row of each bucket is kept.
+    Where no request is ``monthly`` there is nothing to pick, as a symbol has one bar a day.
     A date column ``before`` in ``wanted`` leaves out the bars from that date on.
     Symbols wanted by many requests (the default benchmark is in every
     portfolio request) are salted so that their requests spread over many
@@ -99,6 +100,8 @@ def request_series(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_STA
     if "before" in wanted.columns:
         rows = rows.where(F.col("date") < F.col("before"))
     rows = rows.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
+    if not monthly:
+        return rows.select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close")
     latest = Window.partitionBy("request_id", "role", "symbol", "_bucket").orderBy(F.desc("date"))
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select("request_id", "role", "symbol", F.col("_bucket").alias("date"), "close"))
@@ -119,19 +122,24 @@ def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
     ``is_first``, ``kept`` and, for dropped symbols, ``reason``.
     """
     g = list(group)
-    whole_group = Window.partitionBy(*g)
     calendar = Window.partitionBy(*g).orderBy("date")
     own = Window.partitionBy(*g, "symbol").orderBy("date")
+    series = Window.partitionBy(*g, "symbol")
     x = (closes
          .withColumn("_idx", F.dense_rank().over(calendar))
-         .withColumn("_ncal", F.max("_idx").over(whole_group))
-         .withColumn("_next", F.lead("_idx").over(own))
-         .withColumn("_prev_close", F.lag("close").over(own))
-         .withColumn("_own_first", F.row_number().over(own) == 1))
+         .withColumn("_ncal", F.max("_idx").over(Window.partitionBy(*g)))
+         .withColumns({"_next": F.lead("_idx").over(own), "_prev_close": F.lag("close").over(own),
+                       "_own_first": F.row_number().over(own) == 1}))
     # Each close covers its own calendar index up to the one before the
     # symbol's next close; the first close also covers the indices before it.
     first_j = F.when(F.col("_own_first"), F.lit(1)).otherwise(F.col("_idx"))
     last_j = F.coalesce(F.col("_next") - 1, F.col("_ncal"))
+    # The symbol is judged by its closes, before gap rows are added: it is late without a close on
+    # the first date, and broken where a later date's return cannot be divided.
+    late = F.col("_own_first") & ((F.col("_idx") > 1) | F.col("close").isNull())
+    broken = (((F.col("_idx") > 1) & F.try_divide("close", "_prev_close").isNull())
+              | ((last_j > F.col("_idx")) & F.try_divide("close", "close").isNull()))
+    x = x.withColumn("_fault", F.max(F.when(late, 2).when(broken, 1).otherwise(0)).over(series))
     x = x.withColumn("_j", F.explode(F.sequence(first_j, last_j)))
     real = F.col("_j") == F.col("_idx")
     filled = F.when(F.col("_j") >= F.col("_idx"), F.col("close"))
@@ -141,18 +149,12 @@ def returns_panel(closes: DataFrame, group=("request_id", "role")) -> DataFrame:
     ret = F.when(~is_first, F.try_divide(filled, prev_filled) - F.lit(1.0))
     x = x.select(*g, "symbol", "_j", F.when(real, F.col("date")).alias("_date"),
                  F.when(real, F.col("close")).alias("close"), filled.alias("filled"),
-                 ret.alias("ret"), is_first.alias("is_first"))
-    day = Window.partitionBy(*g, "_j")
-    series = Window.partitionBy(*g, "symbol")
-    late = F.max(F.when(F.col("is_first") & F.col("filled").isNull(), 1).otherwise(0)).over(series)
-    broken = F.max(F.when(~F.col("is_first") & F.col("ret").isNull(), 1).otherwise(0)).over(series)
-    x = (x.withColumn("date", F.max("_date").over(day))
-         .withColumn("_late", late).withColumn("_broken", broken))
+                 ret.alias("ret"), is_first.alias("is_first"), "_fault")
     return x.select(
-        *g, "symbol", "date", "close", "filled", "ret", "is_first",
-        ((F.col("_late") == 0) & (F.col("_broken") == 0)).alias("kept"),
-        F.when(F.col("_late") == 1, F.lit("late_start"))
-        .when(F.col("_broken") == 1, F.lit("zero_price")).alias("reason"))
+        *g, "symbol", F.max("_date").over(Window.partitionBy(*g, "_j")).alias("date"), "close", "filled", "ret", "is_first",
+        (F.col("_fault") == 0).alias("kept"),
+        F.when(F.col("_fault") == 2, F.lit("late_start"))
+        .when(F.col("_fault") == 1, F.lit("zero_price")).alias("reason"))
 
 
 def wide_groups(wanted: DataFrame, symbols_per_slice: int = SYMBOLS_PER_SLICE) -> DataFrame:
@@ -242,10 +244,11 @@ def wanted_panel(bars: DataFrame, wanted: DataFrame, start: str = ANALYSIS_START
     As long as no request wants more than ``symbols_per_slice`` symbols, all of a
     request stays in one task and needs one shuffle.
     """
-    series, largest = (wanted.groupBy("request_id", "role").agg(F.count(F.lit(1)).alias("n"))
-                       .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
+    series, largest, monthly = (
+        wanted.groupBy("request_id", "role").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("interval") == "1mo").alias("monthly"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0)), F.max("monthly")).first())
     partitions = series_partitions(wanted.sparkSession, series)
     if largest <= symbols_per_slice:
-        return returns_panel(request_series(bars, wanted, start, partitions=partitions))
-    closes = request_series(bars, wanted, start, ("request_id", "symbol"), partitions)
+        return returns_panel(request_series(bars, wanted, start, partitions=partitions, monthly=bool(monthly)))
+    closes = request_series(bars, wanted, start, ("request_id", "symbol"), partitions, bool(monthly))
     return sliced_panel(closes, wide_groups(wanted, symbols_per_slice), partitions)

@@ -235,6 +235,33 @@ def test_panel_shuffle_has_one_row_for_each_series(spark):
         (0, days[0], 10.0), (1, days[0], 10.0), (1, days[1], 11.0), (2, dt.date(2020, 1, 1), 11.0), (2, dt.date(2020, 2, 1), 12.0)]
 
 
+def test_daily_panel_does_not_pick_a_bar_for_each_month(spark):
+    bars = spark.createDataFrame([("A", dt.date(2020, 1, d), 10.0 + d) for d in (2, 3)], "symbol string, date date, price_close double")
+
+    def plan(*intervals):
+        wanted = spark.createDataFrame([(n, panels.MEMBER, "A", i) for n, i in enumerate(intervals)],
+                                       "request_id long, role string, symbol string, interval string")
+        panel = panels.wanted_panel(bars, wanted)
+        return panel.count(), panel._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit")
+
+    assert plan("1d", None) == (2, 0)
+    assert plan("1d", "1mo") == (3, 1)
+
+
+def test_panel_judges_symbols_with_missing_and_zero_closes(spark):
+    days = [dt.date(2020, 1, d) for d in (2, 3, 6, 7)]
+    series = {"whole": [1.0, 2.0, 3.0, 4.0], "gap": [1.0, "-", "-", 2.0], "late": ["-", 1.0, 2.0, 3.0], "later": ["-", "-", "-", 0.0],
+              "null first": [None, 1.0, 2.0, 3.0], "null after": [1.0, None, 2.0, 3.0], "null last": [1.0, 2.0, 3.0, None],
+              "zero": [1.0, 0.0, 2.0, 3.0], "zero last": [1.0, 2.0, 3.0, 0.0], "zero held": [1.0, 2.0, 0.0, "-"], "nan": [1.0, float("nan"), 2.0, 3.0]}
+    closes = spark.createDataFrame([(None, panels.MEMBER, s, d, c) for s, cs in series.items() for d, c in zip(days, cs) if c != "-"],
+                                   "request_id long, role string, symbol string, date date, close double")
+    panel = panels.returns_panel(closes)
+    assert panel.count() == len(series) * len(days)
+    assert {(r.symbol, r.reason) for r in panels.dropped_symbols(panel).collect()} == {
+        ("late", "late_start"), ("later", "late_start"), ("null first", "late_start"),
+        ("null after", "zero_price"), ("null last", "zero_price"), ("zero", "zero_price"), ("zero held", "zero_price")}
+
+
 def test_candidate_tasks_grow_with_the_candidates(spark):
     m = allocation.moments(_worked_kept(spark), _requests(spark, n=30 * allocation.CANDIDATES_PER_TASK))
     assert allocation.candidates(m).rdd.getNumPartitions() >= 30
