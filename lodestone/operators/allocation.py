scenario_values: take mean returns per block of dates

Symptom: scenario_values took 1521 CPU seconds per GB of input (818 in the JVM), over 0.11 GB.
Evidence: The stage that builds the returns panel and covariances took 55 s of task time. It sorted the whole panel by symbol once more only to put each symbol's mean beside every return.
Fix: Each block of dates takes its own means, and the distance between the blocks' means is added when their products are summed. No sort or window over the panel is left in that step, and two columns fewer go to Python.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2599 -> 1985 s, shuffle 2.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 538 -> 436 MB; at 6 GB of input CPU 13367 -> 9329 s, shuffle 20.04 -> 16.09 GB, spill 9.23 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 263 -> 238 s, peak JVM execution memory of a task 1678 -> 605 MB; with hot keys, at 1 GB of input CPU 1840 -> 2354 s, shuffle 2.31 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 39 -> 50 s, peak JVM execution memory of a task 571 -> 436 MB.

@@ -50,35 +50,49 @@ def co_moments(kept: DataFrame) -> DataFrame:
     The dates are cut into blocks.  A task takes a block's returns as one matrix
     and multiplies it with itself, and the blocks' products add up, so only
     one row per symbol and block crosses the shuffle, however many dates there
-    are.  Returns are taken from their mean first, which keeps the sums small.
+    are.  A block's returns are taken from their mean in the block first, which
+    keeps the sums small; how far the blocks' means lie apart is added after.
     Kept symbols have a return on every date of their request.  A single
     observation gives NULL.
     """
-    series = Window.partitionBy("request_id", "symbol")
-    moved = kept.select("request_id", "symbol", "ret", "date", F.avg("ret").over(series).alias("mean"),
-                        F.count("ret").over(series).alias("n"),
-                        F.floor(F.unix_date("date") / DAYS_PER_BLOCK).alias("block"))
+    dated = kept.select("request_id", "symbol", "ret", "date", F.floor(F.unix_date("date") / DAYS_PER_BLOCK).alias("block"))
 
     def multiply(block: pa.Table) -> pa.Table:
         block = block.sort_by([("symbol", "ascending"), ("date", "ascending")])
-        apart = (block["ret"].to_numpy() - block["mean"].to_numpy()).reshape(
-            len(block["symbol"].unique()), -1)  # one row per symbol, one column per date
-        heads = block.take(pa.array(np.arange(0, len(block), apart.shape[1])))
+        symbols = block["symbol"].unique()
+        rets = block["ret"].to_numpy().reshape(len(symbols), -1)  # one row per symbol, one column per date
+        means = rets.mean(axis=1)
+        apart = rets - means[:, None]
+        heads = block.slice(0, 1).take(pa.array(np.zeros(len(symbols), int)))
         return pa.table({
-            **{c: heads[c] for c in ("request_id", "symbol", "block", "mean", "n")},
-            "symbols": pa.array([heads["symbol"].to_pylist()] * len(heads), pa.list_(pa.string())),
+            "request_id": heads["request_id"], "symbol": symbols, "block": heads["block"],
+            "n": pa.array(np.full(len(symbols), rets.shape[1])), "mean": pa.array(means),
+            "symbols": pa.array([symbols.to_pylist()] * len(symbols), pa.list_(pa.string())),
+            "means": pa.array([means] * len(symbols), pa.list_(pa.float64())),
             "products": pa.array(list(apart @ apart.T), pa.list_(pa.float64()))})
 
-    parts = moved.groupBy("request_id", "block").applyInArrow(
+    parts = dated.groupBy("request_id", "block").applyInArrow(
         multiply, f"request_id {kept.schema['request_id'].dataType.simpleString()}, symbol string, block long, "
-                  "mean double, n long, symbols array<string>, products array<double>")
-    blocks = F.array_sort(F.collect_list(F.struct("block", "products")))
-    total = F.aggregate(F.slice("_b", 2, F.greatest(F.size("_b") - 1, F.lit(0))), F.col("_b")[0]["products"],
-                        lambda acc, x: F.zip_with(acc, x["products"], lambda p, q: p + q))
+                  "n long, mean double, symbols array<string>, means array<double>, products array<double>")
+
+    def total(values) -> Column:
+        """The sum over the blocks of the arrays ``values(block)``."""
+        return F.aggregate(F.slice("_b", 2, F.greatest(F.size("_b") - 1, F.lit(0))), values(F.col("_b")[0]),
+                           lambda acc, b: F.zip_with(acc, values(b), lambda p, q: p + q))
+
+    def about_mean(b: Column) -> Column:
+        """A block's products about the means of all dates instead of its own."""
+        shift = b["n"] * (b["mean"] - F.col("mean"))
+        shifts = F.zip_with(b["means"], "_means", lambda own, overall: shift * (own - overall))
+        return F.zip_with(b["products"], shifts, lambda p, q: p + q)
+
+    blocks = F.array_sort(F.collect_list(F.struct("block", "n", "mean", "means", "products")))
     return (parts.groupBy("request_id", "symbol")
-            .agg(F.first("mean").alias("mean"), F.first("n").alias("_n"), F.first("symbols").alias("symbols"), blocks.alias("_b"))
+            .agg(F.first("symbols").alias("symbols"), F.sum("n").alias("_n"), blocks.alias("_b"))
+            .withColumn("_means", F.transform(total(lambda b: F.transform(b["means"], lambda m: m * b["n"])), lambda s: s / F.col("_n")))
+            .withColumn("mean", F.col("_means")[F.array_position("symbols", F.col("symbol")).cast("int") - 1])
             .select("request_id", "symbol", "mean", "symbols",
-                    F.transform(total, lambda x: F.try_divide(x, F.col("_n") - 1)).alias("covariances")))
+                    F.transform(total(about_mean), lambda x: F.try_divide(x, F.col("_n") - 1)).alias("covariances")))
 
 
 def covariance_matrix(kept: DataFrame) -> DataFrame:

@@ -262,6 +262,23 @@ def test_panel_judges_symbols_with_missing_and_zero_closes(spark):
         ("null after", "zero_price"), ("null last", "zero_price"), ("zero", "zero_price"), ("zero held", "zero_price")}
 
 
+def test_moments_add_up_over_blocks_without_a_window_over_the_returns(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "DAYS_PER_BLOCK", 4)
+    kept = spark.createDataFrame([(None, s, dt.date(2020, 1, 1 + k), ret) for k in range(11)
+                                  for s, ret in (("A", k * k / 100), ("B", (k % 3) / 10), ("still", 0.0))],
+                                 "request_id long, symbol string, date date, ret double")
+    found = allocation.co_moments(kept)
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = {r.symbol: r for r in found.collect()}
+    frame = kept.toPandas().pivot(index="date", columns="symbol", values="ret")
+    for s in frame:
+        assert rows[s].mean == pytest.approx(frame[s].mean())
+        assert rows[s].covariances == pytest.approx(list(frame.cov()[s]))
+    assert rows["still"].covariances == [0.0, 0.0, 0.0]
+    single = allocation.co_moments(kept.where("date = '2020-01-02'")).collect()
+    assert all(r.covariances == [None] * 3 for r in single)
+
+
 def test_candidate_tasks_grow_with_the_candidates(spark):
     m = allocation.moments(_worked_kept(spark), _requests(spark, n=30 * allocation.CANDIDATES_PER_TASK))
     assert allocation.candidates(m).rdd.getNumPartitions() >= 30
